@@ -69,21 +69,34 @@ def fold_groups(
 ) -> DataFrame:
     """A sequential fold per group, visiting rows in ``order_col`` order.
 
-    ``step(acc, row)`` is applied from ``init()``.  There is no merge step, so a
-    whole group is held by one task: use it where groups are bounded, such as
-    fixed-size batches.
+    ``step(acc, row)`` is applied from ``init()``; there is no merge step.
+    Rows are hash-partitioned by group and sorted by (group, order) inside
+    each partition, so a group's rows arrive together and in order: the fold
+    streams through them holding one accumulator, never a whole group.
     """
     schema = T.StructType([df.schema[c] for c in group_cols] + [T.StructField(out, out_type)])
+    names = [*group_cols, out]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="stable")
-        acc = init()
-        for row in pdf.to_dict("records"):
-            acc = step(acc, row)
-        head = {c: [pdf[c].iloc[0]] for c in group_cols}
-        return pd.DataFrame({**head, out: [acc]})
-
-    return df.groupBy(*group_cols).applyInPandas(run, schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, acc, done = None, None, []
+        for batch in batches:
+            columns = [batch[c].tolist() for c in group_cols]
+            records = batch.to_dict("records")
+            for i, row in enumerate(records):
+                row_key = tuple(col[i] for col in columns)
+                if row_key != key:
+                    if key is not None:
+                        done.append((*key, acc))
+                    key, acc = row_key, init()
+                acc = step(acc, row)
+            if done:
+                yield pd.DataFrame.from_records(done, columns=names)
+                done = []
+        if key is not None:
+            yield pd.DataFrame.from_records([(*key, acc)], columns=names)
+
+    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, order_col)
+    return ordered.mapInPandas(run, schema)
 
 
 def combine_groups(

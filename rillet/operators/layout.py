@@ -19,9 +19,17 @@ def rebalance(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions)
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def by_key(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
-    """Hash-partition so that equal keys (nulls included) share a partition."""
-    return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    """Hash-partition so that equal keys (nulls included) share a partition.
+
+    The partition count is explicit (the session's shuffle partitions by
+    default), so adaptive execution keeps it instead of merging partitions.
+    """
+    return df.repartition(partitions or _shuffle_partitions(df), *keys)
 
 
 def single(df: DataFrame) -> DataFrame:
@@ -39,10 +47,13 @@ def by_batch(df: DataFrame, batch_col: str = "batch_id", partitions: int | None
 
 
 def write_by_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
-    """Write one folder per batch, replacing only the batches present in ``df``."""
+    """Write one folder per batch, replacing only the batches present in ``df``.
+
+    Lay the rows out with :func:`by_batch` first, so each batch's folder is
+    written by one task and holds one file.
+    """
     (
-        by_batch(df, batch_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
         .parquet(path)

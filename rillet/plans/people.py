@@ -244,14 +244,13 @@ def layout_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layout_by_batch(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keep each batch in one partition and write one folder per batch.
 
-    Returns the written rows read back, with the partition that held each
-    row when it was written.
+    Returns the rows as written, with the partition that held each row.
     """
     run_dir = run_dir or new_run_dir(spark, "layout_by_batch")
     batched = layout.by_batch(batched_people(spark, tables_dir))
     placed = layout.with_partition_id(batched).select("seq", "batch_id", "name", "age", "partition_id")
     layout.write_by_batch(placed, f"{run_dir}/by_batch")
-    return spark.read.parquet(f"{run_dir}/by_batch").select("seq", "batch_id", "name", "age", "partition_id")
+    return placed
 
 
 SINK_RETRY_SAFE_SQL = f"SELECT batch_id, seq, name, age FROM ({PEOPLE_BATCHES_SQL})"

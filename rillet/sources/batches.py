@@ -131,9 +131,12 @@ def number_rows(
     The order must be total (the key columns unique and not null); ties would
     be numbered in an arbitrary order.
     """
-    tagged, _, _ = assign_buckets(df, order_by, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
-    starts = _bucket_starts(tagged).drop("_n")
+    tagged, bounds, _ = assign_buckets(df, order_by, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
     within = Window.partitionBy(BUCKET).orderBy(*[F.col(c) for c in order_by])
+    if not bounds:
+        # Small input (at most one bucket of rows): every position starts at 0.
+        return tagged.withColumn(rank_col, (F.row_number().over(within) - 1).cast("long")).drop(BUCKET)
+    starts = _bucket_starts(tagged).drop("_n")
     return (
         tagged.join(F.broadcast(starts), BUCKET)
         .withColumn(rank_col, (F.col(START) + F.row_number().over(within) - 1).cast("long"))
