@@ -40,7 +40,7 @@ def streamed_calls(stream: DataFrame, dedup_horizon: str | None = None) -> DataF
     return stream.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["call_id"])
 
 
-def call_problem(calls: DataFrame | None = None):
+def call_problem():
     """Why a call is invalid, or null when it is valid."""
     return (
         F.when(F.col("callee").isNull(), F.lit("null_callee"))
@@ -81,6 +81,25 @@ def call_log_ingest(
     return read_or_empty(spark, f"{run_dir}/calls", calls.schema).select(*CALL_COLUMNS)
 
 
+CALL_QUARANTINE_SQL = """
+SELECT call_id, caller, callee, call_time, started_at, received_at,
+  CASE WHEN callee IS NULL THEN 'null_callee' WHEN caller = callee THEN 'self_call'
+       WHEN call_time IS NULL THEN 'null_call_time' ELSE 'negative_call_time' END AS reason
+FROM (SELECT DISTINCT ON (call_id) * FROM call_logs)
+WHERE callee IS NULL OR caller = callee OR call_time IS NULL OR call_time < 0
+"""
+
+
+def call_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct calls that fail validation, each with the first rule it breaks.
+
+    The same rules decide what the ingest job lands; together the two hold
+    every distinct call exactly once.
+    """
+    checked = distinct_calls(read_table(spark, tables_dir, "call_logs")).withColumn("reason", call_problem())
+    return checked.where(F.col("reason").isNotNull()).select(*CALL_COLUMNS, "reason")
+
+
 RUNNING_PAIR_COUNT_SQL = """
 SELECT caller, callee, COUNT(*) AS calls
 FROM (SELECT DISTINCT ON (call_id) * FROM call_logs) GROUP BY caller, callee

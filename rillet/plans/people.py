@@ -209,6 +209,11 @@ def batch_metrics(batched: DataFrame) -> DataFrame:
     )
 
 
+def peek_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics the peek job publishes: per batch, rows, null names and the age sum."""
+    return batch_metrics(batched_people(spark, tables_dir))
+
+
 def peek_observe(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rows pass through unchanged while per-batch metrics are published.
 

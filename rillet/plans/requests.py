@@ -107,3 +107,14 @@ def request_results(spark: SparkSession, tables_dir: str, run_dir: str | None =
     sink = sink or ParquetTableSink(f"{run_dir}/responses")
     sink(responses(distinct_requests(spark, tables_dir)), 0)
     return sink.contents(spark).select("request_id", "client", "function", "result", "status")
+
+
+REQUEST_ERRORS_SQL = f"""
+SELECT request_id, client, function, status FROM ({REQUEST_RESULTS_SQL}) WHERE status <> 'ok'
+"""
+
+
+def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests answered with an error, with the client to report it to."""
+    answered = responses(distinct_requests(spark, tables_dir))
+    return answered.where(F.col("status") != F.lit("ok")).select("request_id", "client", "function", "status")

@@ -79,6 +79,11 @@ CASES = [
     (counters.map_replace, counters.MAP_REPLACE_SQL),
     (counters.text_affix, counters.TEXT_AFFIX_SQL),
     (counters.layout_rebalance, counters.NUMERIC_SCALE_SQL),
+    (calls.call_quarantine, calls.CALL_QUARANTINE_SQL),
+    (topics.area_quarantine, topics.AREA_QUARANTINE_SQL),
+    (topics.area_failed_batches, topics.FAILED_AREA_BATCHES_SQL),
+    (people.peek_batch_metrics, people.PEEK_METRICS_SQL),
+    (requests.request_errors, requests.REQUEST_ERRORS_SQL),
 ]
 
 
@@ -101,3 +106,10 @@ def test_rank_positions_run_without_gaps(spark, odd):
     ranked = calls.rank_callers_by_calls(spark, odd).collect()
     assert [r["position"] for r in ranked] == list(range(1, len(ranked) + 1))
     assert all(a["calls"] >= b["calls"] for a, b in zip(ranked, ranked[1:]))
+
+
+def test_ingest_and_quarantine_split_the_distinct_calls(spark, odd):
+    landed = calls.call_log_ingest(spark, odd).count()
+    quarantined = calls.call_quarantine(spark, odd).count()
+    distinct = spark.read.parquet(f"{odd}/call_logs.parquet").select("call_id").distinct().count()
+    assert landed + quarantined == distinct
