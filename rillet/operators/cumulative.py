@@ -47,10 +47,13 @@ def running_sum(
                 span = int(bounds[1]) - int(bounds[0]) + 1
                 block = max(DEFAULT_BLOCK, -(-span // MAX_GLOBAL_BLOCKS))
     value = F.coalesce(F.col(value_col).cast("long"), F.lit(0).cast("long"))
-    tagged = df.withColumn(BLOCK, F.floor(F.col(order_col) / F.lit(block)))
+    # Never null, so the join below infers no extra filter and both of its
+    # sides share the exchange under the block window.
+    tagged = df.withColumn(BLOCK, F.coalesce(F.expr(f"`{order_col}` div {int(block)}"), F.lit(-1).cast("long")))
     inside = Window.partitionBy(*keys, BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     within = tagged.withColumn("_in", F.sum(value).over(inside))
-    totals = tagged.groupBy(*keys, BLOCK).agg(F.sum(value).alias("_tot"))
+    # A block's total is the running value at its last row.
+    totals = within.groupBy(*keys, BLOCK).agg(F.max_by("_in", F.col(order_col)).alias("_tot"))
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],

@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from rillet.functions import text
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per record where rows sharing a record id are exact copies.
+
+    Planned as a hash aggregate over all columns: copies collapse inside each
+    task before the shuffle, with no sort.  Rows that share an id but differ
+    elsewhere need ``dropDuplicates([id])`` instead.
+    """
+    return df.distinct()
+
+
 def filter_rows(df: DataFrame, column: str, blocked: str) -> DataFrame:
     """Keep rows whose ``column`` is not null and lacks the literal ``blocked``."""
     c = F.col(column)

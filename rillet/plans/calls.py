@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import layout, sketches
+from rillet.operators import layout, rows, sketches
 from rillet.session import new_run_dir
 from rillet.sources.batches import fixed_batches, number_rows
 from rillet.sources.tables import read_table, stream_table
@@ -23,8 +23,8 @@ CALL_COLUMNS = ["call_id", "caller", "callee", "call_time", "started_at", "recei
 
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
-    """One row per call_id (copies are identical, so any one is kept)."""
-    return calls.dropDuplicates(["call_id"])
+    """One row per call_id: records sharing a call_id are exact copies."""
+    return rows.drop_copies(calls)
 
 
 def streamed_calls(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
@@ -136,7 +136,7 @@ CALL_BATCH_SIZE = 10
 def batched_calls(spark: SparkSession, tables_dir: str, **bucket_options) -> DataFrame:
     """Distinct calls in batches of ten, in order of (received_at, call_id)."""
     calls = distinct_calls(read_table(spark, tables_dir, "call_logs"))
-    return fixed_batches(calls, ["received_at", "call_id"], CALL_BATCH_SIZE, **bucket_options)
+    return fixed_batches(calls, ["received_at", "call_id"], CALL_BATCH_SIZE, materialize=True, **bucket_options)
 
 
 CALL_BATCHES_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.parse import strict_int_list_sum
+from rillet.operators import rows
 from rillet.session import new_run_dir
 from rillet.sinks.tables import ParquetTableSink
 from rillet.sources.tables import read_table
@@ -23,11 +24,11 @@ ECHO_PREFIX = "echo:"
 
 
 def distinct_requests(spark: SparkSession, tables_dir: str, function: str | None = None) -> DataFrame:
-    """One row per request_id, optionally only those calling ``function``."""
+    """One row per request_id (retries are exact copies), optionally only those calling ``function``."""
     frame = read_table(spark, tables_dir, "requests")
     if function is not None:
         frame = frame.where(F.col("function") == F.lit(function))
-    return frame.dropDuplicates(["request_id"])
+    return rows.drop_copies(frame)
 
 
 def add_result():

@@ -40,11 +40,11 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """One row per line_id (copies are identical)."""
+    """One row per line_id: rows sharing a line_id are exact copies."""
     frame = lines(spark, tables_dir)
     if columns:
         frame = frame.select("line_id", *[c for c in columns if c != "line_id"])
-    return frame.dropDuplicates(["line_id"])
+    return rows.drop_copies(frame)
 
 
 def streamed_lines(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ LINE_BATCH_SIZE = 10
 def batched_lines(spark: SparkSession, tables_dir: str, **bucket_options) -> DataFrame:
     """Distinct lines in batches of ten, in order of line_no."""
     distinct = distinct_lines(spark, tables_dir, "line_no", "line")
-    return fixed_batches(distinct, ["line_no", "line_id"], LINE_BATCH_SIZE, **bucket_options)
+    return fixed_batches(distinct, ["line_no", "line_id"], LINE_BATCH_SIZE, materialize=True, **bucket_options)
 
 
 LINE_BATCHES_SQL = """

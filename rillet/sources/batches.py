@@ -26,12 +26,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.session import ensure_rdd_checkpoint_dir
+
 BUCKET = "_rank_bucket"
 START = "_rank_start"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_MAX_BUCKETS = 20_000
 SAMPLES_PER_BUCKET = 64
+# Inputs of at least this many rows are numbered in at least one bucket per shuffle partition.
+PARALLEL_FROM_ROWS = 50_000
 
 
 def integer_div(column: str, divisor: int) -> Column:
@@ -100,6 +104,10 @@ def assign_buckets(
     keys = _key_columns(df, order_by)
     total = df.count()
     buckets = min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
+    if total >= PARALLEL_FROM_ROWS:
+        # Enough rows to number them in parallel, even if each bucket is small.
+        parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(max_buckets, max(buckets, parallelism))
     bounds: list[tuple] = []
     if buckets > 1:
         fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
@@ -125,12 +133,19 @@ def number_rows(
     *,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Append the 0-based position of each row when sorted by ``order_by``.
 
     The order must be total (the key columns unique and not null); ties would
-    be numbered in an arbitrary order.
+    be numbered in an arbitrary order.  Numbering reads its input several
+    times (count, sample, bucket sizes, rows); with ``materialize`` an input
+    that is expensive to compute (a dedup, a join) is checkpointed to the
+    shared checkpoint folder once and read back from there.
     """
+    if materialize:
+        ensure_rdd_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     tagged, bounds, _ = assign_buckets(df, order_by, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
     within = Window.partitionBy(BUCKET).orderBy(*[F.col(c) for c in order_by])
     if not bounds:
