@@ -95,11 +95,15 @@ def assign_buckets(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     seed: int = 17,
+    materialize: bool = False,
 ) -> tuple[DataFrame, list[tuple], list]:
     """Add an order-preserving bucket column; returns (frame, bounds, keys).
 
     Runs one count and, when more than one bucket is needed, one sample of the
-    order keys of at most ``SAMPLES_PER_BUCKET * max_buckets`` rows.
+    order keys of at most ``SAMPLES_PER_BUCKET * max_buckets`` rows.  With
+    ``materialize``, an input needing several buckets is first checkpointed to
+    the shared checkpoint folder, so the sample and the numbering read it
+    back instead of computing it again.
     """
     keys = _key_columns(df, order_by)
     total = df.count()
@@ -109,6 +113,9 @@ def assign_buckets(
         parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = min(max_buckets, max(buckets, parallelism))
     bounds: list[tuple] = []
+    if buckets > 1 and materialize:
+        ensure_rdd_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     if buckets > 1:
         fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
         sample = df.select(*[col.alias(alias) for alias, col, _ in keys]).sample(fraction=fraction, seed=seed)
@@ -139,14 +146,13 @@ def number_rows(
 
     The order must be total (the key columns unique and not null); ties would
     be numbered in an arbitrary order.  Numbering reads its input several
-    times (count, sample, bucket sizes, rows); with ``materialize`` an input
-    that is expensive to compute (a dedup, a join) is checkpointed to the
-    shared checkpoint folder once and read back from there.
+    times (count, sample, bucket sizes, rows); pass ``materialize`` when the
+    input is expensive to compute (a dedup, a join), so that a large input is
+    computed once more after the count and then read back.
     """
-    if materialize:
-        ensure_rdd_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    tagged, bounds, _ = assign_buckets(df, order_by, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets)
+    tagged, bounds, _ = assign_buckets(
+        df, order_by, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets, materialize=materialize
+    )
     within = Window.partitionBy(BUCKET).orderBy(*[F.col(c) for c in order_by])
     if not bounds:
         # Small input (at most one bucket of rows): every position starts at 0.
