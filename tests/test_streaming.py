@@ -140,3 +140,51 @@ def test_ingest_restart_stores_each_line_once(spark, sf001, scratch):
     landed = text.source_text_lines(spark, tables, run_dir)
     distinct = spark.read.parquet(f"{sf001}/text_lines.parquet").select("line_id").distinct().count()
     assert landed.count() == distinct == landed.select("line_id").distinct().count()
+
+
+def test_running_total_stream_emits_a_total_per_micro_batch(spark, sf001, scratch):
+    from rillet.plans import people
+    from rillet.streaming.runner import EPOCH
+
+    tables = f"{scratch}/tables"
+    stage(sf001, "people", tables, 3, sort_by="seq")
+    stream = spark.readStream.schema(spark.read.parquet(f"{sf001}/people.parquet").schema).option(
+        "maxFilesPerTrigger", "1"
+    ).parquet(f"{tables}/people.parquet")
+    changes = f"{scratch}/changes"
+    run_until_caught_up(
+        lambda: people.running_changes_stream(stream).writeStream.outputMode("update").foreachBatch(
+            changelog_writer(changes)
+        ),
+        f"{scratch}/checkpoint",
+    )
+    totals = [r["running_sum"] for r in spark.read.parquet(changes).orderBy(EPOCH).collect()]
+    per_file = [
+        pq.read_table(f"{tables}/people.parquet/part-{i:03d}.parquet").column("age").to_pylist() for i in range(3)
+    ]
+    expected, running = [], 0
+    for ages in per_file:
+        running += sum(a for a in ages if a is not None)
+        expected.append(running)
+    assert totals == expected
+
+
+def test_word_count_changes_stream_emits_touched_words(spark, sf001, scratch):
+    tables = f"{scratch}/tables"
+    stage(sf001, "text_lines", tables, 2)
+    stream = spark.readStream.schema(spark.read.parquet(f"{sf001}/text_lines.parquet").schema).option(
+        "maxFilesPerTrigger", "1"
+    ).parquet(f"{tables}/text_lines.parquet")
+    changes = f"{scratch}/changes"
+    run_until_caught_up(
+        lambda: text.word_count_changes_stream(stream).writeStream.outputMode("update").foreachBatch(
+            changelog_writer(changes)
+        ),
+        f"{scratch}/checkpoint",
+    )
+    emitted = spark.read.parquet(changes)
+    assert sorted({r["_epoch"] for r in emitted.select("_epoch").collect()}) == [0, 1]
+    final = latest_per_key(emitted, ["word"], ["count"])
+    distinct = text.distinct_lines(spark, sf001, "line")
+    whole = distinct.select(F.explode(text.text.split_spaces("line")).alias("word")).groupBy("word").count()
+    assert rows_of(final) == rows_of(whole)
