@@ -273,7 +273,10 @@ def sink_retry_safe(spark: SparkSession, tables_dir: str, run_dir: str | None =
     batched = batched_people(spark, tables_dir).select("batch_id", "seq", "name", "age")
     target = recovery.UnitSink(f"{run_dir}/stored")
     writer = recovery.FailAfterPartialWrite(target, RETRY_DRILL_BATCH)
-    recovery.BatchDelivery(spark, run_dir).run(batched, lambda frame: frame, writer)
+    rows_in = read_table(spark, tables_dir, "people").count()
+    recovery.BatchDelivery(spark, run_dir).run(
+        batched, lambda frame: frame, writer, last_batch=recovery.last_batch_of_count(rows_in, BATCH_SIZE)
+    )
     return target.read(spark)
 
 

@@ -143,7 +143,8 @@ def user_enrichment(
     run_dir = run_dir or new_run_dir(spark, "user_enrichment")
     sink = sink or ParquetTableSink(f"{run_dir}/users")
     batched = fixed_batches(signups_table(spark, tables_dir), ["seq"], USER_BATCH_SIZE)
-    recovery.BatchDelivery(spark, run_dir).run(batched, lambda frame: user_rows(frame, clock), sink)
+    last = recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), USER_BATCH_SIZE)
+    recovery.BatchDelivery(spark, run_dir).run(batched, lambda frame: user_rows(frame, clock), sink, last_batch=last)
     return sink.contents(spark).select("seq", "user_id", "user_name", "dept_name", "create_date")
 
 
@@ -155,7 +156,10 @@ def sink_database(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     run_dir = run_dir or new_run_dir(spark, "sink_database")
     sink = sink or ParquetTableSink(f"{run_dir}/signup_table")
     batched = fixed_batches(signups_table(spark, tables_dir), ["seq"], USER_BATCH_SIZE)
-    recovery.BatchDelivery(spark, run_dir).run(batched, lambda frame: frame.select("seq", "name", "channel"), sink)
+    last = recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), USER_BATCH_SIZE)
+    recovery.BatchDelivery(spark, run_dir).run(
+        batched, lambda frame: frame.select("seq", "name", "channel"), sink, last_batch=last
+    )
     return sink.contents(spark).select("seq", "name", "channel")
 
 
@@ -184,6 +188,7 @@ def name_upper_restartable(spark: SparkSession, tables_dir: str, run_dir: str |
         batched,
         lambda frame: frame.select("seq", "batch_id", text.upper_full("name").alias("name_upper")),
         sink,
+        last_batch=recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), NAME_BATCH_SIZE),
         fault=recovery.FailOnce(NAME_DRILL_BATCH),
     )
     return sink.contents(spark).select("seq", "batch_id", "name_upper")

@@ -17,11 +17,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "rillet", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC time, AQE on, UI off.
+    """A session with the settings the jobs assume.
 
-    Extra ``conf`` keys use underscores for dots (``sql_shuffle_partitions``)
-    or may be passed through a plain dict with ``**{"spark.x": "y"}``.
+    UTC session time, adaptive execution with skew handling, Arrow transfer
+    for pandas UDFs, the UI off, and streaming state kept in RocksDB (off
+    heap, spilling to local disk and checkpointed incrementally), so running
+    counts over many keys do not live on the JVM heap.  Further settings are
+    passed with their full names: ``**{"spark.sql.shuffle.partitions": "64"}``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +39,7 @@ def build_session(app_name: str = "rillet", master: str | None = None, **conf: s
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     for key, value in {**defaults, **conf}.items():
         builder = builder.config(key, value)

@@ -135,20 +135,44 @@ class BatchDelivery:
         return {r["unit"] for r in self._read_log("commits")}
 
     # -- delivery --------------------------------------------------------
+    def _units_source(self, batched: DataFrame, units: int) -> DataFrame:
+        """The batched rows to read units from.
+
+        With several units the input is written once beside the run,
+        partitioned by unit, so each unit (and any replay of it) reads only
+        its own partition, with exactly the rows recorded when the run began.
+        A single unit is read straight from ``batched``.
+        """
+        if units == 1:
+            return batched
+        staged = self._log_path("input")
+        if not path_exists(self.spark, f"{staged}/_SUCCESS"):
+            unit = F.expr(f"CAST(`{self.batch_col}` div {int(self.batches_per_unit)} AS BIGINT)")
+            batched.withColumn(UNIT, unit).write.mode("overwrite").partitionBy(UNIT).parquet(staged)
+        return self.spark.read.parquet(staged)
+
     def run(
         self,
         batched: DataFrame,
         transform: Callable[[DataFrame], DataFrame],
         sink: Callable[[DataFrame, int], None],
         *,
+        last_batch: int | None = None,
         fault: Callable[[DataFrame, int, int], None] | None = None,
         on_commit: Callable[[DataFrame, int], None] | None = None,
     ) -> int:
-        """Write every unit not yet committed; returns the number of retries."""
-        top = batched.agg(F.max(self.batch_col)).first()[0]
-        if top is None:
+        """Write every unit not yet committed; returns the number of retries.
+
+        ``last_batch`` is the largest batch id when the caller knows it
+        cheaply (from a row count or a log's last offset); otherwise it is
+        computed from ``batched``.
+        """
+        if last_batch is None:
+            last_batch = batched.agg(F.max(self.batch_col)).first()[0]
+        if last_batch is None:
             return 0
-        units = int(top) // self.batches_per_unit + 1
+        units = int(last_batch) // self.batches_per_unit + 1
+        source = self._units_source(batched, units)
         planned = {r["unit"]: (r["first_batch"], r["last_batch"]) for r in self._read_log("plans")}
         done = self.committed_units()
         retries = 0
@@ -161,7 +185,10 @@ class BatchDelivery:
             if unit not in planned:
                 self._append_log("plans", unit, first, last)
             for attempt in range(1, self.max_attempts + 1):
-                frame = batched.where(F.col(self.batch_col).between(first, last))
+                if units == 1:
+                    frame = source.where(F.col(self.batch_col).between(first, last))
+                else:
+                    frame = source.where(F.col(UNIT) == F.lit(unit)).drop(UNIT)
                 try:
                     out = transform(frame)
                     if fault is not None:
@@ -179,3 +206,8 @@ class BatchDelivery:
                 self._append_log("commits", unit, first, last)
                 break
         return retries
+
+
+def last_batch_of_count(rows: int, size: int) -> int | None:
+    """The largest batch id of ``rows`` rows cut into batches of ``size``."""
+    return None if rows == 0 else (rows - 1) // size
