@@ -1,9 +1,10 @@
 """Jobs over ``call_logs``: call records from switches, in arrival order.
 
 Records sharing a ``call_id`` are redelivered copies of one call and count
-once.  Numbers are compared as written (exact text).  Copies are dropped
-with a shuffle on ``call_id``, which spreads evenly; per-caller aggregates
-then combine map-side, so the hot caller never lands whole in one task.
+once.  Numbers are compared as written (exact text).  Copies are exact, so
+a hash aggregate over the whole record drops them, collapsing copies inside
+each task before an evenly spread shuffle; per-caller aggregates then
+combine map-side, so the hot caller never lands whole in one task.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Records per partition-batch cap used by the ingest jobs.
+# Most records one trigger reads, across all partitions.
 DEFAULT_MAX_OFFSETS_PER_TRIGGER = 10_000
 
 
