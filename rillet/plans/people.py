@@ -11,8 +11,6 @@ the tests compare the two.
 
 from __future__ import annotations
 
-import logging
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +27,6 @@ from rillet.streaming.runner import run_to_state
 
 BATCH_SIZE = 3
 
-log = logging.getLogger(__name__)
-
 
 def batched_people(spark: SparkSession, tables_dir: str, **bucket_options) -> DataFrame:
     """People with ``batch_id`` = position by seq div 3."""
