@@ -188,3 +188,70 @@ def test_word_count_changes_stream_emits_touched_words(spark, sf001, scratch):
     distinct = text.distinct_lines(spark, sf001, "line")
     whole = distinct.select(F.explode(text.text.split_spaces("line")).alias("word")).groupBy("word").count()
     assert rows_of(final) == rows_of(whole)
+
+
+def test_stream_join_matches_only_within_a_micro_batch(spark, sf001, scratch):
+    from rillet.streaming.adapter import batch_join_stream
+    from rillet.streaming.recovery import UnitSink
+
+    tables = f"{scratch}/tables"
+    stage(sf001, "people", tables, 2, sort_by="seq")
+    stage(sf001, "signups", tables, 2, sort_by="seq")
+
+    def stream_of(table):
+        schema = spark.read.parquet(f"{sf001}/{table}.parquet").schema
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{tables}/{table}.parquet")
+
+    left = stream_of("people").select("name", "age", F.col("seq").alias("people_seq"))
+    right = stream_of("signups").select(F.col("name").alias("signup_name"), "channel", F.col("seq").alias("signup_seq"))
+    sink = UnitSink(f"{scratch}/joined")
+    run_until_caught_up(lambda: batch_join_stream(left, right, ["name"], ["signup_name"], sink), f"{scratch}/checkpoint")
+    got = sink.read(spark).select("batch_id", "people_seq", "signup_seq")
+
+    # The same join, with each staged file's position as its batch.
+    def static(table, seq_name):
+        parts = [pq.read_table(f"{tables}/{table}.parquet/part-{i:03d}.parquet").to_pandas().assign(batch_id=i) for i in range(2)]
+        import pandas as pd
+
+        return spark.createDataFrame(pd.concat(parts)[["batch_id", "seq", "name"]]).withColumnRenamed("seq", seq_name)
+
+    expected = static("people", "people_seq").join(static("signups", "signup_seq"), ["batch_id", "name"]).select(
+        "batch_id", "people_seq", "signup_seq"
+    )
+    assert rows_of(got) == rows_of(expected)
+    assert got.count() > 0
+
+
+def test_batch_scoped_adapter_tags_micro_batches(spark, sf001, scratch):
+    from rillet.operators import aggregates
+    from rillet.streaming.adapter import batch_scoped
+    from rillet.streaming.recovery import UnitSink
+
+    tables = f"{scratch}/tables"
+    stage(sf001, "people", tables, 3, sort_by="seq")
+    schema = spark.read.parquet(f"{sf001}/people.parquet").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{tables}/people.parquet")
+    sink = UnitSink(f"{scratch}/counts")
+    run_until_caught_up(
+        lambda: stream.writeStream.foreachBatch(batch_scoped(aggregates.batch_count, sink)), f"{scratch}/checkpoint"
+    )
+    sizes = [pq.read_metadata(f"{tables}/people.parquet/part-{i:03d}.parquet").num_rows for i in range(3)]
+    assert sorted((r["batch_id"], r["count"]) for r in sink.read(spark).collect()) == list(enumerate(sizes))
+
+
+def test_observed_metrics_are_published_per_micro_batch(spark, sf001, scratch):
+    from rillet.operators import rows as row_ops
+
+    tables = f"{scratch}/tables"
+    stage(sf001, "people", tables, 2, sort_by="seq")
+    schema = spark.read.parquet(f"{sf001}/people.parquet").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{tables}/people.parquet")
+    observed, _ = row_ops.observe(
+        stream, {"rows": F.count(F.lit(1)), "null_names": F.count_if(F.col("name").isNull())}, name="people_metrics"
+    )
+    query = run_until_caught_up(
+        lambda: observed.writeStream.format("noop"), f"{scratch}/checkpoint"
+    )
+    published = [p["observedMetrics"]["people_metrics"] for p in query.recentProgress if p.get("observedMetrics")]
+    sizes = [pq.read_metadata(f"{tables}/people.parquet/part-{i:03d}.parquet").num_rows for i in range(2)]
+    assert [m["rows"] for m in published] == sizes
