@@ -34,8 +34,10 @@ START = "_rank_start"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_MAX_BUCKETS = 20_000
 SAMPLES_PER_BUCKET = 64
-# Inputs of at least this many rows are numbered in at least one bucket per shuffle partition.
-PARALLEL_FROM_ROWS = 50_000
+# Inputs of at least this many rows are numbered in at least one bucket per
+# shuffle partition; below it one sorted task is faster than a count, a sample
+# and a broadcast.
+PARALLEL_FROM_ROWS = 1_000_000
 
 
 def integer_div(column: str, divisor: int) -> Column:
