@@ -1,10 +1,18 @@
 """Timed flushes: buffer values and emit them as one list per time interval.
 
-Intervals are tumbling windows of event time aligned to the epoch.  A window
-is emitted once, when the watermark passes its end (``append`` mode), so each
-list is final when it appears.  When the input ends, the windows still open
-are flushed by a static query over the tail of the same input; the filter on
-the time column is pushed into the scan, so only that tail is read.
+Intervals are tumbling windows of event time aligned to the epoch.  Two
+policies:
+
+* Without a lateness bound (the default) no row is ever dropped, however late
+  it arrives: every window stays in the state store and each micro-batch
+  emits the lists it changed; the newest list of each window is final once
+  the input ends.
+* With a lateness bound the state is bounded: a window is emitted once, when
+  the watermark passes its end (``append`` mode), so each list is final when
+  it appears, and a row later than the bound is dropped.  When the input
+  ends, the windows still open are flushed by a static query over the tail
+  of the same input; the filter on the time column reaches the scan, so only
+  that tail is read.
 """
 
 from __future__ import annotations
@@ -16,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.streaming.runner import EPOCH, changelog_writer, read_or_empty, run_until_caught_up
+from rillet.streaming.runner import EPOCH, changelog_writer, read_or_empty, run_to_state, run_until_caught_up
 
 
 def window_lists(
@@ -60,14 +68,18 @@ def timed_flush(
     value_col: str,
     order_col: str,
     interval: str = "5 seconds",
-    lateness: str = "1 hour",
+    lateness: str | None = None,
 ) -> DataFrame:
     """Run the windowed flush over ``stream`` to its end; returns every list.
 
     ``static_source`` reads the same input as a static frame, for the final
-    flush.  ``lateness`` bounds the state: a row arriving after its window
-    closed (more than ``lateness`` behind the newest time seen) is dropped.
+    flush of the bounded policy.  ``lateness`` bounds the state: a row
+    arriving after its window closed (more than ``lateness`` behind the
+    newest time seen) is dropped.  Without it nothing is dropped.
     """
+    if lateness is None:
+        lists = window_lists(stream, keys, time_col, value_col, order_col, interval)
+        return run_to_state(spark, lists, [*keys, "window_start"], run_dir)
     lists = window_lists(stream.withWatermark(time_col, lateness), keys, time_col, value_col, order_col, interval)
     changes = f"{run_dir}/windows"
     query = run_until_caught_up(

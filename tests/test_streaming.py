@@ -125,13 +125,25 @@ def test_partial_write_is_replaced_on_retry(spark, sf001, scratch):
 def test_timed_flush_over_several_micro_batches(spark, sf001, scratch):
     tables = f"{scratch}/tables"
     stage(sf001, "counter_log", tables, 4, sort_by="emitted_at")
-    streamed = counters.timed_flush(spark, tables, f"{scratch}/run")
+    streamed = counters.timed_flush(spark, tables, f"{scratch}/run", lateness="1 hour")
     whole = counters.timed_flush(spark, sf001, f"{scratch}/run-whole")
     assert rows_of(streamed) == rows_of(whole)
     numbers = [n for row in streamed.collect() for n in row["numbers"]]
     assert len(numbers) == spark.read.parquet(f"{sf001}/counter_log.parquet").where("number IS NOT NULL").count()
 
 
+def test_timed_flush_keeps_rows_arriving_days_late(spark, odd, scratch):
+    from rillet.streaming.timers import window_lists
+
+    tables = f"{scratch}/tables"
+    stage(odd, "counter_log", tables, 5)
+    streamed = counters.timed_flush(spark, tables, f"{scratch}/run")
+    static = window_lists(
+        spark.read.parquet(f"{odd}/counter_log.parquet"), ["partition"], "emitted_at", "number", "offset", "5 seconds"
+    )
+    assert rows_of(streamed) == rows_of(static)
+
+
 def test_ingest_restart_stores_each_line_once(spark, sf001, scratch):
     tables, run_dir = f"{scratch}/tables", f"{scratch}/run"
     stage(sf001, "text_lines", tables, 3, last=0)
