@@ -134,10 +134,10 @@ def running_caller_talk_time(spark: SparkSession, tables_dir: str, run_dir: str
 CALL_BATCH_SIZE = 10
 
 
-def batched_calls(spark: SparkSession, tables_dir: str, **bucket_options) -> DataFrame:
+def batched_calls(spark: SparkSession, tables_dir: str, **numbering_options) -> DataFrame:
     """Distinct calls in batches of ten, in order of (received_at, call_id)."""
     calls = distinct_calls(read_table(spark, tables_dir, "call_logs"))
-    return fixed_batches(calls, ["received_at", "call_id"], CALL_BATCH_SIZE, materialize=True, **bucket_options)
+    return fixed_batches(calls, ["received_at", "call_id"], CALL_BATCH_SIZE, **numbering_options)
 
 
 CALL_BATCHES_SQL = """

@@ -28,9 +28,9 @@ from rillet.streaming.runner import run_to_state
 BATCH_SIZE = 3
 
 
-def batched_people(spark: SparkSession, tables_dir: str, **bucket_options) -> DataFrame:
+def batched_people(spark: SparkSession, tables_dir: str, **numbering_options) -> DataFrame:
     """People with ``batch_id`` = position by seq div 3."""
-    return fixed_batches(read_table(spark, tables_dir, "people"), ["seq"], BATCH_SIZE, **bucket_options)
+    return fixed_batches(read_table(spark, tables_dir, "people"), ["seq"], BATCH_SIZE, **numbering_options)
 
 
 PEOPLE_BATCHES_SQL = """

@@ -97,10 +97,10 @@ def word_count(
 LINE_BATCH_SIZE = 10
 
 
-def batched_lines(spark: SparkSession, tables_dir: str, **bucket_options) -> DataFrame:
+def batched_lines(spark: SparkSession, tables_dir: str, **numbering_options) -> DataFrame:
     """Distinct lines in batches of ten, in order of line_no."""
     distinct = distinct_lines(spark, tables_dir, "line_no", "line")
-    return fixed_batches(distinct, ["line_no", "line_id"], LINE_BATCH_SIZE, materialize=True, **bucket_options)
+    return fixed_batches(distinct, ["line_no", "line_id"], LINE_BATCH_SIZE, **numbering_options)
 
 
 LINE_BATCHES_SQL = """

@@ -6,16 +6,20 @@ is computed from an order) and a stream (where it is the micro-batch id).
 
 Count-based batches need the 0-based position of each row in a total order.
 A plain ``row_number()`` over an unpartitioned window would pull every row
-into one task, so :func:`number_rows` computes positions in two levels:
-
-1. rows are put into order-preserving buckets whose bounds come from a
-   bounded sample of the order keys (the same idea as a range partitioner,
-   but with bounds fixed as literals, so every re-evaluation agrees);
-2. each bucket's size is aggregated (a tiny table, one row per bucket), an
-   exclusive prefix sum over it gives each bucket's first position, and a
-   window partitioned by bucket numbers the rows inside it.
-
-Only the bucket table is broadcast; its size is bounded by ``max_buckets``.
+into one task, so :func:`number_rows` numbers a large input in two levels:
+
+1. the rows are range-partitioned on the order keys (Spark samples the keys,
+   composite ones included, and splits heavy keys), sorted inside each
+   partition and checkpointed to the shared checkpoint folder, which fixes
+   the partition and place of every row;
+2. each partition's row count is aggregated (one row per partition), an
+   exclusive prefix sum over those counts gives each partition's first
+   position, and a row's position is that start plus its place in the
+   partition.
+
+Only the partition-start table is broadcast; its size is the partition
+count.  No second shuffle and no window over the rows is needed.  Inputs
+below ``PARALLEL_FROM_ROWS`` rows are numbered in one sorted task instead.
 """
 
 from __future__ import annotations
@@ -30,14 +34,21 @@ from rillet.session import ensure_rdd_checkpoint_dir
 
 BUCKET = "_rank_bucket"
 START = "_rank_start"
+PLACE = "_rank_place"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 20_000
-SAMPLES_PER_BUCKET = 64
-# Inputs of at least this many rows are numbered in at least one bucket per
-# shuffle partition; below it one sorted task is faster than a count, a sample
-# and a broadcast.
+DEFAULT_MAX_BUCKETS = 100_000
+# Inputs of at least this many rows are numbered in at least one partition per
+# shuffle partition; below it one sorted task is faster than a range shuffle
+# and a checkpoint.
 PARALLEL_FROM_ROWS = 1_000_000
+# Bounds used only to find a key range again (replays): a comparison tree
+# with at most this many leaves stays small enough for generated code.
+MAX_RANGE_BUCKETS = 1024
+SAMPLES_PER_BUCKET = 64
+# monotonically_increasing_id() keeps the record number within its partition
+# in the lower 33 bits.
+PLACE_MASK = (1 << 33) - 1
 
 
 def integer_div(column: str, divisor: int) -> Column:
@@ -45,6 +56,73 @@ def integer_div(column: str, divisor: int) -> Column:
     return F.expr(f"CAST(`{column}` AS BIGINT) div {int(divisor)}")
 
 
+def bucket_count(df: DataFrame, total: int, rows_per_bucket: int, max_buckets: int) -> int:
+    """How many partitions to number ``total`` rows in."""
+    buckets = min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
+    if total >= PARALLEL_FROM_ROWS:
+        parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(max_buckets, max(buckets, parallelism))
+    return buckets
+
+
+def number_rows(
+    df: DataFrame,
+    order_by: list[str],
+    rank_col: str = "rank",
+    *,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
+    total: int | None = None,
+) -> DataFrame:
+    """Append the 0-based position of each row when sorted by ``order_by``.
+
+    The order must be total (the key columns unique and not null); ties would
+    be numbered in an arbitrary order.  ``total`` is the row count when the
+    caller already knows it.
+    """
+    total = df.count() if total is None else total
+    buckets = bucket_count(df, total, rows_per_bucket, max_buckets)
+    order = [F.col(c).asc() for c in order_by]
+    if buckets == 1:
+        # A small input: one sorted task is the cheapest numbering.
+        return df.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    placed = df.repartitionByRange(buckets, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = placed.withColumns(
+        {
+            BUCKET: F.spark_partition_id(),
+            PLACE: F.monotonically_increasing_id().bitwiseAND(F.lit(PLACE_MASK)),
+        }
+    )
+    sizes = tagged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias(START))
+    return (
+        tagged.join(F.broadcast(starts), BUCKET)
+        .withColumn(rank_col, (F.col(START) + F.col(PLACE)).cast("long"))
+        .drop(BUCKET, START, PLACE)
+    )
+
+
+def fixed_batches(
+    df: DataFrame,
+    order_by: list[str],
+    size: int,
+    batch_col: str = "batch_id",
+    **numbering_options,
+) -> DataFrame:
+    """Cut rows, sorted by ``order_by``, into numbered batches of ``size`` rows.
+
+    Batch ``k`` holds the rows of positions ``k*size`` to ``(k+1)*size - 1``;
+    only the last batch may be smaller, and ids run from 0 without gaps.
+    """
+    ranked = number_rows(df, order_by, "_pos", **numbering_options)
+    return ranked.withColumn(batch_col, integer_div("_pos", size)).drop("_pos")
+
+
+# -- finding a range of positions again ---------------------------------------
+
+
 def _key_columns(df: DataFrame, order_by: list[str]) -> list[tuple[str, Column, T.DataType]]:
     """Comparable key expressions for the order columns.
 
@@ -75,10 +153,9 @@ def _less_than(keys, bound: tuple) -> Column:
 
 
 def _bucket_expr(keys, bounds: list[tuple]) -> Column:
-    """Bucket index of a row: the number of bounds not greater than its key.
+    """Range index of a row: the number of bounds not greater than its key.
 
-    Written as a balanced tree of comparisons, so a row costs log2(buckets)
-    comparisons inside generated code.
+    A balanced tree of comparisons, so a row costs log2(ranges) comparisons.
     """
 
     def build(lo: int, hi: int) -> Column:
@@ -90,97 +167,21 @@ def _bucket_expr(keys, bounds: list[tuple]) -> Column:
     return build(0, len(bounds))
 
 
-def assign_buckets(
-    df: DataFrame,
-    order_by: list[str],
-    *,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    seed: int = 17,
-    materialize: bool = False,
-) -> tuple[DataFrame, list[tuple], list]:
-    """Add an order-preserving bucket column; returns (frame, bounds, keys).
-
-    Runs one count and, when more than one bucket is needed, one sample of the
-    order keys of at most ``SAMPLES_PER_BUCKET * max_buckets`` rows.  With
-    ``materialize``, an input needing several buckets is first checkpointed to
-    the shared checkpoint folder, so the sample and the numbering read it
-    back instead of computing it again.
+def key_ranges(df: DataFrame, order_by: list[str], total: int, ranges: int, seed: int = 17):
+    """Sampled bounds splitting ``df`` into about ``ranges`` key ranges of similar size.
+
+    Collects a sample of at most ``SAMPLES_PER_BUCKET * ranges`` order keys.
+    Returns (range column, bounds, key expressions).
     """
     keys = _key_columns(df, order_by)
-    total = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
-    if total >= PARALLEL_FROM_ROWS:
-        # Enough rows to number them in parallel, even if each bucket is small.
-        parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = min(max_buckets, max(buckets, parallelism))
     bounds: list[tuple] = []
-    if buckets > 1 and materialize:
-        ensure_rdd_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    if buckets > 1:
-        fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
+    if ranges > 1 and total > 0:
+        fraction = min(1.0, SAMPLES_PER_BUCKET * ranges / total)
         sample = df.select(*[col.alias(alias) for alias, col, _ in keys]).sample(fraction=fraction, seed=seed)
         points = sorted(tuple(row) for row in sample.collect())
         if points:
-            picks = {points[(len(points) * i) // buckets] for i in range(1, buckets)}
-            bounds = sorted(picks)
-    bucket = _bucket_expr(keys, bounds) if bounds else F.lit(0)
-    return df.withColumn(BUCKET, bucket), bounds, keys
-
-
-def _bucket_starts(tagged: DataFrame) -> DataFrame:
-    sizes = tagged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select(BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias(START), "_n")
-
-
-def number_rows(
-    df: DataFrame,
-    order_by: list[str],
-    rank_col: str = "rank",
-    *,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    materialize: bool = False,
-) -> DataFrame:
-    """Append the 0-based position of each row when sorted by ``order_by``.
-
-    The order must be total (the key columns unique and not null); ties would
-    be numbered in an arbitrary order.  Numbering reads its input several
-    times (count, sample, bucket sizes, rows); pass ``materialize`` when the
-    input is expensive to compute (a dedup, a join), so that a large input is
-    computed once more after the count and then read back.
-    """
-    tagged, bounds, _ = assign_buckets(
-        df, order_by, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets, materialize=materialize
-    )
-    within = Window.partitionBy(BUCKET).orderBy(*[F.col(c) for c in order_by])
-    if not bounds:
-        # Small input (at most one bucket of rows): every position starts at 0.
-        return tagged.withColumn(rank_col, (F.row_number().over(within) - 1).cast("long")).drop(BUCKET)
-    starts = _bucket_starts(tagged).drop("_n")
-    return (
-        tagged.join(F.broadcast(starts), BUCKET)
-        .withColumn(rank_col, (F.col(START) + F.row_number().over(within) - 1).cast("long"))
-        .drop(BUCKET, START)
-    )
-
-
-def fixed_batches(
-    df: DataFrame,
-    order_by: list[str],
-    size: int,
-    batch_col: str = "batch_id",
-    **bucket_options,
-) -> DataFrame:
-    """Cut rows, sorted by ``order_by``, into numbered batches of ``size`` rows.
-
-    Batch ``k`` holds the rows of positions ``k*size`` to ``(k+1)*size - 1``;
-    only the last batch may be smaller, and ids run from 0 without gaps.
-    """
-    ranked = number_rows(df, order_by, "_pos", **bucket_options)
-    return ranked.withColumn(batch_col, integer_div("_pos", size)).drop("_pos")
+            bounds = sorted({points[(len(points) * i) // ranges] for i in range(1, ranges)})
+    return (_bucket_expr(keys, bounds) if bounds else F.lit(0)), bounds, keys
 
 
 def replay_batches(
@@ -190,39 +191,46 @@ def replay_batches(
     first: int,
     last: int,
     batch_col: str = "batch_id",
-    **bucket_options,
+    *,
+    rows_per_range: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Read batches ``first`` to ``last`` (inclusive) of :func:`fixed_batches` again.
 
-    Only the buckets that overlap the requested positions are numbered; when
-    the order is one plain column their key range is also pushed into the scan.
+    Sampled key ranges locate the requested positions; only the ranges that
+    hold them are read and numbered (their start comes from the sizes of the
+    ranges before them).  When the order is one plain column, the key range
+    is also pushed into the scan.
     """
-    tagged, bounds, keys = assign_buckets(df, order_by, **bucket_options)
+    total = df.count()
+    ranges = min(MAX_RANGE_BUCKETS, max(1, math.ceil(total / rows_per_range)))
+    range_of, bounds, _ = key_ranges(df, order_by, total, ranges)
+    tagged = df.withColumn(BUCKET, range_of)
     lo_pos, hi_pos = first * size, (last + 1) * size
-    starts = _bucket_starts(tagged).collect()
-    wanted = sorted(r[BUCKET] for r in starts if r[START] < hi_pos and r[START] + r["_n"] > lo_pos)
+    sizes = sorted((r[BUCKET], r["_n"]) for r in tagged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n")).collect())
+    wanted, offset, start = [], 0, None
+    for bucket, n in sizes:
+        if offset < hi_pos and offset + n > lo_pos:
+            wanted.append(bucket)
+            start = offset if start is None else start
+        offset += n
     if not wanted:
-        return tagged.limit(0).withColumn(batch_col, F.lit(0).cast("long")).drop(BUCKET)
-    start_of = {r[BUCKET]: r[START] for r in starts if r[BUCKET] in set(wanted)}
-    scoped = tagged.where(F.col(BUCKET).isin(wanted))
+        return df.limit(0).withColumn(batch_col, F.lit(0).cast("long"))
+    scoped = tagged.where(F.col(BUCKET).between(wanted[0], wanted[-1]))
     plain = not isinstance(df.schema[order_by[0]].dataType, (T.TimestampType, T.TimestampNTZType, T.DateType))
     if len(order_by) == 1 and plain:
         col = F.col(order_by[0])
-        lo_b, hi_b = wanted[0], wanted[-1]
-        if lo_b > 0:
-            scoped = scoped.where(col >= F.lit(bounds[lo_b - 1][0]))
-        if hi_b < len(bounds):
-            scoped = scoped.where(col < F.lit(bounds[hi_b][0]))
-    start_expr = F.lit(0).cast("long")
-    for b, s in start_of.items():
-        start_expr = F.when(F.col(BUCKET) == b, F.lit(s).cast("long")).otherwise(start_expr)
-    within = Window.partitionBy(BUCKET).orderBy(*[F.col(c) for c in order_by])
-    pos = start_expr + F.row_number().over(within) - 1
+        if wanted[0] > 0:
+            scoped = scoped.where(col >= F.lit(bounds[wanted[0] - 1][0]))
+        if wanted[-1] < len(bounds):
+            scoped = scoped.where(col < F.lit(bounds[wanted[-1]][0]))
+    in_scope = sum(n for b, n in sizes if wanted[0] <= b <= wanted[-1])
+    ranked = number_rows(scoped.drop(BUCKET), order_by, "_pos", total=in_scope)
+    pos = F.col("_pos") + F.lit(start)
     return (
-        scoped.withColumn("_pos", pos)
+        ranked.withColumn("_pos", pos)
         .where((F.col("_pos") >= lo_pos) & (F.col("_pos") < hi_pos))
         .withColumn(batch_col, integer_div("_pos", size))
-        .drop("_pos", BUCKET)
+        .drop("_pos")
     )
 
 

@@ -50,9 +50,10 @@ def test_builtin_jobs_have_no_python_evaluation(spark, odd):
 def test_numbering_many_buckets_never_uses_a_single_partition(spark, odd):
     frame = spark.read.parquet(f"{odd}/people.parquet")
     plan = plan_of(number_rows(frame, ["seq"], "pos", rows_per_bucket=100))
-    assert "hashpartitioning(_rank_bucket" in plan
-    windows = [line for line in plan.splitlines() if "Window [row_number()" in line]
-    assert windows and all("_rank_bucket" in line for line in windows)
+    # Rows are numbered where the range-partitioned checkpoint left them:
+    # no window over the rows, and only the per-partition starts are broadcast.
+    assert "Window [row_number()" not in plan
+    assert "ExistingRDD" in plan and "BroadcastHashJoin" in plan
 
 
 def test_hot_caller_is_combined_before_the_shuffle(spark, odd):
