@@ -334,3 +334,18 @@ def test_observe_reports_metrics_without_changing_rows(spark):
     )
     assert observed.collect() == frame.collect()
     assert observation.get == {"rows": 2, "null_names": 1}
+
+
+@pytest.mark.parametrize("rows_per_range", [50, 400, 10**9])
+def test_replay_reads_exactly_the_batches_of_a_full_numbering(spark, rows_per_range):
+    import random
+
+    from rillet.sources.batches import replay_batches
+
+    rng = random.Random(11)
+    seqs = rng.sample(range(10**9), 2500)
+    frame = spark.createDataFrame([(s, s % 7) for s in seqs], "seq long, v long").repartition(4)
+    whole = fixed_batches(frame, ["seq"], 3).where(F.col("batch_id").between(100, 140))
+    replayed = replay_batches(frame, ["seq"], 3, 100, 140, rows_per_range=rows_per_range)
+    assert collect(replayed, "batch_id", "seq", "v") == collect(whole, "batch_id", "seq", "v")
+    assert replay_batches(frame, ["seq"], 3, 5000, 5001, rows_per_range=rows_per_range).count() == 0
