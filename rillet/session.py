@@ -8,6 +8,7 @@ and never invented here.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from urllib.parse import urlparse
@@ -95,3 +96,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except Exception:
         return False
+
+
+def sized_shuffle_partitions(
+    input_bytes: int, target_partition_bytes: int = 256 * 2**20, minimum: int = 200
+) -> int:
+    """A shuffle partition count for ``input_bytes`` of input.
+
+    Partitions of about ``target_partition_bytes`` fit comfortably in an
+    executor task's memory; adaptive execution then merges partitions that
+    turn out small.  For 100 TB this gives about 400,000 partitions.
+    """
+    return max(minimum, math.ceil(input_bytes / target_partition_bytes))
