@@ -134,9 +134,16 @@ def running_caller_talk_time(spark: SparkSession, tables_dir: str, run_dir: str
 CALL_BATCH_SIZE = 10
 
 
-def batched_calls(spark: SparkSession, tables_dir: str, **numbering_options) -> DataFrame:
-    """Distinct calls in batches of ten, in order of (received_at, call_id)."""
-    calls = distinct_calls(read_table(spark, tables_dir, "call_logs"))
+def batched_calls(spark: SparkSession, tables_dir: str, *columns: str, **numbering_options) -> DataFrame:
+    """Distinct calls in batches of ten, in order of (received_at, call_id).
+
+    Only ``columns`` (all by default) are carried, so the numbered rows that
+    get checkpointed stay narrow.
+    """
+    calls = read_table(spark, tables_dir, "call_logs")
+    if columns:
+        calls = calls.select("call_id", "received_at", *[c for c in columns if c not in ("call_id", "received_at")])
+    calls = distinct_calls(calls)
     return fixed_batches(calls, ["received_at", "call_id"], CALL_BATCH_SIZE, **numbering_options)
 
 
@@ -154,7 +161,7 @@ FROM ({CALL_BATCHES_SQL}) GROUP BY batch_id, caller
 def batch_caller_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Talk time and calls per caller within each batch of ten calls."""
     return (
-        batched_calls(spark, tables_dir)
+        batched_calls(spark, tables_dir, "caller", "call_time")
         .groupBy("batch_id", "caller")
         .agg(F.sum("call_time").alias("total_time"), F.count(F.lit(1)).alias("calls"))
     )
@@ -168,7 +175,7 @@ SELECT batch_id, caller, callee, COUNT(*) AS calls FROM ({CALL_BATCHES_SQL}) GRO
 def batch_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per directed pair within each batch of ten calls."""
     return (
-        batched_calls(spark, tables_dir)
+        batched_calls(spark, tables_dir, "caller", "callee")
         .groupBy("batch_id", "caller", "callee")
         .agg(F.count(F.lit(1)).alias("calls"))
     )

@@ -28,9 +28,12 @@ from rillet.streaming.runner import run_to_state
 BATCH_SIZE = 3
 
 
-def batched_people(spark: SparkSession, tables_dir: str, **numbering_options) -> DataFrame:
-    """People with ``batch_id`` = position by seq div 3."""
-    return fixed_batches(read_table(spark, tables_dir, "people"), ["seq"], BATCH_SIZE, **numbering_options)
+def batched_people(spark: SparkSession, tables_dir: str, *columns: str, **numbering_options) -> DataFrame:
+    """People with ``batch_id`` = position by seq div 3, carrying ``columns`` (all by default)."""
+    people = read_table(spark, tables_dir, "people")
+    if columns:
+        people = people.select("seq", *[c for c in columns if c != "seq"])
+    return fixed_batches(people, ["seq"], BATCH_SIZE, **numbering_options)
 
 
 PEOPLE_BATCHES_SQL = """
@@ -41,7 +44,7 @@ FROM people
 
 def source_fixed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut people, ordered by seq, into numbered batches of at most three rows."""
-    return batched_people(spark, tables_dir).select("seq", "batch_id", "name", "age")
+    return batched_people(spark, tables_dir, "name", "age").select("seq", "batch_id", "name", "age")
 
 
 REPLAY_FIRST, REPLAY_LAST = 10, 19
@@ -62,7 +65,7 @@ def source_replay_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per batch and processing partition, with no final merge: a skew profile."""
-    return aggregates.partition_count(batched_people(spark, tables_dir))
+    return aggregates.partition_count(batched_people(spark, tables_dir, "seq"))
 
 
 BATCH_COUNT_SQL = f"SELECT batch_id, COUNT(*) AS count FROM ({PEOPLE_BATCHES_SQL}) GROUP BY batch_id"
@@ -70,7 +73,7 @@ BATCH_COUNT_SQL = f"SELECT batch_id, COUNT(*) AS count FROM ({PEOPLE_BATCHES_SQL
 
 def batch_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in each batch, nulls included."""
-    return aggregates.batch_count(batched_people(spark, tables_dir))
+    return aggregates.batch_count(batched_people(spark, tables_dir, "seq"))
 
 
 BATCH_SUM_SQL = f"""
@@ -81,7 +84,7 @@ FROM ({PEOPLE_BATCHES_SQL}) GROUP BY batch_id
 
 def batch_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """64-bit sum of ages in each batch, starting from zero."""
-    return aggregates.batch_sum(batched_people(spark, tables_dir), "age", "age_sum")
+    return aggregates.batch_sum(batched_people(spark, tables_dir, "age"), "age", "age_sum")
 
 
 BATCH_CHAINED_SQL = f"""
@@ -94,7 +97,7 @@ FROM ({PEOPLE_BATCHES_SQL}) GROUP BY batch_id
 def batch_chained_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two row counts and an age sum of each batch, in one output row and one pass."""
     return aggregates.batch_aggregates(
-        batched_people(spark, tables_dir),
+        batched_people(spark, tables_dir, "age"),
         {
             "count1": F.count(F.lit(1)),
             "count2": F.count(F.lit(1)),
@@ -110,7 +113,7 @@ SELECT batch_id, name, COUNT(*) AS count FROM ({PEOPLE_BATCHES_SQL}) GROUP BY ba
 
 def batch_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per name within each batch; counts reset at every batch."""
-    return aggregates.batch_group_count(batched_people(spark, tables_dir), ["name"])
+    return aggregates.batch_group_count(batched_people(spark, tables_dir, "name"), ["name"])
 
 
 RUNNING_TOTAL_SQL = "SELECT CAST(COALESCE(SUM(CAST(age AS BIGINT)), 0) AS BIGINT) AS sum FROM people"
@@ -161,7 +164,7 @@ def _add_age(total: int, row: dict) -> int:
 def udaf_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user fold over each batch in seq order: starts at 0 and adds each age."""
     return custom.fold_groups(
-        batched_people(spark, tables_dir).select("batch_id", "seq", "age"),
+        batched_people(spark, tables_dir, "age").select("batch_id", "seq", "age"),
         ["batch_id"],
         "seq",
         init=lambda: 0,
@@ -174,7 +177,7 @@ def udaf_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
 def udaf_combine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A user associative sum of ages per batch: partials per partition, then merged."""
     return custom.combine_groups(
-        batched_people(spark, tables_dir).select("batch_id", "age"),
+        batched_people(spark, tables_dir, "age").select("batch_id", "age"),
         "batch_id",
         lift=lambda frame: frame["age"].fillna(0).astype("int64"),
         combine=lambda a, b: int(a) + int(b),
@@ -207,7 +210,7 @@ def batch_metrics(batched: DataFrame) -> DataFrame:
 
 def peek_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics the peek job publishes: per batch, rows, null names and the age sum."""
-    return batch_metrics(batched_people(spark, tables_dir))
+    return batch_metrics(batched_people(spark, tables_dir, "name", "age"))
 
 
 def peek_observe(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -219,9 +222,8 @@ def peek_observe(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     """
     run_dir = run_dir or new_run_dir(spark, "peek_observe")
     people = read_table(spark, tables_dir, "people")
-    batch_metrics(fixed_batches(people, ["seq"], BATCH_SIZE)).write.mode("overwrite").parquet(
-        f"{run_dir}/batch_metrics"
-    )
+    batched = fixed_batches(people.select("seq", "name", "age"), ["seq"], BATCH_SIZE)
+    batch_metrics(batched).write.mode("overwrite").parquet(f"{run_dir}/batch_metrics")
     observed, _ = rows.observe(
         people,
         {
@@ -248,7 +250,7 @@ def layout_by_batch(spark: SparkSession, tables_dir: str, run_dir: str | None =
     Returns the rows as written, with the partition that held each row.
     """
     run_dir = run_dir or new_run_dir(spark, "layout_by_batch")
-    batched = layout.by_batch(batched_people(spark, tables_dir))
+    batched = layout.by_batch(batched_people(spark, tables_dir, "name", "age"))
     placed = layout.with_partition_id(batched).select("seq", "batch_id", "name", "age", "partition_id")
     layout.write_by_batch(placed, f"{run_dir}/by_batch")
     return placed
@@ -266,7 +268,7 @@ def sink_retry_safe(spark: SparkSession, tables_dir: str, run_dir: str | None =
     unit, whose sink replaces everything the failed attempt stored.
     """
     run_dir = run_dir or new_run_dir(spark, "sink_retry_safe")
-    batched = batched_people(spark, tables_dir).select("batch_id", "seq", "name", "age")
+    batched = batched_people(spark, tables_dir, "name", "age").select("batch_id", "seq", "name", "age")
     target = recovery.UnitSink(f"{run_dir}/stored")
     writer = recovery.FailAfterPartialWrite(target, RETRY_DRILL_BATCH)
     rows_in = read_table(spark, tables_dir, "people").count()
@@ -293,4 +295,4 @@ def sink_console(spark: SparkSession, tables_dir: str, rows_to_print: int = 20)
         .start()
     )
     query.awaitTermination()
-    return batched_people(spark, tables_dir).select("seq", "batch_id", "name", "age")
+    return batched_people(spark, tables_dir, "name", "age").select("seq", "batch_id", "name", "age")

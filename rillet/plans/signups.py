@@ -142,7 +142,7 @@ def user_enrichment(
     """
     run_dir = run_dir or new_run_dir(spark, "user_enrichment")
     sink = sink or ParquetTableSink(f"{run_dir}/users")
-    batched = fixed_batches(signups_table(spark, tables_dir), ["seq"], USER_BATCH_SIZE)
+    batched = fixed_batches(signups_table(spark, tables_dir).select("seq", "name"), ["seq"], USER_BATCH_SIZE)
     last = recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), USER_BATCH_SIZE)
     recovery.BatchDelivery(spark, run_dir).run(batched, lambda frame: user_rows(frame, clock), sink, last_batch=last)
     return sink.contents(spark).select("seq", "user_id", "user_name", "dept_name", "create_date")
@@ -155,7 +155,8 @@ def sink_database(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     """Append the columns seq, name and channel of each batch to a table; read it back."""
     run_dir = run_dir or new_run_dir(spark, "sink_database")
     sink = sink or ParquetTableSink(f"{run_dir}/signup_table")
-    batched = fixed_batches(signups_table(spark, tables_dir), ["seq"], USER_BATCH_SIZE)
+    chosen = signups_table(spark, tables_dir).select("seq", "name", "channel")
+    batched = fixed_batches(chosen, ["seq"], USER_BATCH_SIZE)
     last = recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), USER_BATCH_SIZE)
     recovery.BatchDelivery(spark, run_dir).run(
         batched, lambda frame: frame.select("seq", "name", "channel"), sink, last_batch=last
@@ -182,7 +183,7 @@ def name_upper_restartable(spark: SparkSession, tables_dir: str, run_dir: str |
     ``run_dir`` resumes at the first unit not written.
     """
     run_dir = run_dir or new_run_dir(spark, "name_upper_restartable")
-    batched = fixed_batches(signups_table(spark, tables_dir), ["seq"], NAME_BATCH_SIZE)
+    batched = fixed_batches(signups_table(spark, tables_dir).select("seq", "name"), ["seq"], NAME_BATCH_SIZE)
     sink = ParquetTableSink(f"{run_dir}/names")
     recovery.BatchDelivery(spark, run_dir).run(
         batched,
@@ -206,8 +207,10 @@ JOIN_BATCH_SIZE = 3
 
 def batch_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join people and signups by name, only within the same batch of each stream."""
-    people = fixed_batches(read_table(spark, tables_dir, "people"), ["seq"], JOIN_BATCH_SIZE)
-    signups = fixed_batches(signups_table(spark, tables_dir), ["seq"], JOIN_BATCH_SIZE)
+    people = read_table(spark, tables_dir, "people").select("seq", "name", "age")
+    signups = signups_table(spark, tables_dir).select("seq", "name", "channel")
+    people = fixed_batches(people, ["seq"], JOIN_BATCH_SIZE)
+    signups = fixed_batches(signups, ["seq"], JOIN_BATCH_SIZE)
     left = people.select("batch_id", "name", "age", F.col("seq").alias("people_seq"))
     right = signups.select(
         "batch_id", F.col("name").alias("signup_name"), "channel", F.col("seq").alias("signup_seq")

@@ -18,8 +18,8 @@ into one task, so :func:`number_rows` numbers a large input in two levels:
    partition.
 
 Only the partition-start table is broadcast; its size is the partition
-count.  No second shuffle and no window over the rows is needed.  Inputs
-below ``PARALLEL_FROM_ROWS`` rows are numbered in one sorted task instead.
+count.  No second shuffle, no window over the rows and no single-task sort
+is needed, whatever the input size.
 """
 
 from __future__ import annotations
@@ -38,10 +38,6 @@ PLACE = "_rank_place"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 DEFAULT_MAX_BUCKETS = 100_000
-# Inputs of at least this many rows are numbered in at least one partition per
-# shuffle partition; below it one sorted task is faster than a range shuffle
-# and a checkpoint.
-PARALLEL_FROM_ROWS = 1_000_000
 # Bounds used only to find a key range again (replays): a comparison tree
 # with at most this many leaves stays small enough for generated code.
 MAX_RANGE_BUCKETS = 1024
@@ -57,12 +53,14 @@ def integer_div(column: str, divisor: int) -> Column:
 
 
 def bucket_count(df: DataFrame, total: int, rows_per_bucket: int, max_buckets: int) -> int:
-    """How many partitions to number ``total`` rows in."""
-    buckets = min(max_buckets, max(1, math.ceil(total / rows_per_bucket)))
-    if total >= PARALLEL_FROM_ROWS:
-        parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = min(max_buckets, max(buckets, parallelism))
-    return buckets
+    """How many range partitions to number ``total`` rows in.
+
+    At least one per shuffle partition (so every core takes part), at most
+    ``rows_per_bucket`` rows each, never more partitions than rows.
+    """
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(math.ceil(total / rows_per_bucket), parallelism)
+    return max(1, min(max_buckets, buckets, total))
 
 
 def number_rows(
@@ -83,9 +81,6 @@ def number_rows(
     total = df.count() if total is None else total
     buckets = bucket_count(df, total, rows_per_bucket, max_buckets)
     order = [F.col(c).asc() for c in order_by]
-    if buckets == 1:
-        # A small input: one sorted task is the cheapest numbering.
-        return df.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
     ensure_rdd_checkpoint_dir(df.sparkSession)
     placed = df.repartitionByRange(buckets, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = placed.withColumns(

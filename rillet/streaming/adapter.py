@@ -75,9 +75,8 @@ def batch_join_stream(
         batch = batch.persist()
         left_rows, right_rows = split_union(batch)
         tag = F.lit(epoch).cast("long")
-        joined = batch_join(
-            left_rows.withColumn(batch_col, tag), right_rows.withColumn(batch_col, tag), left_keys, right_keys, batch_col
-        )
+        left_tagged, right_tagged = left_rows.withColumn(batch_col, tag), right_rows.withColumn(batch_col, tag)
+        joined = batch_join(left_tagged, right_tagged, left_keys, right_keys, batch_col)
         sink(joined, epoch)
         batch.unpersist()
 

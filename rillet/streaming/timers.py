@@ -86,7 +86,8 @@ def timed_flush(
         lambda: lists.writeStream.outputMode("append").foreachBatch(changelog_writer(changes)),
         f"{run_dir}/checkpoint",
     )
-    emitted = read_or_empty(spark, changes, T.StructType([*lists.schema.fields, T.StructField(EPOCH, T.LongType())])).drop(EPOCH)
+    changelog_schema = T.StructType([*lists.schema.fields, T.StructField(EPOCH, T.LongType())])
+    emitted = read_or_empty(spark, changes, changelog_schema).drop(EPOCH)
     mark = final_watermark(query.lastProgress)
     tail = static_source()
     width = F.expr(f"INTERVAL {interval}")
