@@ -6,12 +6,12 @@ Column expressions come first; these run user Python through Arrow batches:
 * :func:`expand_rows`: a function emitting zero or more rows per input row;
 * :func:`fold_groups`: an ordered, sequential fold per group (no merge step);
 * :func:`combine_groups`: an associative aggregate, partial per partition and
-  merged per group, so no group's raw rows are gathered in one place.
+  merged after a shuffle on the group key, so no group's raw rows are
+  gathered in one place.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -112,21 +112,29 @@ def combine_groups(
 
     ``lift(frame) -> series`` maps rows to values, ``combine(a, b)`` merges two
     values and ``zero`` is its identity.  Each task keeps one partial per group
-    it has seen; the shuffle then moves only partials, never raw rows.
+    it has seen; the shuffle on the group key moves only partials, never raw
+    rows, and each task then merges the partials of its groups in one pass.
     """
     key_field = df.schema[group_col]
     partial_schema = T.StructType([key_field, T.StructField("_partial", out_type)])
+    out_schema = T.StructType([key_field, T.StructField(out, out_type)])
+
+    def fold_into(acc: dict, keys, values) -> None:
+        for key, value in zip(keys, values):
+            acc[key] = combine(acc.get(key, zero), value)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for batch in batches:
-            values = lift(batch)
-            for key, value in zip(batch[group_col].tolist(), values.tolist()):
-                acc[key] = combine(acc.get(key, zero), value)
+            fold_into(acc, batch[group_col].tolist(), lift(batch).tolist())
         yield pd.DataFrame({group_col: list(acc.keys()), "_partial": list(acc.values())})
 
-    def merge_partials(values: pd.Series) -> object:
-        return functools.reduce(combine, values.tolist(), zero)
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for batch in batches:
+            fold_into(acc, batch[group_col].tolist(), batch["_partial"].tolist())
+        yield pd.DataFrame({group_col: list(acc.keys()), out: list(acc.values())})
 
-    merge = F.pandas_udf(merge_partials, out_type)
-    return df.mapInPandas(partials, partial_schema).groupBy(group_col).agg(merge(F.col("_partial")).alias(out))
+    # The shuffle moves one partial per group and task; each task then merges
+    # the partials of the groups hashed to it.
+    return df.mapInPandas(partials, partial_schema).repartition(group_col).mapInPandas(merged, out_schema)
