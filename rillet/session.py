@@ -25,9 +25,10 @@ def build_session(app_name: str = "rillet", master: str | None = None, **conf: s
     """A session with the settings the jobs assume.
 
     UTC session time, adaptive execution with skew handling, Arrow transfer
-    for pandas UDFs, the UI off, and streaming state kept in RocksDB (off
-    heap, spilling to local disk and checkpointed incrementally), so running
-    counts over many keys do not live on the JVM heap.  Further settings are
+    for pandas UDFs, the UI off, streaming state kept in RocksDB (off heap,
+    spilling to local disk and checkpointed incrementally, so running counts
+    over many keys do not live on the JVM heap), and cleanup of checkpoint
+    files once nothing refers to them.  Further settings are
     passed with their full names: ``**{"spark.sql.shuffle.partitions": "64"}``.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -41,6 +42,8 @@ def build_session(app_name: str = "rillet", master: str | None = None, **conf: s
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        # Checkpoint files of frames that are no longer referenced are removed.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     for key, value in {**defaults, **conf}.items():
         builder = builder.config(key, value)
