@@ -236,16 +236,3 @@ def log_batches(df: DataFrame, size: int, offset_col: str = "offset", batch_col:
     with exactly the same rows, and no shuffle is needed.
     """
     return df.withColumn(batch_col, integer_div(offset_col, size))
-
-
-def latest_commits(commits: DataFrame, group_id: str | None = None) -> DataFrame:
-    """The current position per (group_id, partition): the latest commit wins.
-
-    Latest means the largest ``committed_at``; between equal times the largest
-    ``next_offset``.
-    """
-    if group_id is not None:
-        commits = commits.where(F.col("group_id") == F.lit(group_id))
-    return commits.groupBy("group_id", "partition").agg(
-        F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("next_offset")
-    )
