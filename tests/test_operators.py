@@ -349,3 +349,49 @@ def test_replay_reads_exactly_the_batches_of_a_full_numbering(spark, rows_per_ra
     replayed = replay_batches(frame, ["seq"], 3, 100, 140, rows_per_range=rows_per_range)
     assert collect(replayed, "batch_id", "seq", "v") == collect(whole, "batch_id", "seq", "v")
     assert replay_batches(frame, ["seq"], 3, 5000, 5001, rows_per_range=rows_per_range).count() == 0
+
+
+def two_partition_log(spark):
+    rows_ = [("1", offset, offset) for offset in range(10)] + [("2", offset, offset + 10) for offset in range(10)]
+    return spark.createDataFrame(rows_, "partition string, offset long, number int")
+
+
+def test_log_batches_double_with_one_failed_batch(spark, scratch):
+    from rillet.plans.counters import doubled
+    from rillet.sinks.tables import ParquetTableSink
+    from rillet.sources.batches import log_batches
+    from rillet.streaming import recovery
+
+    batched = log_batches(two_partition_log(spark), 5)
+    assert collect(aggregates.batch_count(batched), "batch_id", "count") == [(0, 10), (1, 10)]
+    sink = ParquetTableSink(f"{scratch}/doubled")
+    delivery = recovery.BatchDelivery(spark, f"{scratch}/run", batches_per_unit=1)
+    assert delivery.run(batched, doubled, sink, fault=recovery.FailOnce(0)) == 1
+    stored = sink.contents(spark)
+    assert stored.count() == 20 and stored.agg(F.sum("doubled")).first()[0] == 380
+
+
+def test_resuming_reads_three_offsets_per_partition(spark, scratch):
+    from rillet.plans.counters import doubled
+    from rillet.sinks.tables import ParquetTableSink
+    from rillet.sources.offsets import next_positions, resume_from_commits
+    from rillet.streaming import recovery
+
+    log = two_partition_log(spark)
+    no_commits = spark.createDataFrame([], "group_id string, partition string, next_offset long, committed_at timestamp")
+    resumed = resume_from_commits(log, no_commits, "g", 3)
+    assert [n for _, n in collect(aggregates.batch_count(resumed), "batch_id", "count")] == [6, 6, 6, 2]
+    sink = ParquetTableSink(f"{scratch}/doubled")
+    recovery.BatchDelivery(spark, f"{scratch}/run", batches_per_unit=1).run(
+        resumed, doubled, sink, fault=recovery.FailOnce(1)
+    )
+    assert sink.contents(spark).agg(F.sum("doubled")).first()[0] == 380
+    later = spark.createDataFrame(
+        [("g", "1", 4, dt.datetime(2026, 3, 1)), ("g", "1", 8, dt.datetime(2026, 3, 2)), ("g", "2", 12, dt.datetime(2026, 3, 1))],
+        "group_id string, partition string, next_offset long, committed_at timestamp",
+    )
+    assert collect(resume_from_commits(log, later, "g", 3), "partition", "offset", "batch_id") == [
+        ("1", 8, 0), ("1", 9, 0)
+    ]
+    positions = collect(next_positions(log, later), "group_id", "partition", "next_offset")
+    assert positions == [("g", "1", 10), ("g", "2", 12)]
