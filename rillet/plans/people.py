@@ -272,7 +272,7 @@ def sink_retry_safe(spark: SparkSession, tables_dir: str, run_dir: str | None =
     target = recovery.UnitSink(f"{run_dir}/stored")
     writer = recovery.FailAfterPartialWrite(target, RETRY_DRILL_BATCH)
     rows_in = read_table(spark, tables_dir, "people").count()
-    recovery.BatchDelivery(spark, run_dir).run(
+    recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(BATCH_SIZE)).run(
         batched, lambda frame: frame, writer, last_batch=recovery.last_batch_of_count(rows_in, BATCH_SIZE)
     )
     return target.read(spark)

@@ -144,7 +144,8 @@ def user_enrichment(
     sink = sink or ParquetTableSink(f"{run_dir}/users")
     batched = fixed_batches(signups_table(spark, tables_dir).select("seq", "name"), ["seq"], USER_BATCH_SIZE)
     last = recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), USER_BATCH_SIZE)
-    recovery.BatchDelivery(spark, run_dir).run(batched, lambda frame: user_rows(frame, clock), sink, last_batch=last)
+    delivery = recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(USER_BATCH_SIZE))
+    delivery.run(batched, lambda frame: user_rows(frame, clock), sink, last_batch=last)
     return sink.contents(spark).select("seq", "user_id", "user_name", "dept_name", "create_date")
 
 
@@ -158,9 +159,8 @@ def sink_database(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     chosen = signups_table(spark, tables_dir).select("seq", "name", "channel")
     batched = fixed_batches(chosen, ["seq"], USER_BATCH_SIZE)
     last = recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), USER_BATCH_SIZE)
-    recovery.BatchDelivery(spark, run_dir).run(
-        batched, lambda frame: frame.select("seq", "name", "channel"), sink, last_batch=last
-    )
+    delivery = recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(USER_BATCH_SIZE))
+    delivery.run(batched, lambda frame: frame.select("seq", "name", "channel"), sink, last_batch=last)
     return sink.contents(spark).select("seq", "name", "channel")
 
 
@@ -185,7 +185,7 @@ def name_upper_restartable(spark: SparkSession, tables_dir: str, run_dir: str |
     run_dir = run_dir or new_run_dir(spark, "name_upper_restartable")
     batched = fixed_batches(signups_table(spark, tables_dir).select("seq", "name"), ["seq"], NAME_BATCH_SIZE)
     sink = ParquetTableSink(f"{run_dir}/names")
-    recovery.BatchDelivery(spark, run_dir).run(
+    recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(NAME_BATCH_SIZE)).run(
         batched,
         lambda frame: frame.select("seq", "batch_id", text.upper_full("name").alias("name_upper")),
         sink,

@@ -136,7 +136,7 @@ def word_count_per_batch_to_table(
     """
     run_dir = run_dir or new_run_dir(spark, "word_count_per_batch_to_table")
     sink = sink or ParquetTableSink(f"{run_dir}/word_counts")
-    recovery.BatchDelivery(spark, run_dir).run(
+    recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(LINE_BATCH_SIZE)).run(
         batched_lines(spark, tables_dir),
         lambda frame: batch_word_counts(frame).select("word", "counts", "batch_id"),
         sink,

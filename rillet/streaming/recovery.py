@@ -32,6 +32,9 @@ from rillet.session import path_exists
 from rillet.streaming.runner import replace_partition
 
 UNIT = "_unit"
+# Rows one delivery unit should hold: large enough that a big table is a few
+# hundred Spark jobs, small enough that a retry repeats little work.
+DEFAULT_UNIT_ROWS = 500_000_000
 
 log = logging.getLogger(__name__)
 
@@ -208,6 +211,11 @@ class BatchDelivery:
         return retries
 
 
+def batches_per_unit(batch_rows: int, unit_rows: int = DEFAULT_UNIT_ROWS) -> int:
+    """How many batches of about ``batch_rows`` rows make one delivery unit."""
+    return max(1, unit_rows // max(1, batch_rows))
+
+
 def last_batch_of_count(rows: int, size: int) -> int | None:
     """The largest batch id of ``rows`` rows cut into batches of ``size``."""
     return None if rows == 0 else (rows - 1) // size
