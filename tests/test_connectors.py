@@ -63,3 +63,11 @@ def test_parquet_sink_replaces_a_retried_unit(spark, scratch):
     sink(rows.where("id < 4"), 1)
     sink(rows.where("id < 4"), 1)
     assert sink.contents(spark).count() == 14
+
+
+def test_command_line_runs_a_job(spark, odd, scratch):
+    from rillet.__main__ import main
+
+    main(["requests.request_echo", odd, f"{scratch}/echo"])
+    written = spark.read.parquet(f"{scratch}/echo")
+    assert written.columns == ["request_id", "result"] and written.count() > 0
