@@ -6,7 +6,9 @@ policies:
 * Without a lateness bound (the default) no row is ever dropped, however late
   it arrives: every window stays in the state store and each micro-batch
   emits the lists it changed; the newest list of each window is final once
-  the input ends.
+  the input ends.  The state then holds every value ever seen, so this suits
+  finite inputs (a day's files, a backfill); an unbounded stream should pass
+  a lateness bound.
 * With a lateness bound the state is bounded: a window is emitted once, when
   the watermark passes its end (``append`` mode), so each list is final when
   it appears, and a row later than the bound is dropped.  When the input
