@@ -60,3 +60,16 @@ def test_hot_caller_is_combined_before_the_shuffle(spark, odd):
     plan = plan_of(calls.batch_caller_time(spark, odd))
     assert "partial_sum" in plan and "partial_count" in plan
     assert "partial_count" in plan_of(calls.calls_per_caller(spark, odd))
+
+
+def test_row_jobs_run_inside_generated_code(spark, odd):
+    for job in (text.text_cleanup, topics.payload_to_columns, requests.request_sum, calls.project_fields):
+        frame = job(spark, odd)
+        frame.collect()
+        plan = formatted(frame)
+        assert "[codegen id" in plan, job.__name__
+
+
+def test_blocked_substring_filter_reaches_the_scan(spark, odd):
+    plan = formatted(text.text_cleanup(spark, odd))
+    assert "Not(StringContains(line,xczv))" in plan and "IsNotNull(line)" in plan
