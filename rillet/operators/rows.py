@@ -92,3 +92,11 @@ def fan_out(df: DataFrame, keep: list[str], branches: Mapping[str, Column], tag_
     """
     structs = [F.struct(F.lit(name).alias(tag_col), expr.alias(value_col)) for name, expr in branches.items()]
     return df.select(*keep, F.inline(F.array(*structs)))
+
+
+def write_branches(tagged: DataFrame, path: str, tag_col: str = "branch") -> None:
+    """Write each branch of a :func:`fan_out` result to its own folder under ``path``.
+
+    One pass over the input feeds every branch; the write splits them.
+    """
+    tagged.write.mode("overwrite").partitionBy(tag_col).parquet(path)

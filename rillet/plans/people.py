@@ -23,7 +23,8 @@ from rillet.session import new_run_dir
 from rillet.sources.batches import fixed_batches, replay_batches
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import recovery
-from rillet.streaming.runner import run_to_state
+from rillet.sinks.console import console_writer
+from rillet.streaming.runner import run_to_state, run_until_caught_up
 
 BATCH_SIZE = 3
 
@@ -286,13 +287,5 @@ def sink_console(spark: SparkSession, tables_dir: str, rows_to_print: int = 20)
     """
     run_dir = new_run_dir(spark, "sink_console")
     stream = stream_table(spark, tables_dir, "people")
-    query = (
-        stream.writeStream.format("console")
-        .option("numRows", str(rows_to_print))
-        .option("truncate", "false")
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_until_caught_up(lambda: console_writer(stream, rows_to_print), f"{run_dir}/checkpoint")
     return batched_people(spark, tables_dir, "name", "age").select("seq", "batch_id", "name", "age")

@@ -62,7 +62,7 @@ def fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None = None) ->
     """Read signups once, feed both branches and write each branch to its own folder."""
     run_dir = run_dir or new_run_dir(spark, "fan_out")
     tagged = fan_out_branches(signups_table(spark, tables_dir).select("seq", "name"))
-    tagged.write.partitionBy("branch").parquet(f"{run_dir}/branches")
+    rows.write_branches(tagged, f"{run_dir}/branches")
     return spark.read.parquet(f"{run_dir}/branches").select("seq", "branch", "value")
 
 

@@ -71,3 +71,13 @@ def test_command_line_runs_a_job(spark, odd, scratch):
     main(["requests.request_echo", odd, f"{scratch}/echo"])
     written = spark.read.parquet(f"{scratch}/echo")
     assert written.columns == ["request_id", "result"] and written.count() > 0
+
+
+def test_batches_are_logged_for_inspection(spark, caplog):
+    import logging
+
+    from rillet.sinks.console import log_batches
+
+    with caplog.at_level(logging.INFO, logger="rillet.sinks.console"):
+        log_batches(rows=2)(spark.range(5), 7)
+    assert [r.getMessage() for r in caplog.records] == ["batch 7: {'id': 0}", "batch 7: {'id': 1}"]
