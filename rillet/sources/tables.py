@@ -64,3 +64,20 @@ def stream_folder(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def stream_text(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Plain text files under ``path`` as a stream of lines, one ``line`` column.
+
+    Files are picked up oldest first; each file line is one row, its line
+    break removed.  Word jobs take this frame as they take ``text_lines``.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).withColumnRenamed("value", "line")
+
+
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files under ``path`` as a static frame of lines."""
+    return spark.read.text(path).withColumnRenamed("value", "line")

@@ -267,3 +267,20 @@ def test_observed_metrics_are_published_per_micro_batch(spark, sf001, scratch):
     published = [p["observedMetrics"]["people_metrics"] for p in query.recentProgress if p.get("observedMetrics")]
     sizes = [pq.read_metadata(f"{tables}/people.parquet/part-{i:03d}.parquet").num_rows for i in range(2)]
     assert [m["rows"] for m in published] == sizes
+
+
+def test_plain_text_files_stream_into_running_word_counts(spark, scratch):
+    from rillet.sources.tables import read_text, stream_text
+    from rillet.streaming.runner import run_to_state
+
+    folder = f"{scratch}/lines"
+    os.makedirs(folder)
+    texts = ["xx gxx gxg fdas wj fdsa\nxx java gxg fdas spark fdsa\n", "xx hadoop gxg fdas fdsasd fdsa\n"]
+    for i, body in enumerate(texts):
+        with open(f"{folder}/part-{i}.txt", "w", encoding="utf-8") as handle:
+            handle.write(body)
+        os.utime(f"{folder}/part-{i}.txt", (time.time() - 100 + i, time.time() - 100 + i))
+    counts = text.word_counts_of(stream_text(spark, folder, max_files_per_trigger=1))
+    state = run_to_state(spark, counts, ["word"], f"{scratch}/run")
+    assert rows_of(state) == rows_of(text.word_counts_of(read_text(spark, folder)))
+    assert dict((r["word"], r["count"]) for r in state.collect())["gxg"] == 3
