@@ -99,3 +99,40 @@ def timed_flush(
     if mark is not None:
         still_open = still_open.where(F.col("window_start") + width > F.lit(mark))
     return emitted.unionByName(still_open)
+
+
+def flush_lists(keys: list[str], value_col: str, order_col: str, sink, flush_col: str = "flush_id"):
+    """A ``foreachBatch`` function emitting, per key, the micro-batch's values as one list.
+
+    With a processing-time trigger every micro-batch is one interval of wall
+    clock, so each list holds what arrived during that interval; an interval
+    with no rows gives nothing.  Lists are in ``order_col`` order.
+    """
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        items = F.sort_array(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))))
+        lists = (
+            batch.where(F.col(value_col).isNotNull())
+            .groupBy(*keys)
+            .agg(items.alias("_items"))
+            .select(
+                *keys,
+                F.lit(epoch).cast("long").alias(flush_col),
+                F.transform("_items", lambda x: x["v"]).alias("numbers"),
+            )
+        )
+        sink(lists, epoch)
+
+    return run
+
+
+def processing_time_flush(
+    stream: DataFrame, interval: str, keys: list[str], value_col: str, order_col: str, sink
+):
+    """A stream writer flushing buffered values every ``interval`` of processing time.
+
+    Start it with a checkpoint location; each trigger is one flush.
+    """
+    return stream.writeStream.trigger(processingTime=interval).foreachBatch(
+        flush_lists(keys, value_col, order_col, sink)
+    )

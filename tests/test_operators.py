@@ -395,3 +395,14 @@ def test_resuming_reads_three_offsets_per_partition(spark, scratch):
     ]
     positions = collect(next_positions(log, later), "group_id", "partition", "next_offset")
     assert positions == [("g", "1", 10), ("g", "2", 12)]
+
+
+def test_processing_time_flush_lists_each_interval(spark):
+    from rillet.streaming.timers import flush_lists
+
+    stored = []
+    batch = spark.createDataFrame(
+        [("1", 3, 30), ("1", 1, 10), ("2", 2, None), ("2", 5, 50), ("3", 4, None)], "partition string, offset long, number int"
+    )
+    flush_lists(["partition"], "number", "offset", lambda frame, epoch: stored.extend(frame.collect()))(batch, 4)
+    assert sorted((r["partition"], r["flush_id"], r["numbers"]) for r in stored) == [("1", 4, [10, 30]), ("2", 4, [50])]
