@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from rillet.functions.parse import strict_int_list_sum
 from rillet.operators import rows
+from rillet.plans import literals
 from rillet.session import new_run_dir
 from rillet.sinks.tables import ParquetTableSink
 from rillet.sources.tables import read_table
 
 ADD, ECHO = "add", "echo"
-ECHO_PREFIX = "echo:"
+ECHO_PREFIX = literals.ECHO_PREFIX
 
 
 def distinct_requests(spark: SparkSession, tables_dir: str, function: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rillet.functions import text
 from rillet.functions.clock import clock_column
 from rillet.operators import combine, layout, rows
+from rillet.plans import literals
 from rillet.session import new_run_dir
 from rillet.sinks.tables import ParquetTableSink
 from rillet.sources.batches import fixed_batches
@@ -46,7 +47,7 @@ UNION ALL
 SELECT seq, 'well' AS branch, name || '####' AS value FROM signups
 """
 
-BRANCHES = {"star": "**", "well": "####"}
+BRANCHES = literals.BRANCH_SUFFIXES
 
 
 def fan_out_branches(signups: DataFrame) -> DataFrame:
@@ -123,8 +124,8 @@ def user_rows(signups: DataFrame, clock=None) -> DataFrame:
     return signups.select(
         "seq",
         text.codepoint_length(name).cast("int").alias("user_id"),
-        text.affix(name, prefix="U-").alias("user_name"),
-        text.affix(name, prefix="D-").alias("dept_name"),
+        text.affix(name, prefix=literals.USER_NAME_PREFIX).alias("user_name"),
+        text.affix(name, prefix=literals.DEPT_NAME_PREFIX).alias("dept_name"),
         clock_column(clock).alias("create_date"),
     )
 

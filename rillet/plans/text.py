@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from rillet.functions import text
 from rillet.operators import custom, rows, sketches
+from rillet.plans import literals
 from rillet.operators.cumulative import running_sum
 from rillet.session import new_run_dir
 from rillet.sinks.tables import ParquetTableSink
@@ -30,8 +31,7 @@ from rillet.streaming.runner import read_or_empty, run_to_state, run_until_caugh
 
 LINE_COLUMNS = ["line_id", "line_no", "source", "line", "sent_at", "received_at"]
 
-# The substring whose lines are blocked by the cleanup jobs.
-BLOCKED = "xczv"
+BLOCKED = literals.BLOCKED_SUBSTRING
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
