@@ -64,7 +64,7 @@ def fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None = None) ->
     run_dir = run_dir or new_run_dir(spark, "fan_out")
     tagged = fan_out_branches(signups_table(spark, tables_dir).select("seq", "name"))
     rows.write_branches(tagged, f"{run_dir}/branches")
-    return spark.read.parquet(f"{run_dir}/branches").select("seq", "branch", "value")
+    return spark.read.schema(tagged.schema).parquet(f"{run_dir}/branches").select("seq", "branch", "value")
 
 
 REPLICATE_SQL = """

@@ -27,6 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.session import path_exists
 from rillet.streaming.runner import replace_partition
@@ -65,12 +66,20 @@ class UnitSink:
 
     def __init__(self, path: str):
         self.path = path
+        self.schema = None
 
     def __call__(self, frame: DataFrame, unit: int) -> None:
+        self.schema = frame.schema
         replace_partition(frame.withColumn(UNIT, F.lit(unit).cast("long")), self.path, UNIT)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(UNIT)
+        """The stored rows; empty (with the written schema) when no unit held any row."""
+        if self.schema is None:
+            return spark.read.parquet(self.path).drop(UNIT)
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        stored = T.StructType([*self.schema.fields, T.StructField(UNIT, T.LongType())])
+        return spark.read.schema(stored).parquet(self.path).drop(UNIT)
 
 
 class FailAfterPartialWrite:
@@ -173,6 +182,8 @@ class BatchDelivery:
         if last_batch is None:
             last_batch = batched.agg(F.max(self.batch_col)).first()[0]
         if last_batch is None:
+            # No batches at all: the output is an empty table, written once.
+            sink(transform(batched.limit(0)), 0)
             return 0
         units = int(last_batch) // self.batches_per_unit + 1
         source = self._units_source(batched, units)

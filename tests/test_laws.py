@@ -42,3 +42,21 @@ def test_each_batch_in_one_partition_and_one_folder(spark, odd, scratch):
 
 def test_console_job_returns_the_printed_rows(spark, odd):
     assert rows_of(people.sink_console(spark, odd)) == rows_of(people.source_fixed_batches(spark, odd))
+
+
+def test_jobs_on_empty_tables_return_empty_results(spark, odd, scratch):
+    import pyarrow.parquet as pq
+
+    from rillet.plans import counters, requests, signups, topics
+
+    empty_dir = f"{scratch}/empty"
+    os.makedirs(empty_dir)
+    for table in ("signups", "topic_records", "requests", "counter_log", "offset_commits", "people"):
+        frame = pq.read_table(f"{odd}/{table}.parquet")
+        pq.write_table(frame.slice(0, 0), f"{empty_dir}/{table}.parquet")
+    for job in (signups.fan_out, topics.area_headcount_strict, requests.request_results, counters.offset_commit_upsert,
+                people.sink_retry_safe, signups.name_upper_restartable, counters.partitioned_log_doubling,
+                people.source_fixed_batches, people.running_total, topics.area_headcount):
+        result = job(spark, empty_dir)
+        expected = 1 if job is people.running_total else 0
+        assert result.count() == expected, job.__name__

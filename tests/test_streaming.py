@@ -284,3 +284,12 @@ def test_plain_text_files_stream_into_running_word_counts(spark, scratch):
     state = run_to_state(spark, counts, ["word"], f"{scratch}/run")
     assert rows_of(state) == rows_of(text.word_counts_of(read_text(spark, folder)))
     assert dict((r["word"], r["count"]) for r in state.collect())["gxg"] == 3
+
+
+def test_delivery_of_an_empty_input_stores_an_empty_table(spark, scratch):
+    from rillet.streaming.recovery import BatchDelivery, UnitSink
+
+    empty = spark.createDataFrame([], "batch_id long, seq long, name string")
+    sink = UnitSink(f"{scratch}/stored")
+    BatchDelivery(spark, f"{scratch}/run").run(empty, lambda f: f, sink, last_batch=0)
+    assert sink.read(spark).count() == 0 and sink.read(spark).columns == ["batch_id", "seq", "name"]
