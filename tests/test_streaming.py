@@ -293,3 +293,29 @@ def test_delivery_of_an_empty_input_stores_an_empty_table(spark, scratch):
     sink = UnitSink(f"{scratch}/stored")
     BatchDelivery(spark, f"{scratch}/run").run(empty, lambda f: f, sink, last_batch=0)
     assert sink.read(spark).count() == 0 and sink.read(spark).columns == ["batch_id", "seq", "name"]
+
+
+def test_area_headcounts_add_partials_across_micro_batches(spark, sf001, scratch):
+    from rillet.plans import topics
+
+    tables = f"{scratch}/tables"
+    stage(sf001, "topic_records", tables, 3)
+    streamed = topics.area_headcount(spark, tables, f"{scratch}/run")
+    static = topics.area_partials(topics.parse_area(topics.records(spark, sf001, topics.AREA_TOPIC)))
+    assert rows_of(streamed) == rows_of(static)
+    quarantined = spark.read.parquet(f"{scratch}/run/quarantine").count()
+    malformed = topics.parse_area(topics.records(spark, sf001, topics.AREA_TOPIC)).where("NOT valid").count()
+    assert quarantined == malformed
+
+
+def test_call_ingest_restart_stores_each_call_once(spark, sf001, scratch):
+    tables, run_dir = f"{scratch}/tables", f"{scratch}/run"
+    stage(sf001, "call_logs", tables, 3, last=1)
+    calls.call_log_ingest(spark, tables, run_dir).count()
+    stage(sf001, "call_logs", tables, 3, first=2)
+    landed = calls.call_log_ingest(spark, tables, run_dir)
+    whole = calls.distinct_calls(spark.read.parquet(f"{sf001}/call_logs.parquet"))
+    valid = whole.where(calls.call_problem().isNull())
+    assert rows_of(landed) == rows_of(valid)
+    quarantined = spark.read.parquet(f"{run_dir}/quarantine").select("call_id").distinct().count()
+    assert landed.count() + quarantined == whole.count()
