@@ -9,13 +9,13 @@ A plain ``row_number()`` over an unpartitioned window would pull every row
 into one task, so :func:`number_rows` numbers a large input in two levels:
 
 1. the rows are range-partitioned on the order keys (Spark samples the keys,
-   composite ones included, and splits heavy keys), sorted inside each
-   partition and checkpointed to the shared checkpoint folder, which fixes
-   the partition and place of every row;
-2. each partition's row count is aggregated (one row per partition), an
-   exclusive prefix sum over those counts gives each partition's first
-   position, and a row's position is that start plus its place in the
-   partition.
+   composite ones included, and splits heavy keys) and sorted inside each
+   partition; in that same job every row's partition and place within it
+   are stored with it, as a Parquet table in the shared checkpoint folder;
+2. each partition's row count is read from that table (one row per
+   partition), an exclusive prefix sum over those counts gives each
+   partition's first position, and a row's position is that start plus its
+   place in the partition.
 
 Only the partition-start table is broadcast; its size is the partition
 count.  No second shuffle, no window over the rows and no single-task sort
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.session import ensure_rdd_checkpoint_dir
+from rillet.session import new_run_dir
 
 BUCKET = "_rank_bucket"
 START = "_rank_start"
@@ -81,19 +81,23 @@ def number_rows(
     total = df.count() if total is None else total
     buckets = bucket_count(df, total, rows_per_bucket, max_buckets)
     order = [F.col(c).asc() for c in order_by]
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    placed = df.repartitionByRange(buckets, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = placed.withColumns(
+    ranged = df.repartitionByRange(buckets, *order).sortWithinPartitions(*order)
+    # Partition and place are fixed in the same job as the range shuffle and
+    # stored with the rows, so later reads of the table agree with them.
+    placed = ranged.withColumns(
         {
             BUCKET: F.spark_partition_id(),
             PLACE: F.monotonically_increasing_id().bitwiseAND(F.lit(PLACE_MASK)),
         }
     )
-    sizes = tagged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    path = new_run_dir(df.sparkSession, "numbering")
+    placed.write.parquet(path)
+    stored = df.sparkSession.read.schema(placed.schema).parquet(path)
+    sizes = stored.groupBy(BUCKET).agg((F.max(PLACE) + 1).alias("_n"))
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias(START))
     return (
-        tagged.join(F.broadcast(starts), BUCKET)
+        stored.join(F.broadcast(starts), BUCKET)
         .withColumn(rank_col, (F.col(START) + F.col(PLACE)).cast("long"))
         .drop(BUCKET, START, PLACE)
     )

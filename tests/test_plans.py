@@ -50,10 +50,12 @@ def test_builtin_jobs_have_no_python_evaluation(spark, odd):
 def test_numbering_many_buckets_never_uses_a_single_partition(spark, odd):
     frame = spark.read.parquet(f"{odd}/people.parquet")
     plan = plan_of(number_rows(frame, ["seq"], "pos", rows_per_bucket=100))
-    # Rows are numbered where the range-partitioned checkpoint left them:
-    # no window over the rows, and only the per-partition starts are broadcast.
+    # Rows are numbered from their stored range partition and place: no window
+    # over the rows, only the per-partition starts are broadcast, and the
+    # partition sizes are read from two columns of the stored table.
     assert "Window [row_number()" not in plan
-    assert "ExistingRDD" in plan and "BroadcastHashJoin" in plan
+    assert "BroadcastHashJoin" in plan
+    assert "ReadSchema: struct<_rank_bucket:int,_rank_place:bigint>" in plan
 
 
 def test_hot_caller_is_combined_before_the_shuffle(spark, odd):
