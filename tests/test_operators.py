@@ -406,3 +406,30 @@ def test_processing_time_flush_lists_each_interval(spark):
     )
     flush_lists(["partition"], "number", "offset", lambda frame, epoch: stored.extend(frame.collect()))(batch, 4)
     assert sorted((r["partition"], r["flush_id"], r["numbers"]) for r in stored) == [("1", 4, [10, 30]), ("2", 4, [50])]
+
+
+def test_batch_extremes_of_a_counter(spark):
+    from rillet.sources.batches import log_batches
+
+    counter = spark.createDataFrame([("p", i, f"label-{i}", i) for i in range(17)], "partition string, offset long, label string, number int")
+    batched = log_batches(counter, 5)
+    fields = ["offset", "label", "number"]
+    top = aggregates.extreme_row(batched, ["partition", "batch_id"], "number", "offset", largest=True, fields=fields)
+    low = aggregates.extreme_row(batched, ["partition", "batch_id"], "number", "offset", largest=False, fields=fields)
+    assert collect(top, "batch_id", "number", "label") == [(0, 4, "label-4"), (1, 9, "label-9"), (2, 14, "label-14"), (3, 16, "label-16")]
+    assert collect(low, "batch_id", "number", "label") == [(0, 0, "label-0"), (1, 5, "label-5"), (2, 10, "label-10"), (3, 15, "label-15")]
+
+
+def test_upper_casing_survives_a_failed_batch(spark, scratch):
+    from rillet.sinks.tables import ParquetTableSink
+    from rillet.streaming import recovery
+
+    names = spark.createDataFrame([(i, f"gx{i}") for i in range(1, 11)], "seq long, name string")
+    batched = fixed_batches(names, ["seq"], 3)
+    sink = ParquetTableSink(f"{scratch}/names")
+    drill = recovery.FailOnce(2)  # the batch holding gx7
+    retries = recovery.BatchDelivery(spark, f"{scratch}/run", batches_per_unit=1).run(
+        batched, lambda f: f.select("seq", text.upper_full("name").alias("name")), sink, fault=drill
+    )
+    assert retries == 1 and drill.fired
+    assert collect(sink.contents(spark), "name") == sorted((f"GX{i}",) for i in range(1, 11))
