@@ -77,6 +77,10 @@ def number_rows(
     The order must be total (the key columns unique and not null); ties would
     be numbered in an arbitrary order.  ``total`` is the row count when the
     caller already knows it.
+
+    The work happens when this is called, not at the first action: the input
+    is counted, range-partitioned and written once under the shared
+    checkpoint folder, and the returned frame reads that table.
     """
     total = df.count() if total is None else total
     buckets = bucket_count(df, total, rows_per_bucket, max_buckets)
