@@ -42,6 +42,8 @@ def build_session(app_name: str = "rillet", master: str | None = None, **conf: s
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        # Each batch checkpoints only its state changes, not a full snapshot.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Checkpoint files of frames that are no longer referenced are removed.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
