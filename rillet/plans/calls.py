@@ -138,7 +138,7 @@ def batched_calls(spark: SparkSession, tables_dir: str, *columns: str, **numberi
     """Distinct calls in batches of ten, in order of (received_at, call_id).
 
     Only ``columns`` (all by default) are carried, so the numbered rows that
-    get checkpointed stay narrow.
+    are stored for numbering stay narrow.
     """
     calls = read_table(spark, tables_dir, "call_logs")
     if columns:
