@@ -319,3 +319,24 @@ def test_call_ingest_restart_stores_each_call_once(spark, sf001, scratch):
     assert rows_of(landed) == rows_of(valid)
     quarantined = spark.read.parquet(f"{run_dir}/quarantine").select("call_id").distinct().count()
     assert landed.count() + quarantined == whole.count()
+
+
+def test_compacted_state_equals_the_full_changelog(spark, sf001, scratch):
+    from rillet.streaming.runner import EPOCH, compact_state, current_state, run_to_state
+
+    tables, run_dir = f"{scratch}/tables", f"{scratch}/run"
+    stage(sf001, "text_lines", tables, 4, last=1)
+    def counts():
+        schema = spark.read.parquet(f"{sf001}/text_lines.parquet").schema
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{tables}/text_lines.parquet")
+        return text.word_counts_of(text.streamed_lines(stream).select("line"))
+
+    run_to_state(spark, counts(), ["word"], run_dir)
+    schema = spark.read.parquet(f"{run_dir}/changes").schema
+    assert compact_state(spark, run_dir, schema, ["word"]) == 1
+    stage(sf001, "text_lines", tables, 4, first=2)
+    after = run_to_state(spark, counts(), ["word"], run_dir)
+    whole = text.word_counts_of(text.distinct_lines(spark, sf001, "line"))
+    assert rows_of(after) == rows_of(whole)
+    assert rows_of(current_state(spark, run_dir, schema, ["word"])) == rows_of(whole)
+    assert schema[EPOCH] is not None
