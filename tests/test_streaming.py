@@ -340,3 +340,27 @@ def test_compacted_state_equals_the_full_changelog(spark, sf001, scratch):
     assert rows_of(after) == rows_of(whole)
     assert rows_of(current_state(spark, run_dir, schema, ["word"])) == rows_of(whole)
     assert schema[EPOCH] is not None
+
+
+def test_reads_start_from_the_newest_of_several_snapshots(spark, sf001, scratch):
+    from rillet.streaming.runner import compact_state, current_state, run_to_state
+
+    tables, run_dir = f"{scratch}/tables", f"{scratch}/run"
+    schema = spark.read.parquet(f"{sf001}/people.parquet").schema
+
+    def totals():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{tables}/people.parquet")
+        return stream.groupBy((F.col("seq") % 3).alias("bucket")).agg(F.sum(F.col("age").cast("long")).alias("ages"))
+
+    stage(sf001, "people", tables, 3, last=0)
+    run_to_state(spark, totals(), ["bucket"], run_dir)
+    changelog = spark.read.parquet(f"{run_dir}/changes").schema
+    assert compact_state(spark, run_dir, changelog, ["bucket"]) == 0
+    stage(sf001, "people", tables, 3, first=1, last=1)
+    run_to_state(spark, totals(), ["bucket"], run_dir)
+    assert compact_state(spark, run_dir, changelog, ["bucket"]) == 1
+    stage(sf001, "people", tables, 3, first=2)
+    final = run_to_state(spark, totals(), ["bucket"], run_dir)
+    people = spark.read.parquet(f"{sf001}/people.parquet")
+    whole = people.groupBy((F.col("seq") % 3).alias("bucket")).agg(F.sum(F.col("age").cast("long")).alias("ages"))
+    assert rows_of(final) == rows_of(whole) == rows_of(current_state(spark, run_dir, changelog, ["bucket"]))
