@@ -75,3 +75,12 @@ def test_row_jobs_run_inside_generated_code(spark, odd):
 def test_blocked_substring_filter_reaches_the_scan(spark, odd):
     plan = formatted(text.text_cleanup(spark, odd))
     assert "Not(StringContains(line,xczv))" in plan and "IsNotNull(line)" in plan
+
+
+def test_copies_are_dropped_by_a_hash_aggregate_before_the_shuffle(spark, odd):
+    plan = plan_of(calls.calls_per_caller(spark, odd))
+    assert "SortAggregate" not in plan
+    # The copy removal has a map-side partial aggregate below its shuffle.
+    lines = [line.strip() for line in plan.splitlines()]
+    dedup = [i for i, line in enumerate(lines) if "HashAggregate(keys=[call_id" in line]
+    assert len(dedup) >= 2 and any("Exchange hashpartitioning(call_id" in line for line in lines)
