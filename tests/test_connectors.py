@@ -81,3 +81,11 @@ def test_batches_are_logged_for_inspection(spark, caplog):
     with caplog.at_level(logging.INFO, logger="rillet.sinks.console"):
         log_batches(rows=2)(spark.range(5), 7)
     assert [r.getMessage() for r in caplog.records] == ["batch 7: {'id': 0}", "batch 7: {'id': 1}"]
+
+
+def test_shuffle_partitions_are_sized_from_the_input():
+    from rillet.session import sized_shuffle_partitions
+
+    assert sized_shuffle_partitions(10**6) == 200
+    assert sized_shuffle_partitions(100 * 2**40) == 409_600
+    assert sized_shuffle_partitions(10 * 2**30, target_partition_bytes=2**30, minimum=1) == 10
