@@ -34,6 +34,7 @@ MIN_IMPORTANCE = 0.3
 MIN_PAGES = 5
 #: Weight of content against presentation.
 CONTENT_WEIGHT = 0.9
+HOST_SHARES = 64
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -155,7 +156,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     schema = f"page_id {kind}, url string, host string, blocks array<struct<node:long,purpose:tinyint,text:string>>"
     parsed = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), "html").mapInArrow(_parse, schema)
     noise = node_importance(parsed).where(F.col("importance") < MIN_IMPORTANCE).groupBy("host").agg(F.collect_set("node").alias("noise"))
-    marked = parsed.join(noise, "host", "left")
+    # One host may hold a large part of all pages: its pages are spread over several keys, its short list is copied to each.
+    spread = parsed.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int"))
+    copied = noise.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    marked = spread.join(copied, ["host", "share"], "left")
     noisy = F.coalesce("noise", F.array().cast("array<long>"))
     stays = F.filter("blocks", lambda b: (b["purpose"] == MAIN) | ((b["purpose"] == UNKNOWN) & ~F.array_contains(noisy, b["node"])))
     text = F.array_join(F.transform(stays, lambda b: b["text"]), "\n\n")
