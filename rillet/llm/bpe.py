@@ -15,8 +15,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: A worker forgets its tables when they hold this many entries.
-MAX_STATES = 200_000
-MAX_UNITS = 500_000
+MAX_STATES = 100_000
+MAX_PAIRS = 300_000
+MAX_UNITS = 400_000
 
 #: ``rank(left, right)``: the order of merging two symbols, or None if they don't merge.
 Rank = Callable[[object, object], "float | None"]
@@ -123,7 +124,7 @@ class Transducer:
             return self.built(right) is not None
         key = (left, right)
         if (known := self.pairs.get(key)) is None:
-            if len(self.pairs) >= MAX_UNITS:
+            if len(self.pairs) >= MAX_PAIRS:
                 self.pairs.clear()
             known = self.pairs[key] = self.built(right) is not None and not self._crossed(left, right)
         return known

@@ -67,18 +67,19 @@ class PieceCodec:
         self.transducer = Transducer(set(self.ids), lambda a, b: scores.get(a + b))
         self.of_byte = {i: b for b, i in self.bytes.items()}
         self.texts = {i: t.replace(SPACE, " ").encode() for t, i in self.ids.items()} | {i: bytes((b,)) for b, i in self.bytes.items()}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
 
-    def _ids(self, tokens: Iterable[str]) -> list[int]:
+    def _ids(self, tokens: Iterable[str]) -> bytes:
+        """The ids of tokens, four bytes each, which takes far less memory than a list."""
         out: list[int] = []
         for t in tokens:
             if (i := self.ids.get(t)) is not None:
                 out.append(i)
             else:
                 out.extend(self.bytes[b] for b in t.encode())
-        return out
+        return np.array(out, np.int32).tobytes()
 
-    def _words(self, text: str) -> list[int]:
+    def _words(self, text: str) -> bytes:
         """Ids of a stretch that begins and ends with whole words."""
         known, out = self.words, []
         for word in WORDS.findall(text):
@@ -88,8 +89,8 @@ class PieceCodec:
                 ids = self._ids(self.transducer.encode(word))
                 if len(word) <= 64:
                     known[word] = ids
-            out += ids
-        return out
+            out.append(ids)
+        return b"".join(out)
 
     def _steps(self, text: str, start: Node, stop: int) -> dict[Node, Node]:
         """Every token reachable from ``start``, with the one before it; those that end at ``stop`` or later aren't left."""
@@ -145,16 +146,19 @@ class PieceCodec:
             node = before[node]
         return tokens[::-1]
 
-    def backtrace(self, text: str, start: int, stop: int, entry: Node, end: Node) -> list[int]:
+    def backtrace(self, text: str, start: int, stop: int, entry: Node, end: Node) -> bytes:
         if (middle := self._middle(text, start, stop)) is None:
             return self._ids(self._trace(text, entry, stop, end))
         head = self._trace(text, entry, middle[0], (middle[0], None))
         tail = self._trace(text, (middle[1], None), stop, end)
         return self._ids(head) + self._words(text[middle[0] : middle[1]]) + self._ids(tail)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(self._encode(text), np.int32)
+
+    def _encode(self, text: str) -> bytes:
         if not text:
-            return []
+            return b""
         text = SPACE + text.replace(" ", SPACE)
         if len(text) <= CHUNK_CHARS:
             return self._words(text)
@@ -170,7 +174,7 @@ class PieceCodec:
             borders.append(node)
         borders.append(start)
         borders.reverse()
-        return [i for (a, b), e, x in zip(chunks, borders, borders[1:]) for i in self.backtrace(text, a, b, e, x)]
+        return b"".join(self.backtrace(text, a, b, e, x) for (a, b), e, x in zip(chunks, borders, borders[1:]))
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -192,7 +196,7 @@ def encode_batches(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         codec = _codec(name)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                ids = pa.array([np.array(codec.encode(t.as_py() or ""), np.int32) for t in part.column("text")], pa.list_(pa.int32()))
+                ids = pa.array([codec.encode(t.as_py() or "") for t in part.column("text")], pa.list_(pa.int32()))
                 yield pa.record_batch([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     return run
@@ -202,7 +206,7 @@ def decode_batches(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for batch in batches:
-            texts = [codec.decode(i.values.to_numpy().tolist() if i.is_valid else ()) for i in batch.column("ids")]
+            texts = [codec.decode(i.values.to_pylist() if i.is_valid else ()) for i in batch.column("ids")]
             rest = [c for c in batch.schema.names if c != "text"]
             yield pa.record_batch([*(batch.column(c) for c in rest), pa.array(texts, pa.string())], [*rest, "text"])
 
