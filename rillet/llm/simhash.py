@@ -106,7 +106,7 @@ class BKTree:
 
 
 def shard_links(members: list[int], radius: int) -> list[tuple[int, int]]:
-    """Links of a spanning forest over the members within ``radius`` bits of each other."""
+    """Links of a spanning forest over the members, unsigned numbers, within ``radius`` bits of each other."""
     tree = BKTree(members[0])
     parent = {members[0]: members[0]}
 
@@ -147,10 +147,10 @@ def near_links(distinct: DataFrame, radius: int = MAX_BITS) -> DataFrame:
             starts, ends = np.r_[0, borders], np.r_[borders, len(shards)]
             if batch is not None:  # the last shard may go on in the next batch
                 starts, ends = starts[:-1], ends[:-1]
-            links = [x for a, b in zip(starts, ends) if b - a > 1 for x in shard_links(rest[1, a:b].tolist(), radius)]
+            links = [x for a, b in zip(starts, ends) if b - a > 1 for x in shard_links(rest[1, a:b].view(np.uint64).tolist(), radius)]
             rest = rest[:, ends[-1] if len(ends) else 0 :]
             if links:
-                a, b = np.array(links, np.int64).T
+                a, b = np.array(links, np.uint64).view(np.int64).T
                 yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "a long, b long")
