@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import layout, rows, sketches
-from rillet.session import new_run_dir
+from rillet.session import new_run_dir, read_stored
 from rillet.sources.batches import fixed_batches, number_rows
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.recovery import UnitSink
-from rillet.streaming.runner import read_or_empty, run_to_state, run_until_caught_up
+from rillet.streaming.runner import run_to_state, run_until_caught_up
 from rillet.streaming.stateful import keyed_state_counter
 
 CALL_COLUMNS = ["call_id", "caller", "callee", "call_time", "started_at", "received_at"]
@@ -79,7 +79,7 @@ def call_log_ingest(
         checked.unpersist()
 
     run_until_caught_up(lambda: calls.writeStream.foreachBatch(land), f"{run_dir}/checkpoint")
-    return read_or_empty(spark, f"{run_dir}/calls", calls.schema).select(*CALL_COLUMNS)
+    return read_stored(spark, f"{run_dir}/calls", calls.schema).select(*CALL_COLUMNS)
 
 
 CALL_QUARANTINE_SQL = """

@@ -265,16 +265,16 @@ RETRY_DRILL_BATCH = 1
 def sink_retry_safe(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Store batches through a writer that fails midway once; no row is stored twice.
 
-    The writer stores part of one batch and fails; the delivery retries the
-    unit, whose sink replaces everything the failed attempt stored.
+    The writer stores one batch of a micro-batch and fails; the micro-batch is
+    delivered again and replaces everything the failed attempt stored.
     """
     run_dir = run_dir or new_run_dir(spark, "sink_retry_safe")
-    batched = batched_people(spark, tables_dir, "name", "age").select("batch_id", "seq", "name", "age")
     target = recovery.UnitSink(f"{run_dir}/stored")
-    writer = recovery.FailAfterPartialWrite(target, RETRY_DRILL_BATCH)
-    rows_in = read_table(spark, tables_dir, "people").count()
-    recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(BATCH_SIZE)).run(
-        batched, lambda frame: frame, writer, last_batch=recovery.last_batch_of_count(rows_in, BATCH_SIZE)
+    recovery.deliver(
+        stream_table(spark, tables_dir, "people").select("seq", "name", "age"),
+        lambda rows, number: recovery.number_new_rows(rows, number, run_dir, ["seq"], BATCH_SIZE).select("batch_id", "seq", "name", "age"),
+        recovery.FailAfterPartialWrite(target, RETRY_DRILL_BATCH),
+        run_dir,
     )
     return target.read(spark)
 

@@ -18,7 +18,7 @@ from rillet.plans import literals
 from rillet.session import new_run_dir
 from rillet.sinks.tables import ParquetTableSink
 from rillet.sources.batches import fixed_batches
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import recovery
 
 # The clock used when a job is replayed for checking: 2026-04-01 00:00:00 UTC.
@@ -130,7 +130,8 @@ def user_rows(signups: DataFrame, clock=None) -> DataFrame:
     )
 
 
-USER_BATCH_SIZE = 5
+def _new_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_table(spark, tables_dir, "signups")
 
 
 def user_enrichment(
@@ -143,10 +144,7 @@ def user_enrichment(
     """
     run_dir = run_dir or new_run_dir(spark, "user_enrichment")
     sink = sink or ParquetTableSink(f"{run_dir}/users")
-    batched = fixed_batches(signups_table(spark, tables_dir).select("seq", "name"), ["seq"], USER_BATCH_SIZE)
-    last = recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), USER_BATCH_SIZE)
-    delivery = recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(USER_BATCH_SIZE))
-    delivery.run(batched, lambda frame: user_rows(frame, clock), sink, last_batch=last)
+    recovery.deliver(_new_signups(spark, tables_dir), lambda rows, _: user_rows(rows, clock), sink, run_dir)
     return sink.contents(spark).select("seq", "user_id", "user_name", "dept_name", "create_date")
 
 
@@ -157,11 +155,7 @@ def sink_database(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     """Append the columns seq, name and channel of each batch to a table; read it back."""
     run_dir = run_dir or new_run_dir(spark, "sink_database")
     sink = sink or ParquetTableSink(f"{run_dir}/signup_table")
-    chosen = signups_table(spark, tables_dir).select("seq", "name", "channel")
-    batched = fixed_batches(chosen, ["seq"], USER_BATCH_SIZE)
-    last = recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), USER_BATCH_SIZE)
-    delivery = recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(USER_BATCH_SIZE))
-    delivery.run(batched, lambda frame: frame.select("seq", "name", "channel"), sink, last_batch=last)
+    recovery.deliver(_new_signups(spark, tables_dir), lambda rows, _: rows.select("seq", "name", "channel"), sink, run_dir)
     return sink.contents(spark).select("seq", "name", "channel")
 
 
@@ -179,18 +173,19 @@ NAME_DRILL_BATCH = 6 // NAME_BATCH_SIZE
 def name_upper_restartable(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Upper-case names in batches of three; one batch fails once and is retried.
 
-    The delivery retries the failed unit with the same rows, and its sink
-    replaces whatever the failed attempt stored.  Rerunning on the same
-    ``run_dir`` resumes at the first unit not written.
+    The failed micro-batch is delivered again with the same rows and replaces
+    whatever it stored.  Rerunning on the same ``run_dir`` reads the names that
+    have arrived since, and numbering goes on.
     """
     run_dir = run_dir or new_run_dir(spark, "name_upper_restartable")
-    batched = fixed_batches(signups_table(spark, tables_dir).select("seq", "name"), ["seq"], NAME_BATCH_SIZE)
     sink = ParquetTableSink(f"{run_dir}/names")
-    recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(NAME_BATCH_SIZE)).run(
-        batched,
-        lambda frame: frame.select("seq", "batch_id", text.upper_full("name").alias("name_upper")),
+    recovery.deliver(
+        _new_signups(spark, tables_dir).select("seq", "name"),
+        lambda rows, number: recovery.number_new_rows(rows, number, run_dir, ["seq"], NAME_BATCH_SIZE).select(
+            "seq", "batch_id", text.upper_full("name").alias("name_upper")
+        ),
         sink,
-        last_batch=recovery.last_batch_of_count(signups_table(spark, tables_dir).count(), NAME_BATCH_SIZE),
+        run_dir,
         fault=recovery.FailOnce(NAME_DRILL_BATCH),
     )
     return sink.contents(spark).select("seq", "batch_id", "name_upper")

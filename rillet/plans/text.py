@@ -22,12 +22,12 @@ from rillet.functions import text
 from rillet.operators import custom, rows, sketches
 from rillet.plans import literals
 from rillet.operators.cumulative import running_sum
-from rillet.session import new_run_dir
+from rillet.session import new_run_dir, read_stored
 from rillet.sinks.tables import ParquetTableSink
 from rillet.sources.batches import fixed_batches
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import recovery
-from rillet.streaming.runner import read_or_empty, run_to_state, run_until_caught_up
+from rillet.streaming.runner import run_to_state, run_until_caught_up
 
 LINE_COLUMNS = ["line_id", "line_no", "source", "line", "sent_at", "received_at"]
 
@@ -130,18 +130,21 @@ def word_count_per_batch_to_table(
 ) -> DataFrame:
     """Per-batch word counts written to a word-count table (word, counts, batch_id).
 
-    Writes go unit by unit through a sink that replaces a unit's rows, so a
-    rerun never duplicates a batch; a restart on the same ``run_dir`` resumes
-    at the first unit not written.
+    Lines are streamed, and each new one is counted once.  A micro-batch that is
+    delivered again replaces its counts, and a restart on the same ``run_dir``
+    goes on with the lines that have arrived since.  A batch that spans two
+    micro-batches has its counts added up when the table is read.
     """
     run_dir = run_dir or new_run_dir(spark, "word_count_per_batch_to_table")
     sink = sink or ParquetTableSink(f"{run_dir}/word_counts")
-    recovery.BatchDelivery(spark, run_dir, batches_per_unit=recovery.batches_per_unit(LINE_BATCH_SIZE)).run(
-        batched_lines(spark, tables_dir),
-        lambda frame: batch_word_counts(frame).select("word", "counts", "batch_id"),
-        sink,
-    )
-    return sink.contents(spark).select("batch_id", "word", "counts")
+
+    def counted(lines: DataFrame, number: int) -> DataFrame:
+        single = lines.select("line_no", "line_id", "line").distinct()
+        batched = recovery.number_new_rows(single, number, run_dir, ["line_no", "line_id"], LINE_BATCH_SIZE)
+        return batch_word_counts(batched).select("word", "counts", "batch_id")
+
+    recovery.deliver(stream_table(spark, tables_dir, "text_lines"), counted, sink, run_dir)
+    return sink.contents(spark).groupBy("batch_id", "word").agg(F.sum("counts").alias("counts"))
 
 
 WORD_COUNT_RUNNING_CHANGES_SQL = f"""
@@ -307,10 +310,10 @@ def source_text_lines(
     run_dir = run_dir or new_run_dir(spark, "source_text_lines")
     stream = streamed_lines(stream_table(spark, tables_dir, "text_lines"), dedup_horizon)
     run_until_caught_up(
-        lambda: stream.writeStream.foreachBatch(recovery.unit_sink(f"{run_dir}/lines")),
+        lambda: stream.writeStream.foreachBatch(recovery.UnitSink(f"{run_dir}/lines")),
         f"{run_dir}/checkpoint",
     )
-    return read_or_empty(spark, f"{run_dir}/lines", stream.schema).select(*LINE_COLUMNS)
+    return read_stored(spark, f"{run_dir}/lines", stream.schema).select(*LINE_COLUMNS)
 
 
 TOP_K = 100

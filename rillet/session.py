@@ -13,7 +13,9 @@ import os
 import uuid
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -85,16 +87,18 @@ def local_path(path: str) -> str | None:
     return None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists; remote paths are probed by listing them with Spark."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``; an empty frame of ``schema`` if nothing was written there.
+
+    Only Spark itself can say whether a path exists on the session's file
+    system, so the table is read, and every error but a missing path rises.
+    """
     try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def sized_shuffle_partitions(

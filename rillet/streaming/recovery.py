@@ -1,43 +1,25 @@
-"""Restartable batch delivery with idempotent sinks.
+"""Exactly-once delivery of streamed rows into tables.
 
-A :class:`BatchDelivery` writes a batched input in *units* (consecutive
-ranges of batch ids), the way a micro-batch engine writes its triggers:
-
-1. the unit's batch range is recorded in a plan log before it is processed;
-2. the unit is transformed and written through a sink that *replaces* the
-   unit's previous output, so a retry never stores a row twice;
-3. the unit is recorded in a commit log.
-
-A failed unit is retried with exactly the same rows (batch ids are a pure
-function of the data).  A job restarted on the same run folder skips every
-committed unit and resumes at the first one not written.  Logs are small
-Parquet tables in the shared run folder, so any machine can pick up a run.
-
-Structured Streaming offers the same guarantees for streams through its
-offset and commit logs; :func:`rillet.streaming.runner.run_until_caught_up`
-restarts such a query, and :func:`unit_sink` makes ``foreachBatch`` writes
-idempotent the same way.
+Spark's checkpoint records which rows make up each micro-batch before it runs.
+A failed micro-batch is delivered again with the same rows, alone, and a job
+started again on the same run folder goes on with the rows it hasn't seen.  The
+sinks here replace what an earlier attempt of a micro-batch stored, so together
+no row is lost or stored twice.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.session import path_exists
-from rillet.streaming.runner import replace_partition
+from rillet.session import read_stored
+from rillet.sources.batches import integer_div, number_rows
+from rillet.streaming.runner import replace_partition, run_until_caught_up
 
 UNIT = "_unit"
-# Rows one delivery unit should hold: large enough that a big table is a few
-# hundred Spark jobs, small enough that a retry repeats little work.
-DEFAULT_UNIT_ROWS = 500_000_000
-
-log = logging.getLogger(__name__)
 
 
 class InjectedFailure(RuntimeError):
@@ -45,41 +27,37 @@ class InjectedFailure(RuntimeError):
 
 
 class FailOnce:
-    """A fault for recovery drills: fails the first unit holding batch ``batch_id``.
-
-    Pass it as the ``fault`` of :meth:`BatchDelivery.run` to check that the
-    job retries the unit and still stores every row exactly once.
-    """
+    """A recovery drill: fails the first micro-batch that holds batch ``batch_id``, once."""
 
-    def __init__(self, batch_id: int):
+    def __init__(self, batch_id: int, batch_col: str = "batch_id"):
+        self.wanted = F.col(batch_col) == F.lit(batch_id)
         self.batch_id = batch_id
         self.fired = False
 
-    def __call__(self, frame: DataFrame, first: int, last: int) -> None:
-        if not self.fired and first <= self.batch_id <= last:
+    def __call__(self, frame: DataFrame) -> None:
+        if not self.fired and not frame.where(self.wanted).isEmpty():
             self.fired = True
             raise InjectedFailure(f"drill: batch {self.batch_id} failed once")
 
 
 class UnitSink:
-    """Writes each unit to its own partition of a Parquet table, replacing it on retry."""
+    """Writes each micro-batch to its own partition of a Parquet table, replacing it on retry."""
 
     def __init__(self, path: str):
         self.path = path
-        self.schema = None
+        self.schema: T.StructType | None = None
 
     def __call__(self, frame: DataFrame, unit: int) -> None:
         self.schema = frame.schema
-        replace_partition(frame.withColumn(UNIT, F.lit(unit).cast("long")), self.path, UNIT)
+        replace_partition(frame, self.path, UNIT, unit)
+
+    def units(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The stored rows with the micro-batch of each; empty if nothing was written."""
+        return read_stored(spark, self.path, T.StructType([*schema.fields, T.StructField(UNIT, T.LongType())]))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows; empty (with the written schema) when no unit held any row."""
-        if self.schema is None:
-            return spark.read.parquet(self.path).drop(UNIT)
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        stored = T.StructType([*self.schema.fields, T.StructField(UNIT, T.LongType())])
-        return spark.read.schema(stored).parquet(self.path).drop(UNIT)
+        """The stored rows, of all runs on this path."""
+        return (self.units(spark, self.schema) if self.schema else spark.read.parquet(self.path)).drop(UNIT)
 
 
 class FailAfterPartialWrite:
@@ -96,137 +74,45 @@ class FailAfterPartialWrite:
     def __call__(self, frame: DataFrame, unit: int) -> None:
         if not self.fired:
             part = frame.where(F.col(self.batch_col) == F.lit(self.batch_id))
-            if part.limit(1).count() > 0:
+            if not part.isEmpty():
                 self.fired = True
                 self.inner(part, unit)
                 raise InjectedFailure(f"drill: write of batch {self.batch_id} failed after a partial store")
         self.inner(frame, unit)
 
 
-def unit_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each micro-batch idempotently."""
-    sink = UnitSink(path)
-    return lambda batch, epoch: sink(batch, epoch)
+def deliver(
+    stream: DataFrame,
+    transform: Callable[[DataFrame, int], DataFrame],
+    sink: Callable[[DataFrame, int], None],
+    run_dir: str,
+    *,
+    fault: Callable[[DataFrame], None] | None = None,
+    restarts: int = 1,
+) -> int:
+    """Store ``transform(batch, number)`` of every micro-batch; returns the restarts that failures needed."""
 
+    def store(batch: DataFrame, number: int) -> None:
+        out = transform(batch, number)
+        if fault is not None:
+            fault(out)
+        sink(out, number)
 
-class BatchDelivery:
-    """Delivers a batched frame unit by unit, with retries and resumable progress."""
+    return run_until_caught_up(lambda: stream.writeStream.foreachBatch(store), f"{run_dir}/checkpoint", restarts=restarts).restarts
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        run_dir: str,
-        *,
-        batch_col: str = "batch_id",
-        batches_per_unit: int = 1_000_000,
-        max_attempts: int = 3,
-    ):
-        self.spark = spark
-        self.run_dir = run_dir
-        self.batch_col = batch_col
-        self.batches_per_unit = batches_per_unit
-        self.max_attempts = max_attempts
-        self.attempts: list[tuple[int, int, str]] = []
-
-    # -- progress logs -------------------------------------------------
-    def _log_path(self, name: str) -> str:
-        return f"{self.run_dir}/{name}"
-
-    def _read_log(self, name: str) -> list:
-        path = self._log_path(name)
-        if not path_exists(self.spark, path):
-            return []
-        return self.spark.read.parquet(path).collect()
-
-    def _append_log(self, name: str, unit: int, first: int, last: int) -> None:
-        row = [(unit, first, last, dt.datetime.now(dt.timezone.utc))]
-        frame = self.spark.createDataFrame(row, "unit long, first_batch long, last_batch long, at timestamp")
-        frame.coalesce(1).write.mode("append").parquet(self._log_path(name))
-
-    def committed_units(self) -> set[int]:
-        return {r["unit"] for r in self._read_log("commits")}
-
-    # -- delivery --------------------------------------------------------
-    def _units_source(self, batched: DataFrame, units: int) -> DataFrame:
-        """The batched rows to read units from.
-
-        With several units the input is written once beside the run,
-        partitioned by unit, so each unit (and any replay of it) reads only
-        its own partition, with exactly the rows recorded when the run began.
-        A single unit is read straight from ``batched``.
-        """
-        if units == 1:
-            return batched
-        staged = self._log_path("input")
-        if not path_exists(self.spark, f"{staged}/_SUCCESS"):
-            unit = F.expr(f"CAST(`{self.batch_col}` div {int(self.batches_per_unit)} AS BIGINT)")
-            batched.withColumn(UNIT, unit).write.mode("overwrite").partitionBy(UNIT).parquet(staged)
-        return self.spark.read.parquet(staged)
-
-    def run(
-        self,
-        batched: DataFrame,
-        transform: Callable[[DataFrame], DataFrame],
-        sink: Callable[[DataFrame, int], None],
-        *,
-        last_batch: int | None = None,
-        fault: Callable[[DataFrame, int, int], None] | None = None,
-        on_commit: Callable[[DataFrame, int], None] | None = None,
-    ) -> int:
-        """Write every unit not yet committed; returns the number of retries.
-
-        ``last_batch`` is the largest batch id when the caller knows it
-        cheaply (from a row count or a log's last offset); otherwise it is
-        computed from ``batched``.
-        """
-        if last_batch is None:
-            last_batch = batched.agg(F.max(self.batch_col)).first()[0]
-        if last_batch is None:
-            # No batches at all: the output is an empty table, written once.
-            sink(transform(batched.limit(0)), 0)
-            return 0
-        units = int(last_batch) // self.batches_per_unit + 1
-        source = self._units_source(batched, units)
-        planned = {r["unit"]: (r["first_batch"], r["last_batch"]) for r in self._read_log("plans")}
-        done = self.committed_units()
-        retries = 0
-        for unit in range(units):
-            if unit in done:
-                continue
-            first, last = planned.get(
-                unit, (unit * self.batches_per_unit, (unit + 1) * self.batches_per_unit - 1)
-            )
-            if unit not in planned:
-                self._append_log("plans", unit, first, last)
-            for attempt in range(1, self.max_attempts + 1):
-                if units == 1:
-                    frame = source.where(F.col(self.batch_col).between(first, last))
-                else:
-                    frame = source.where(F.col(UNIT) == F.lit(unit)).drop(UNIT)
-                try:
-                    out = transform(frame)
-                    if fault is not None:
-                        fault(out, first, last)
-                    sink(out, unit)
-                except Exception as err:
-                    self.attempts.append((unit, attempt, type(err).__name__))
-                    if attempt == self.max_attempts:
-                        raise
-                    retries += 1
-                    log.warning("unit %d (batches %d-%d) failed: %s; retrying", unit, first, last, err)
-                    continue
-                if on_commit is not None:
-                    on_commit(out, unit)
-                self._append_log("commits", unit, first, last)
-                break
-        return retries
-
-
-def batches_per_unit(batch_rows: int, unit_rows: int = DEFAULT_UNIT_ROWS) -> int:
-    """How many batches of about ``batch_rows`` rows make one delivery unit."""
-    return max(1, unit_rows // max(1, batch_rows))
-
-
-def last_batch_of_count(rows: int, size: int) -> int | None:
-    """The largest batch id of ``rows`` rows cut into batches of ``size``."""
-    return None if rows == 0 else (rows - 1) // size
+
+def number_new_rows(batch: DataFrame, number: int, run_dir: str, keys: list[str], size: int) -> DataFrame:
+    """The rows of a micro-batch that no earlier one held, cut into batches of ``size`` in the order of ``keys``.
+
+    Numbering goes on where the earlier micro-batches ended, so a batch may
+    span two of them.  Their keys are kept beside the run; a replayed
+    micro-batch looks only at those before it and gets the same numbers.
+    """
+    landed = UnitSink(f"{run_dir}/landed")
+    names = batch.select(*keys)
+    earlier = landed.units(batch.sparkSession, names.schema).where(F.col(UNIT) < number).select(*keys)
+    start = earlier.count()
+    fresh = batch.join(earlier, keys, "left_anti") if start else batch
+    numbered = number_rows(fresh, keys, "_position")
+    landed(numbered.select(*keys), number)
+    return numbered.withColumn("_position", F.col("_position") + start).withColumn("batch_id", integer_div("_position", size)).drop("_position")

@@ -19,21 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rillet.session import path_exists
+from rillet.session import read_stored
 
 EPOCH = "_epoch"
 
 log = logging.getLogger(__name__)
 
 
-def replace_partition(batch: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``batch`` to ``path``, replacing only the partitions it holds."""
-    (
-        batch.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def replace_partition(batch: DataFrame, path: str, partition_col: str, value: int) -> None:
+    """Store ``batch`` as one partition of the table at ``path``, replacing all that was there.
+
+    An attempt without rows leaves the partition empty, whatever an earlier
+    attempt stored.
+    """
+    batch.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
 
 
 def changelog_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -45,7 +44,7 @@ def changelog_writer(path: str, transform: Callable[[DataFrame, int], DataFrame]
 
     def write(batch: DataFrame, epoch: int) -> None:
         out = transform(batch, epoch) if transform else batch
-        replace_partition(out.withColumn(EPOCH, F.lit(epoch).cast("long")), path, EPOCH)
+        replace_partition(out, path, EPOCH, epoch)
 
     return write
 
@@ -77,13 +76,6 @@ def run_until_caught_up(
             log.warning("stream failed (%s); restarting from %s", str(err).splitlines()[0], checkpoint)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``; an empty frame of ``schema`` if nothing was written."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The newest row per key of a changelog (largest epoch wins).
 
@@ -131,9 +123,7 @@ UPTO = "upto"
 def _newest_snapshot(spark: SparkSession, run_dir: str, schema: T.StructType):
     """(epoch, rows) of the newest state snapshot of a run, or (None, None)."""
     path = f"{run_dir}/{SNAPSHOTS}"
-    if not path_exists(spark, path):
-        return None, None
-    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(UPTO, T.LongType())])).parquet(path)
+    stored = read_stored(spark, path, T.StructType([*schema.fields, T.StructField(UPTO, T.LongType())]))
     upto = stored.agg(F.max(UPTO)).first()[0]
     if upto is None:
         return None, None
@@ -144,7 +134,7 @@ def _state_rows(
     spark: SparkSession, run_dir: str, schema: T.StructType, keys: list[str], upto: int | None = None
 ) -> DataFrame:
     """Newest row per key, with its epoch, from the newest snapshot and the changes after it."""
-    changes = read_or_empty(spark, f"{run_dir}/changes", schema)
+    changes = read_stored(spark, f"{run_dir}/changes", schema)
     snapshot_epoch, snapshot = _newest_snapshot(spark, run_dir, schema)
     if snapshot is not None:
         changes = snapshot.unionByName(changes.where(F.col(EPOCH) > F.lit(snapshot_epoch)))
@@ -172,7 +162,7 @@ def compact_state(spark: SparkSession, run_dir: str, schema: T.StructType, keys:
     changelog partitions are left in place for the storage's retention
     policy.
     """
-    upto = read_or_empty(spark, f"{run_dir}/changes", schema).agg(F.max(EPOCH)).first()[0]
+    upto = read_stored(spark, f"{run_dir}/changes", schema).agg(F.max(EPOCH)).first()[0]
     if upto is None:
         return None
     rows = _state_rows(spark, run_dir, schema, keys, upto)

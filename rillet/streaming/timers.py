@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.streaming.runner import EPOCH, changelog_writer, read_or_empty, run_to_state, run_until_caught_up
+from rillet.session import read_stored
+from rillet.streaming.runner import EPOCH, changelog_writer, run_to_state, run_until_caught_up
 
 
 def window_lists(
@@ -89,7 +90,7 @@ def timed_flush(
         f"{run_dir}/checkpoint",
     )
     changelog_schema = T.StructType([*lists.schema.fields, T.StructField(EPOCH, T.LongType())])
-    emitted = read_or_empty(spark, changes, changelog_schema).drop(EPOCH)
+    emitted = read_stored(spark, changes, changelog_schema).drop(EPOCH)
     mark = final_watermark(query.lastProgress)
     tail = static_source()
     width = F.expr(f"INTERVAL {interval}")

@@ -17,11 +17,12 @@ from rillet.plans import signups as signup_jobs
 from rillet.plans import topics as topic_jobs
 from rillet.sources.batches import fixed_batches, number_rows
 
+# Four batches of three: a name twice in one batch ("ada"), and in two batches ("ben", "fay").
 PEOPLE = [
-    ("gx", 33), ("gx", 26), ("wj", 29),
-    ("gdj", 63), ("gdj", 61), ("1", 68),
-    ("2", 79), ("3", 61), ("4", 68),
-    ("5", 59), ("4", 61), ("4", 33),
+    ("ada", 40), ("ben", 31), ("ada", 22),
+    ("cleo", 5), ("ben", 17), ("dov", 9),
+    ("eli", 70), ("fay", 44), ("ada", 1),
+    ("gus", 12), ("gus", 13), ("fay", 50),
 ]
 
 
@@ -37,17 +38,17 @@ def collect(frame, *cols):
 
 def test_batch_scope_resets_counts(people):
     counts = collect(aggregates.batch_group_count(people, ["name"]), "batch_id", "name", "count")
-    assert (0, "gx", 2) in counts and (0, "wj", 1) in counts
-    # "4" appears in batches 2 and 3; a count of 3 would mean batch scope was lost.
-    assert (2, "4", 1) in counts and (3, "4", 2) in counts
+    assert (0, "ada", 2) in counts and (0, "ben", 1) in counts
+    # A count of 2 in either batch would mean that batch scope was lost.
+    assert (2, "fay", 1) in counts and (3, "fay", 1) in counts
     assert sum(c for _, _, c in counts) == 12
 
 
 def test_batch_sums_and_running_sums(people):
     sums = aggregates.batch_sum(people, "age", "age_sum")
-    assert collect(sums, "batch_id", "age_sum") == [(0, 88), (1, 192), (2, 208), (3, 153)]
+    assert collect(sums, "batch_id", "age_sum") == [(0, 93), (1, 31), (2, 115), (3, 75)]
     running = running_sum(sums, "age_sum", "batch_id", "running", block=2)
-    assert collect(running, "batch_id", "running") == [(0, 88), (1, 280), (2, 488), (3, 641)]
+    assert collect(running, "batch_id", "running") == [(0, 93), (1, 124), (2, 239), (3, 314)]
 
 
 def test_batch_counts_and_chained_aggregates(people):
@@ -56,7 +57,7 @@ def test_batch_counts_and_chained_aggregates(people):
     chained = aggregates.batch_aggregates(
         people, {"n1": F.count(F.lit(1)), "n2": F.count(F.lit(1)), "s": aggregates.sum_long("age")}
     )
-    assert collect(chained, "batch_id", "n1", "n2", "s")[0] == (0, 3, 3, 88)
+    assert collect(chained, "batch_id", "n1", "n2", "s")[0] == (0, 3, 3, 93)
 
 
 def test_partition_counts_add_up_to_batch_sizes(people):
@@ -77,7 +78,7 @@ def test_user_fold_and_user_combine_equal_the_builtin_sum(people):
         people.repartition(3), "batch_id", lambda f: f["age"].fillna(0).astype("int64"),
         lambda a, b: int(a) + int(b), 0, "s", T.LongType(),
     )
-    expected = [(0, 88), (1, 192), (2, 208), (3, 153)]
+    expected = [(0, 93), (1, 31), (2, 115), (3, 75)]
     assert collect(folded, "batch_id", "s") == expected
     assert collect(combined, "batch_id", "s") == expected
 
@@ -130,97 +131,85 @@ def test_word_splitting_edges(spark):
     assert spaced == [["a", "b"], [], None, ["x\ty\u000bz"]]
 
 
-LINES = [
-    "xx gxx gxg fdas wj fdsa",
-    "xx java gxg fdas spark fdsa",
-    "xx hadoop gxg fdas fdsasd fdsa",
-    "xx java gxg fdas fdsasd spark",
-    "xx java gxg gzh wj spark",
-]
+LINES = ["red fox runs", "red hen sleeps red", "blue fox sleeps", "a hen runs far"]
 
 
-def test_word_count_of_the_sample_lines(spark):
+def test_word_count_of_lines(spark):
     from rillet.plans.text import word_counts_of
 
     frame = spark.createDataFrame([(line,) for line in LINES], "line string")
     counts = dict(collect(word_counts_of(frame), "word", "count"))
-    assert counts == {
-        "gxg": 5, "xx": 5, "fdas": 4, "fdsa": 3, "java": 3, "spark": 3,
-        "fdsasd": 2, "wj": 2, "gxx": 1, "gzh": 1, "hadoop": 1,
-    }
+    assert counts == {"red": 3, "fox": 2, "hen": 2, "runs": 2, "sleeps": 2, "a": 1, "blue": 1, "far": 1}
 
 
-def test_per_batch_word_counts_of_the_sample_lines(spark):
+def test_word_counts_stay_within_a_batch(spark):
     from rillet.plans.text import batch_word_counts
 
-    lines = ["fdsa adsa v1x xxx", "fdsa fdsa v3x xxx", "fds1 fds2 vx2 xx4", "fds1 fdsa vx1 xx1", "fds1 fds4 vx2 xx4"]
-    frame = spark.createDataFrame([(0, line) for line in lines], "batch_id long, line string")
-    counts = dict(collect(batch_word_counts(frame), "word", "counts"))
-    assert counts["fdsa"] == 4 and counts["fds1"] == 3 and counts["vx2"] == 2 and counts["xxx"] == 2
-    assert sum(counts.values()) == 20
+    lines = [(0, "tea milk tea"), (0, "salt tea"), (1, "milk  salt"), (1, "rice tea")]
+    counts = collect(batch_word_counts(spark.createDataFrame(lines, "batch_id long, line string")), "batch_id", "word", "counts")
+    assert counts == [(0, "milk", 1), (0, "salt", 1), (0, "tea", 3), (1, "milk", 1), (1, "rice", 1), (1, "salt", 1), (1, "tea", 1)]
 
 
-CALLS = [("1", "3", 5), ("1", "3", 5), ("1", "3", 5), ("2", "4", 8), ("4", "7", 9),
-         ("6", "9", 11), ("5", "1", 1), ("1", "8", 55), ("8", "7", 23)]
+#: Caller, callee and seconds; one pair calls in both directions.
+CALLS = [("north", "south", 4), ("south", "north", 6), ("north", "south", 10), ("east", "north", 3), ("north", "east", 2)]
 
 
 def test_call_sums_and_directed_pairs(spark):
     frame = spark.createDataFrame([(0, *c) for c in CALLS], "batch_id long, caller string, callee string, t int")
     times = collect(aggregates.batch_group_sum(frame, ["caller"], "t", "total"), "caller", "total")
-    assert times == [("1", 70), ("2", 8), ("4", 9), ("5", 1), ("6", 11), ("8", 23)]
+    assert times == [("east", 3), ("north", 16), ("south", 6)]
     pairs = collect(aggregates.batch_group_count(frame, ["caller", "callee"]), "caller", "callee", "count")
-    assert ("1", "3", 3) in pairs and len(pairs) == 7
+    assert pairs == [("east", "north", 1), ("north", "east", 1), ("north", "south", 2), ("south", "north", 1)]
 
 
 def test_join_matches_only_within_a_batch(spark):
-    left = fixed_batches(spark.createDataFrame([(0, 1, 4), (1, 1, 1), (2, 24, 5)], "seq long, a int, b int"), ["seq"], 3)
-    right_rows = [(0, 14, "s21", 40), (1, 14, "s22", 11), (2, 24, "s23", 24), (3, 24, "s24", 54)]
+    left = fixed_batches(spark.createDataFrame([(5, 7, 1), (6, 8, 2), (7, 9, 3)], "seq long, a int, b int"), ["seq"], 3)
+    right_rows = [(1, 8, "same batch", 10), (2, 6, "no match", 20), (3, 5, "no match", 30), (4, 9, "next batch", 40)]
     right = fixed_batches(spark.createDataFrame(right_rows, "seq long, x int, c string, b int"), ["seq"], 3)
     joined = combine.batch_join(
         left.select("batch_id", "a", F.col("b").alias("e")),
         right.select("batch_id", "x", "c", F.col("b").alias("g")),
         ["a"], ["x"],
     )
-    assert collect(joined, "a", "e", "c", "g") == [(24, 5, "s23", 24)]
+    assert collect(joined, "a", "e", "c", "g") == [(8, 2, "same batch", 10)]
 
 
 def test_merge_by_position_and_by_name(spark):
-    first = spark.createDataFrame([(1, 4), (1, 1), (2, 2), (2, 5)], "a int, b int")
+    first = spark.createDataFrame([(3, 10), (4, 20)], "a int, b int")
     second = spark.createDataFrame(
-        [(14, "s21", 40), (14, "s22", 11), (24, "s23", 24), (24, "s24", 54)], "a int, c string, b int"
+        [(5, "pear", 1), (6, "fig", 2), (6, "fig", 2)], "a int, c string, b int"
     )
     by_position = combine.merge_by_position(first, second)
     assert by_position.columns == ["a", "b"]
-    assert sorted(r["b"] for r in by_position.collect()) == sorted(["4", "1", "2", "5", "s21", "s22", "s23", "s24"])
+    assert sorted(r["b"] for r in by_position.collect()) == ["10", "20", "fig", "fig", "pear"]
     by_name = combine.merge_by_name(first, second)
-    assert sorted(r["b"] for r in by_name.collect()) == sorted([4, 1, 2, 5, 40, 11, 24, 54])
+    assert sorted(r["b"] for r in by_name.collect()) == [1, 2, 2, 10, 20]
 
 
 def test_map_replace_keeps_only_the_new_fields(spark):
-    frame = spark.createDataFrame([(1, 4, 7, 10), (1, 1, 3, 11), (2, 2, 7, 1), (2, 5, 7, 2)], "a int, b int, c int, d int")
+    frame = spark.createDataFrame([(1, 9, 0, 21), (2, 8, 0, 22)], "a int, b int, c int, d int")
     mapped = rows.map_replace(frame, {"name": text.affix("d", prefix="Name:"), "level": F.col("b")})
     assert mapped.columns == ["name", "level"]
-    assert collect(mapped, "name", "level") == sorted([("Name:10", 4), ("Name:11", 1), ("Name:1", 2), ("Name:2", 5)])
+    assert collect(mapped, "name", "level") == [("Name:21", 9), ("Name:22", 8)]
 
 
-def test_text_cleanup_of_the_sample_words(spark):
+def test_text_cleanup(spark):
     from rillet.plans.text import cleaned
 
-    words = ["gx 321 123 3fda21", "123 xg 123 456eaf7", "123 777 3xczv21 321", "xxx 888 fgdg yyy", "straße XCZV"]
+    words = ["low tide 7", "has xczv in it", "über see  12", "straße XCZV"]
     frame = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "line_id long, line string")
     assert collect(cleaned(frame), "line_id", "trim_result") == [
-        (0, "GX3211233FDA21"), (1, "123XG123456EAF7"), (3, "XXX888FGDGYYY"), (4, "STRASSEXCZV"),
+        (0, "LOWTIDE7"), (2, "ÜBERSEE12"), (3, "STRASSEXCZV"),
     ]
 
 
 def test_user_rows_use_code_point_lengths(spark):
-    names = [f"gx{i}" for i in range(1, 11)] + ["", None, "a😀"]
+    names = ["ann", "joanna", "", None, "a😀"]
     frame = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "seq long, name string")
     users = collect(signup_jobs.user_rows(frame, clock=1775001600000), "seq", "user_id", "user_name", "create_date")
-    assert [u[1] for u in users[:10]] == [3] * 9 + [4]
-    assert users[10] == (10, 0, "U-", 1775001600000)
-    assert users[11] == (11, None, None, 1775001600000)
-    assert users[12][1] == 2
+    assert [u[1] for u in users] == [3, 6, 0, None, 2]
+    assert users[2] == (2, 0, "U-", 1775001600000)
+    assert users[3] == (3, None, None, 1775001600000)
 
 
 @pytest.mark.parametrize(
@@ -250,7 +239,7 @@ def test_area_parsing_and_top_area(spark):
 @pytest.mark.parametrize(
     "function,args,result,status",
     [
-        ("add", "1,2,4,5,6,7,9", "34", "ok"),
+        ("add", "10,-3,+5,0", "12", "ok"),
         ("add", "1,2,,", "3", "ok"),
         ("add", ",", "0", "ok"),
         ("add", "1,,2", None, "bad_args"),
@@ -260,7 +249,7 @@ def test_area_parsing_and_top_area(spark):
         ("add", "2147483647,2147483647", "4294967294", "ok"),
         ("add", "2147483648", None, "bad_args"),
         ("add", None, None, "bad_args"),
-        ("echo", "gx", "echo:gx", "ok"),
+        ("echo", "a, b", "echo:a, b", "ok"),
         ("echo", "", "echo:", "ok"),
         ("echo", None, None, "bad_args"),
         ("ADD", "1", None, "unknown_function"),
@@ -290,14 +279,16 @@ def test_layouts(spark):
     assert layout.replicate(words, 2).count() == 12
     routed = layout.with_partition_id(layout.custom(words, 4, F.lit(3)))
     assert {r["partition_id"] for r in routed.collect()} == {3}
-    names = spark.createDataFrame([("xxg" if i % 2 else "gxx",) for i in range(32)], "name string")
+    names = spark.createDataFrame([("left" if i % 2 else "right",) for i in range(32)], "name string")
     keyed = layout.with_partition_id(layout.by_key(names, ["name"], 4)).collect()
     by_name: dict = {}
     for r in keyed:
         by_name.setdefault(r["name"], set()).add(r["partition_id"])
     assert all(len(p) == 1 for p in by_name.values()) and sum(1 for _ in keyed) == 32
-    spread = layout.rebalance(spark.createDataFrame([(i,) for i in range(1, 10)], "i int"), 3)
-    assert sorted(r[0] for r in spread.select(F.col("i") * 10).collect()) == [10, 20, 30, 40, 50, 60, 70, 80, 90]
+    # All rows start in one partition and end up in equal shares.
+    spread = layout.with_partition_id(layout.rebalance(spark.range(600).coalesce(1), 3)).collect()
+    assert sorted(r["id"] for r in spread) == list(range(600))
+    assert all(abs(sum(r["partition_id"] == k for r in spread) - 200) <= 8 for k in range(3))
 
 
 def test_window_lists(spark):
@@ -356,36 +347,25 @@ def two_partition_log(spark):
     return spark.createDataFrame(rows_, "partition string, offset long, number int")
 
 
-def test_log_batches_double_with_one_failed_batch(spark, scratch):
+def test_log_batches_double(spark):
     from rillet.plans.counters import doubled
-    from rillet.sinks.tables import ParquetTableSink
     from rillet.sources.batches import log_batches
-    from rillet.streaming import recovery
 
     batched = log_batches(two_partition_log(spark), 5)
     assert collect(aggregates.batch_count(batched), "batch_id", "count") == [(0, 10), (1, 10)]
-    sink = ParquetTableSink(f"{scratch}/doubled")
-    delivery = recovery.BatchDelivery(spark, f"{scratch}/run", batches_per_unit=1)
-    assert delivery.run(batched, doubled, sink, fault=recovery.FailOnce(0)) == 1
-    stored = sink.contents(spark)
+    stored = doubled(batched)
     assert stored.count() == 20 and stored.agg(F.sum("doubled")).first()[0] == 380
 
 
-def test_resuming_reads_three_offsets_per_partition(spark, scratch):
+def test_resuming_reads_three_offsets_per_partition(spark):
     from rillet.plans.counters import doubled
-    from rillet.sinks.tables import ParquetTableSink
     from rillet.sources.offsets import next_positions, resume_from_commits
-    from rillet.streaming import recovery
 
     log = two_partition_log(spark)
     no_commits = spark.createDataFrame([], "group_id string, partition string, next_offset long, committed_at timestamp")
     resumed = resume_from_commits(log, no_commits, "g", 3)
     assert [n for _, n in collect(aggregates.batch_count(resumed), "batch_id", "count")] == [6, 6, 6, 2]
-    sink = ParquetTableSink(f"{scratch}/doubled")
-    recovery.BatchDelivery(spark, f"{scratch}/run", batches_per_unit=1).run(
-        resumed, doubled, sink, fault=recovery.FailOnce(1)
-    )
-    assert sink.contents(spark).agg(F.sum("doubled")).first()[0] == 380
+    assert doubled(resumed).agg(F.sum("doubled")).first()[0] == 380
     later = spark.createDataFrame(
         [("g", "1", 4, dt.datetime(2026, 3, 1)), ("g", "1", 8, dt.datetime(2026, 3, 2)), ("g", "2", 12, dt.datetime(2026, 3, 1))],
         "group_id string, partition string, next_offset long, committed_at timestamp",
@@ -418,18 +398,3 @@ def test_batch_extremes_of_a_counter(spark):
     low = aggregates.extreme_row(batched, ["partition", "batch_id"], "number", "offset", largest=False, fields=fields)
     assert collect(top, "batch_id", "number", "label") == [(0, 4, "label-4"), (1, 9, "label-9"), (2, 14, "label-14"), (3, 16, "label-16")]
     assert collect(low, "batch_id", "number", "label") == [(0, 0, "label-0"), (1, 5, "label-5"), (2, 10, "label-10"), (3, 15, "label-15")]
-
-
-def test_upper_casing_survives_a_failed_batch(spark, scratch):
-    from rillet.sinks.tables import ParquetTableSink
-    from rillet.streaming import recovery
-
-    names = spark.createDataFrame([(i, f"gx{i}") for i in range(1, 11)], "seq long, name string")
-    batched = fixed_batches(names, ["seq"], 3)
-    sink = ParquetTableSink(f"{scratch}/names")
-    drill = recovery.FailOnce(2)  # the batch holding gx7
-    retries = recovery.BatchDelivery(spark, f"{scratch}/run", batches_per_unit=1).run(
-        batched, lambda f: f.select("seq", text.upper_full("name").alias("name")), sink, fault=drill
-    )
-    assert retries == 1 and drill.fired
-    assert collect(sink.contents(spark), "name") == sorted((f"GX{i}",) for i in range(1, 11))

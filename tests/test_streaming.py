@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.plans import calls, counters, text
-from rillet.sinks.tables import ParquetTableSink
+from rillet.plans import calls, counters, people, signups, text
+from rillet.session import read_stored
 from rillet.sources.batches import fixed_batches
+from rillet.sources.tables import stream_table
 from rillet.streaming import recovery
 from rillet.streaming.runner import changelog_writer, latest_per_key, run_until_caught_up
 
@@ -90,36 +91,70 @@ def test_failed_micro_batch_is_replayed_once(spark, sf001, scratch):
     assert final["total"] == people.agg(F.sum(F.col("age").cast("long"))).first()[0]
 
 
-def test_batch_delivery_resumes_at_the_first_unwritten_unit(spark, sf001, scratch):
-    run_dir = f"{scratch}/run"
-    people = fixed_batches(spark.read.parquet(f"{sf001}/people.parquet"), ["seq"], 3)
-    sink = ParquetTableSink(f"{run_dir}/stored")
+# Jobs that deliver each row of a growing table once, with the table and its key.
+DELIVERIES = [
+    (counters.partitioned_log_doubling, "counter_log", ["partition", "offset"]),
+    (counters.resume_log_doubling, "counter_log", ["partition", "offset"]),
+    (people.sink_retry_safe, "people", ["seq"]),
+    (signups.name_upper_restartable, "signups", ["seq"]),
+    (signups.user_enrichment, "signups", ["seq"]),
+    (signups.sink_database, "signups", ["seq"]),
+    (text.word_count_per_batch_to_table, "text_lines", ["line_no", "line_id"]),
+]
 
-    def broken(frame, first, last):
-        if first <= 300 <= last:
-            # Made up for the test: a unit that keeps failing until the job stops.
-            raise RuntimeError("drill: storage unavailable")
 
-    delivery = recovery.BatchDelivery(spark, run_dir, batches_per_unit=200, max_attempts=2)
-    with pytest.raises(RuntimeError):
-        delivery.run(people, lambda f: f, sink, fault=broken)
-    assert delivery.committed_units() == {0}
-    again = recovery.BatchDelivery(spark, run_dir, batches_per_unit=200)
-    again.run(people, lambda f: f, sink)
-    assert again.committed_units() == {0, 1, 2, 3}
-    stored = sink.contents(spark)
-    assert stored.count() == people.count() == stored.select("seq").distinct().count()
+@pytest.mark.parametrize("job, table, order", DELIVERIES, ids=[d[0].__name__ for d in DELIVERIES])
+def test_a_table_that_grows_between_runs_is_delivered_once(spark, sf001, scratch, job, table, order):
+    rows = spark.read.parquet(f"{sf001}/{table}.parquet").orderBy(*order).coalesce(1).cache()
+    half = rows.limit(rows.count() // 2 + 1)
+    commits = spark.read.parquet(f"{sf001}/offset_commits.parquet")
+    tables = f"{scratch}/tables"
+    commits.write.parquet(f"{tables}/offset_commits.parquet")
+    half.write.parquet(f"{tables}/{table}.parquet")
+    job(spark, tables, f"{scratch}/run").count()
+    rows.join(half.select(*order), order, "left_anti").write.mode("append").parquet(f"{tables}/{table}.parquet")
+    twice = job(spark, tables, f"{scratch}/run")
+    assert rows_of(twice) == rows_of(job(spark, sf001, f"{scratch}/whole"))
+
+
+def test_only_the_failed_micro_batch_is_delivered_again(spark, sf001, scratch):
+    tables, seen = f"{scratch}/tables", []
+    stage(sf001, "people", tables, 3, sort_by="seq")
+    sink = recovery.UnitSink(f"{scratch}/stored")
+    stream = stream_table(spark, tables, "people", max_files_per_trigger=1).select("seq", "name")
+
+    def numbered(rows, number):
+        seen.append(number)
+        return recovery.number_new_rows(rows, number, f"{scratch}/run", ["seq"], 3)
+
+    last = spark.read.parquet(f"{sf001}/people.parquet").count() // 3 - 1
+    assert recovery.deliver(stream, numbered, sink, f"{scratch}/run", fault=recovery.FailOnce(last)) == 1
+    assert seen == [0, 1, 2, 2]
+    whole = fixed_batches(spark.read.parquet(f"{sf001}/people.parquet").select("seq", "name"), ["seq"], 3)
+    assert rows_of(sink.read(spark)) == rows_of(whole)
+
 
+def test_a_retry_without_rows_replaces_the_old_ones(spark, scratch):
+    sink = recovery.UnitSink(f"{scratch}/stored")
+    rows = spark.range(5)
+    sink(rows, 0)
+    sink(rows.limit(0), 0)
+    assert sink.read(spark).count() == 0
 
-def test_partial_write_is_replaced_on_retry(spark, sf001, scratch):
-    run_dir = f"{scratch}/run"
-    people = fixed_batches(spark.read.parquet(f"{sf001}/people.parquet"), ["seq"], 3)
-    target = recovery.UnitSink(f"{run_dir}/stored")
-    writer = recovery.FailAfterPartialWrite(target, batch_id=5)
-    delivery = recovery.BatchDelivery(spark, run_dir, batches_per_unit=100)
-    retries = delivery.run(people, lambda f: f, writer)
-    assert retries == 1 and writer.fired
-    assert rows_of(target.read(spark)) == rows_of(people)
+
+def test_committed_positions_follow_the_log(spark, sf001, scratch):
+    counters.resume_log_doubling(spark, sf001, f"{scratch}/run")
+    ends = spark.read.parquet(f"{sf001}/counter_log.parquet").groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+    found = counters.resumed_positions(spark, f"{scratch}/run")
+    assert {(r.partition, r.next_offset) for r in found.collect()} <= {tuple(r) for r in ends.collect()}
+    assert found.count() > 0
+
+
+def test_missing_tables_are_empty_and_other_errors_rise(spark, scratch):
+    schema = spark.range(1).schema
+    assert read_stored(spark, f"{scratch}/none", schema).isEmpty()
+    with pytest.raises(Exception, match="nosuchscheme"):
+        read_stored(spark, "nosuchscheme://x/y", schema).count()
 
 
 def test_timed_flush_over_several_micro_batches(spark, sf001, scratch):
@@ -275,7 +310,7 @@ def test_plain_text_files_stream_into_running_word_counts(spark, scratch):
 
     folder = f"{scratch}/lines"
     os.makedirs(folder)
-    texts = ["xx gxx gxg fdas wj fdsa\nxx java gxg fdas spark fdsa\n", "xx hadoop gxg fdas fdsasd fdsa\n"]
+    texts = ["red fox runs\nred hen\n", "a red  hat\n"]
     for i, body in enumerate(texts):
         with open(f"{folder}/part-{i}.txt", "w", encoding="utf-8") as handle:
             handle.write(body)
@@ -283,16 +318,7 @@ def test_plain_text_files_stream_into_running_word_counts(spark, scratch):
     counts = text.word_counts_of(stream_text(spark, folder, max_files_per_trigger=1))
     state = run_to_state(spark, counts, ["word"], f"{scratch}/run")
     assert rows_of(state) == rows_of(text.word_counts_of(read_text(spark, folder)))
-    assert dict((r["word"], r["count"]) for r in state.collect())["gxg"] == 3
-
-
-def test_delivery_of_an_empty_input_stores_an_empty_table(spark, scratch):
-    from rillet.streaming.recovery import BatchDelivery, UnitSink
-
-    empty = spark.createDataFrame([], "batch_id long, seq long, name string")
-    sink = UnitSink(f"{scratch}/stored")
-    BatchDelivery(spark, f"{scratch}/run").run(empty, lambda f: f, sink, last_batch=0)
-    assert sink.read(spark).count() == 0 and sink.read(spark).columns == ["batch_id", "seq", "name"]
+    assert dict((r["word"], r["count"]) for r in state.collect())["red"] == 3
 
 
 def test_area_headcounts_add_partials_across_micro_batches(spark, sf001, scratch):
