@@ -9,10 +9,12 @@ combine map-side, so the hot caller never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+
 from rillet.operators import layout, rows, sketches
+from rillet.operators.cumulative import running_sum
 from rillet.session import new_run_dir, read_stored
 from rillet.sources.batches import fixed_batches, number_rows
 from rillet.sources.tables import read_table, stream_table
@@ -74,9 +76,11 @@ def call_log_ingest(
 
     def land(batch: DataFrame, epoch: int) -> None:
         checked = batch.withColumn("reason", call_problem()).persist()
-        clean(checked.where(F.col("reason").isNull()).drop("reason"), epoch)
-        quarantine(checked.where(F.col("reason").isNotNull()), epoch)
-        checked.unpersist()
+        try:
+            clean(checked.where(F.col("reason").isNull()).drop("reason"), epoch)
+            quarantine(checked.where(F.col("reason").isNotNull()), epoch)
+        finally:
+            checked.unpersist()
 
     run_until_caught_up(lambda: calls.writeStream.foreachBatch(land), f"{run_dir}/checkpoint")
     return read_stored(spark, f"{run_dir}/calls", calls.schema).select(*CALL_COLUMNS)
@@ -248,3 +252,42 @@ def layout_single(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct calls per caller, aggregated first and then gathered into one partition."""
     gathered = layout.single(calls_per_caller(spark, tables_dir))
     return layout.with_partition_id(gathered).select("caller", "calls", "partition_id")
+
+
+PEAK_CONCURRENT_CALLS_SQL = """
+WITH counted AS (
+  SELECT started_at AS s, started_at + to_microseconds(CAST(round(call_time * 1e6) AS BIGINT)) AS e
+  FROM (SELECT DISTINCT ON (call_id) * FROM call_logs) WHERE isfinite(call_time) AND round(call_time * 1e6) > 0),
+changes AS (SELECT t, SUM(d) AS d, SUM(n) AS n FROM (SELECT s AS t, 1 AS d, 1 AS n FROM counted UNION ALL SELECT e, -1, 0 FROM counted) GROUP BY t),
+loads AS (SELECT t, n, SUM(d) OVER (ORDER BY t) AS load FROM changes)
+SELECT date_trunc('hour', t) AS hour_start, CAST(MAX(load) AS BIGINT) AS peak_calls, arg_max(t, (load, -epoch_us(t))) AS peak_at
+FROM loads WHERE n > 0 GROUP BY 1
+"""
+
+
+def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hour, the most calls in progress at any start of a call, and the first such moment.
+
+    Starts and ends change the load.  The load at the beginning of each minute
+    is a running sum over minutes, and the changes within a minute are added to
+    it, so no task sorts more than one minute.
+    """
+    calls = read_table(spark, tables_dir, "call_logs").select("call_id", "started_at", "call_time").distinct()
+    length = F.round(F.col("call_time") * 1_000_000)
+    finite = ~F.isnan("call_time") & (F.abs("call_time") < float("inf")) & (length > 0)
+    start = F.unix_micros("started_at")
+    ends = calls.where(finite).select(start.alias("start"), (start + length.cast("long")).alias("end"))
+    change = lambda at, by, starts: F.struct(F.col(at).alias("at"), F.lit(by).alias("by"), F.lit(starts).alias("starts"))
+    each = ends.select(F.explode(F.array(change("start", 1, 1), change("end", -1, 0))).alias("c"))
+    changes = each.groupBy(F.col("c.at").alias("at")).agg(F.sum("c.by").alias("by"), F.sum("c.starts").alias("starts"))
+    changes = changes.withColumn("minute", F.expr("`at` div 60000000"))
+    totals = running_sum(changes.groupBy("minute").agg(F.sum("by").alias("total")), "total", "minute", "after")
+    before = totals.select("minute", (F.col("after") - F.col("total")).alias("before"))
+    within = F.sum("by").over(Window.partitionBy("minute").orderBy("at"))
+    loads = changes.withColumn("within", within).join(before, "minute").where("starts > 0")
+    best = F.max(F.struct((F.col("before") + F.col("within")).alias("load"), (-F.col("at")).alias("at"))).alias("best")
+    hours = loads.groupBy(F.expr("`at` div 3600000000").alias("hour")).agg(best)
+    moment = lambda micros: F.timestamp_micros(micros)
+    return hours.select(
+        moment(F.col("hour") * 3_600_000_000).alias("hour_start"), F.col("best.load").alias("peak_calls"), moment(-F.col("best.at")).alias("peak_at")
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -323,3 +323,36 @@ def word_top_k_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most frequent whitespace-separated words, from a frequent-items sketch."""
     words = distinct_lines(spark, tables_dir, "line").select(F.explode(text.split_whitespace("line")).alias("word"))
     return sketches.top_k(words, "word", TOP_K, "word", "est_count")
+
+
+TRENDING_WORDS_DAILY_SQL = r"""
+WITH words AS (
+  SELECT CAST(sent_at AS DATE) AS day, unnest(string_split_regex(line, '[ \t\n\x0B\f\r]+')) AS word
+  FROM (SELECT DISTINCT ON (line_id) * FROM text_lines) WHERE line IS NOT NULL),
+counts AS (SELECT day, word, COUNT(*) AS count FROM words WHERE word <> '' GROUP BY day, word),
+rises AS (SELECT c.day, c.word, c.count, c.count - COALESCE(b.count, 0) AS rise
+          FROM counts c LEFT JOIN counts b ON b.word = c.word AND b.day = c.day - 1)
+SELECT day, CAST(place AS INT) AS place, word, count, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, word) AS place FROM rises WHERE rise > 0) WHERE place <= 10
+"""
+
+TRENDING_PLACES = 10
+
+
+def trending_words_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each UTC day whose use rose most against the day before.
+
+    Each count is also handed to the next day as the count to compare with, so
+    one aggregate gives both and no join is needed.
+    """
+    lines = distinct_lines(spark, tables_dir, "sent_at", "line")
+    day = F.date_from_unix_date(F.expr("CAST(unix_micros(sent_at) div 86400000000 AS INT)"))
+    words = lines.select(day.alias("day"), F.explode(F.split("line", r"[ \t\n\x0B\f\r]+")).alias("word")).where("word != ''")
+    counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    use = lambda on, n, before: F.struct(on.alias("day"), n.alias("count"), before.alias("before"))
+    none = F.lit(0).cast("long")
+    both = counts.select("word", F.explode(F.array(use(F.col("day"), F.col("n"), none), use(F.date_add("day", 1), none, F.col("n")))).alias("u"))
+    compared = both.groupBy("u.day", "word").agg(F.sum("u.count").alias("count"), F.sum("u.before").alias("before"))
+    rising = compared.withColumn("rise", F.col("count") - F.col("before")).where("rise > 0")
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "word"))
+    return rising.withColumn("place", place).where(F.col("place") <= TRENDING_PLACES).select("day", "place", "word", "count", "rise")

@@ -12,6 +12,7 @@ import os
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from rillet.sources import schemas
 
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+#: Bytes of input of one micro-batch, so that a first run over a large folder takes many.
+MAX_BYTES_PER_TRIGGER = 100 * 2**30
+
+
+def _limited(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
+
+
 def _is_local_file(path: str) -> bool:
     parsed = urlparse(path)
     if parsed.scheme not in ("", "file"):
@@ -49,8 +60,7 @@ def stream_table(
     schema = schemas.BY_TABLE[name]
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(schema).option("latestFirst", str(latest_first).lower())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _limited(reader, max_files_per_trigger)
     if _is_local_file(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -61,8 +71,7 @@ def stream_folder(
 ) -> DataFrame:
     """A folder of Parquet files holding rows of table ``name``, as a file stream."""
     reader = spark.readStream.schema(schemas.BY_TABLE[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _limited(reader, max_files_per_trigger)
     return reader.parquet(path)
 
 
@@ -73,8 +82,7 @@ def stream_text(spark: SparkSession, path: str, *, max_files_per_trigger: int |
     break removed.  Word jobs take this frame as they take ``text_lines``.
     """
     reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = _limited(reader, max_files_per_trigger)
     return reader.text(path).withColumnRenamed("value", "line")
 
 

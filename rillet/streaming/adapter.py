@@ -73,11 +73,13 @@ def batch_join_stream(
 
     def join_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        left_rows, right_rows = split_union(batch)
-        tag = F.lit(epoch).cast("long")
-        left_tagged, right_tagged = left_rows.withColumn(batch_col, tag), right_rows.withColumn(batch_col, tag)
-        joined = batch_join(left_tagged, right_tagged, left_keys, right_keys, batch_col)
-        sink(joined, epoch)
-        batch.unpersist()
+        try:
+            left_rows, right_rows = split_union(batch)
+            tag = F.lit(epoch).cast("long")
+            left_tagged, right_tagged = left_rows.withColumn(batch_col, tag), right_rows.withColumn(batch_col, tag)
+            joined = batch_join(left_tagged, right_tagged, left_keys, right_keys, batch_col)
+            sink(joined, epoch)
+        finally:
+            batch.unpersist()
 
     return tag_union(left, right).writeStream.foreachBatch(join_batch)

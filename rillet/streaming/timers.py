@@ -1,33 +1,23 @@
 """Timed flushes: buffer values and emit them as one list per time interval.
 
-Intervals are tumbling windows of event time aligned to the epoch.  Two
-policies:
-
-* Without a lateness bound (the default) no row is ever dropped, however late
-  it arrives: every window stays in the state store and each micro-batch
-  emits the lists it changed; the newest list of each window is final once
-  the input ends.  The state then holds every value ever seen, so this suits
-  finite inputs (a day's files, a backfill); an unbounded stream should pass
-  a lateness bound.
-* With a lateness bound the state is bounded: a window is emitted once, when
-  the watermark passes its end (``append`` mode), so each list is final when
-  it appears, and a row later than the bound is dropped.  When the input
-  ends, the windows still open are flushed by a static query over the tail
-  of the same input; the filter on the time column reaches the scan, so only
-  that tail is read.
+Intervals are tumbling windows of event time aligned to the epoch.  Every
+micro-batch stores its share of each window, and the shares are put together
+when the lists are read.  So no state grows with the stream, each window gives
+one list, and a value joins its own window however late it arrives.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rillet.session import read_stored
-from rillet.streaming.runner import EPOCH, changelog_writer, run_to_state, run_until_caught_up
+from rillet.streaming.recovery import UnitSink, deliver
+
+
+def window_items(df: DataFrame, keys: list[str], value_col: str, order_col: str) -> DataFrame:
+    """Per key the non-null values with their place in the order, sorted by it."""
+    items = F.sort_array(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))))
+    return df.where(F.col(value_col).isNotNull()).groupBy(*keys).agg(items.alias("items"))
 
 
 def window_lists(
@@ -52,18 +42,8 @@ def window_lists(
     )
 
 
-def final_watermark(progress: dict | None) -> dt.datetime | None:
-    """The event-time watermark a finished query used in its last batch."""
-    mark = ((progress or {}).get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-
-
 def timed_flush(
-    spark: SparkSession,
     stream: DataFrame,
-    static_source: Callable[[], DataFrame],
     run_dir: str,
     *,
     keys: list[str],
@@ -71,35 +51,17 @@ def timed_flush(
     value_col: str,
     order_col: str,
     interval: str = "5 seconds",
-    lateness: str | None = None,
 ) -> DataFrame:
-    """Run the windowed flush over ``stream`` to its end; returns every list.
+    """Run the windowed flush over ``stream`` to its end; returns one list per key and window."""
+    shares = UnitSink(f"{run_dir}/windows")
 
-    ``static_source`` reads the same input as a static frame, for the final
-    flush of the bounded policy.  ``lateness`` bounds the state: a row
-    arriving after its window closed (more than ``lateness`` behind the
-    newest time seen) is dropped.  Without it nothing is dropped.
-    """
-    if lateness is None:
-        lists = window_lists(stream, keys, time_col, value_col, order_col, interval)
-        return run_to_state(spark, lists, [*keys, "window_start"], run_dir)
-    lists = window_lists(stream.withWatermark(time_col, lateness), keys, time_col, value_col, order_col, interval)
-    changes = f"{run_dir}/windows"
-    query = run_until_caught_up(
-        lambda: lists.writeStream.outputMode("append").foreachBatch(changelog_writer(changes)),
-        f"{run_dir}/checkpoint",
-    )
-    changelog_schema = T.StructType([*lists.schema.fields, T.StructField(EPOCH, T.LongType())])
-    emitted = read_stored(spark, changes, changelog_schema).drop(EPOCH)
-    mark = final_watermark(query.lastProgress)
-    tail = static_source()
-    width = F.expr(f"INTERVAL {interval}")
-    if mark is not None:
-        tail = tail.where(F.col(time_col) > F.lit(mark) - width)
-    still_open = window_lists(tail, keys, time_col, value_col, order_col, interval)
-    if mark is not None:
-        still_open = still_open.where(F.col("window_start") + width > F.lit(mark))
-    return emitted.unionByName(still_open)
+    def share(batch: DataFrame, _: int) -> DataFrame:
+        window = F.window(time_col, interval)["start"].alias("window_start")
+        return window_items(batch.select(*keys, window, order_col, value_col), [*keys, "window_start"], value_col, order_col)
+
+    deliver(stream, share, shares, run_dir)
+    whole = shares.read(stream.sparkSession).groupBy(*keys, "window_start").agg(F.sort_array(F.flatten(F.collect_list("items"))).alias("items"))
+    return whole.select(*keys, "window_start", F.transform("items", lambda x: x["v"]).alias("numbers"))
 
 
 def flush_lists(keys: list[str], value_col: str, order_col: str, sink, flush_col: str = "flush_id"):

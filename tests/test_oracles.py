@@ -75,6 +75,9 @@ CASES = [
     (counters.batch_max_row, counters.BATCH_MAX_ROW_SQL),
     (counters.batch_min_row, counters.BATCH_MIN_ROW_SQL),
     (counters.timed_flush, counters.TIMED_FLUSH_SQL),
+    (counters.log_reader_lag, counters.LOG_READER_LAG_SQL),
+    (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
+    (text.trending_words_daily, text.TRENDING_WORDS_DAILY_SQL),
     (counters.numeric_scale, counters.NUMERIC_SCALE_SQL),
     (counters.map_replace, counters.MAP_REPLACE_SQL),
     (counters.text_affix, counters.TEXT_AFFIX_SQL),

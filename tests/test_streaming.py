@@ -160,7 +160,8 @@ def test_missing_tables_are_empty_and_other_errors_rise(spark, scratch):
 def test_timed_flush_over_several_micro_batches(spark, sf001, scratch):
     tables = f"{scratch}/tables"
     stage(sf001, "counter_log", tables, 4, sort_by="emitted_at")
-    streamed = counters.timed_flush(spark, tables, f"{scratch}/run", lateness="1 hour")
+    streamed = counters.timed_flush(spark, tables, f"{scratch}/run")
+    assert rows_of(counters.timed_flush(spark, tables, f"{scratch}/run")) == rows_of(streamed)
     whole = counters.timed_flush(spark, sf001, f"{scratch}/run-whole")
     assert rows_of(streamed) == rows_of(whole)
     numbers = [n for row in streamed.collect() for n in row["numbers"]]
