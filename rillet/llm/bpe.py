@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: A worker forgets its tables when they hold this many entries.
-MAX_STATES = 100_000
+MAX_STATES = 200_000
 MAX_PAIRS = 300_000
 MAX_UNITS = 400_000
 
@@ -36,18 +36,19 @@ def merge(symbols: list, rank: Rank, least: int = 1) -> list:
 
 
 class State(dict):
-    """Transitions by symbol: the next state, and the change in the number of emitted tokens.
+    """Transitions by symbol: the next state, the change in the number of emitted tokens, and the token that ends there.
 
-    ``history[k]`` belongs to the position before ``pending[k]``: the token
-    that ends there, and the count there less the count here.
+    ``history[k]`` belongs to the position before ``pending[k]``: what of the
+    token that ends there can still merge, and the count there less the count
+    here.
     """
 
-    __slots__ = ("transducer", "pending", "history", "last")
+    __slots__ = ("transducer", "pending", "history")
 
-    def __init__(self, transducer: Transducer, pending, history: tuple, last):
-        self.transducer, self.pending, self.history, self.last = transducer, pending, history, last
+    def __init__(self, transducer: Transducer, pending, history: tuple):
+        self.transducer, self.pending, self.history = transducer, pending, history
 
-    def __missing__(self, symbol) -> tuple[State, int]:
+    def __missing__(self, symbol) -> tuple[State, int, object]:
         t = self.transducer
         text = self.pending + t.single(symbol)
         for k, (before, count) in enumerate(self.history):
@@ -56,25 +57,27 @@ class State(dict):
                 break
         else:
             raise ValueError(f"no token of the vocabulary ends {text!r}")
-        change = count + 1
+        change = count + 1 if t.counting else 0
         keep = 0
         while keep < len(text) and text[keep:] not in t.starts:
             keep += 1
-        history = (*((b, c - change) for b, c in self.history[keep:]), (token, 0))
+        history = (*((b, c - change) for b, c in self.history[keep:]), (t.edge(token), 0))
         key = (text[keep:], history)
         if (to := t.states.get(key)) is None:
-            to = t.states[key] = State(t, text[keep:], history, token)
-        self[symbol] = to, change
+            to = t.states[key] = State(t, text[keep:], history)
+        self[symbol] = to, change, token
         return self[symbol]
 
 
 class Transducer:
     """Encodes units over a vocabulary of ``bytes`` or ``str`` tokens.
 
-    Symbols outside the vocabulary stand alone and never merge.
+    Symbols outside the vocabulary stand alone and never merge.  Without
+    ``counting``, transitions carry tokens only, which takes fewer states.
     """
 
-    def __init__(self, vocabulary: set, rank: Rank):
+    def __init__(self, vocabulary: set, rank: Rank, counting: bool = True):
+        self.counting = counting
         self.rank = rank
         self.empty = next(iter(vocabulary))[:0]
         self.single = (lambda c: bytes((c,))) if isinstance(self.empty, bytes) else (lambda c: c)
@@ -83,13 +86,15 @@ class Transducer:
         self.longest = max(map(len, self.tokens))
         self.pairs: dict = {}
         self.trees: dict = {}
+        self.edges: dict = {}
+        self.shared: dict = {}
         self.states: dict[tuple, State] = {}
 
     def _start(self) -> State:
         """The state before the first symbol: nothing pending, no token, no count."""
         if not 0 < len(self.states) < MAX_STATES:
             self.states.clear()
-            self.states[self.empty, ((None, 0),)] = State(self, self.empty, ((None, 0),), self.empty)
+            self.states[self.empty, (((), 0),)] = State(self, self.empty, (((), 0),))
         return next(iter(self.states.values()))
 
     def built(self, token) -> tuple | None:
@@ -106,50 +111,47 @@ class Transducer:
         return self.trees[token]
 
     def _spine(self, token, side: int) -> list[tuple]:
-        """The symbols that reach one end of ``token`` while it is built, smallest first, each with the rank that ends it."""
+        """The symbols that reach one end of ``token`` while it is built: each with the ranks that make and end it."""
         spine, until = [], float("inf")
         while token is not None:
-            spine.append((token, until))
             tree = self.built(token)
+            spine.append((token, tree[2], until))
             token, until = tree[side], tree[2]
-        return spine[::-1]
+        return spine
 
-    def fits(self, left, right) -> bool:
-        """Whether the two tokens stand side by side in an encoding; ``left`` is None at the start.
+    def edge(self, token) -> tuple:
+        """What of a token can merge with a symbol after it, while it is built or later.
 
-        They don't if a merge across their border comes before the merges
-        that use up the symbols on either side of it.
+        Tokens with equal edges lead to the same encodings from here on.
         """
-        if left is None:
-            return self.built(right) is not None
-        key = (left, right)
+        if (known := self.edges.get(token)) is None:
+            known = tuple(x for x in self._spine(token, 1) if x[0] in self.starts)
+            known = self.edges[token] = self.shared.setdefault(known, known)
+        return known
+
+    def fits(self, edge: tuple, right) -> bool:
+        """Whether ``right`` stands after a token with this edge in an encoding; the edge is empty at the start.
+
+        It doesn't if a merge across their border comes while both of its
+        symbols are there.  Of equal merges the leftmost comes first.
+        """
+        key = (edge, right)
         if (known := self.pairs.get(key)) is None:
             if len(self.pairs) >= MAX_PAIRS:
                 self.pairs.clear()
-            known = self.pairs[key] = self.built(right) is not None and not self._crossed(left, right)
+            known = self.built(right) is not None and not any(
+                (rank := self.rank(x, y)) is not None and max(x_from, y_from) <= rank and rank < x_until and rank <= y_until
+                for x, x_from, x_until in edge
+                for y, y_from, y_until in (self._spine(right, 0) if edge else ())
+            )
+            self.pairs[key] = known
         return known
 
-    def _crossed(self, left, right) -> bool:
-        a, b = self._spine(left, 1), self._spine(right, 0)
-        i = j = 0
-        while True:
-            (x, x_until), (y, y_until) = a[i], b[j]
-            rank = self.rank(x, y)
-            # Of equal merges the leftmost comes first.
-            if rank is not None and rank < x_until and rank <= y_until:
-                return True
-            if x_until == y_until == float("inf"):
-                return False
-            if x_until <= y_until:
-                i += 1
-            else:
-                j += 1
-
     def count(self, unit) -> int:
         """Tokens in the encoding of ``unit``."""
         state, total = self._start(), 0
         for symbol in unit:
-            state, change = state[symbol]
+            state, change, _ = state[symbol]
             total += change
         return total
 
@@ -157,8 +159,8 @@ class Transducer:
         """The tokens of ``unit``, traced back from its end."""
         state, ends = self._start(), []
         for symbol in unit:
-            state, _ = state[symbol]
-            ends.append(state.last)
+            state, _, token = state[symbol]
+            ends.append(token)
         tokens, i = [], len(unit)
         while i:
             tokens.append(ends[i - 1])

@@ -64,7 +64,7 @@ class PieceCodec:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         scores = {model.id_to_piece(i): -model.get_score(i) for i in plain}
-        self.transducer = Transducer(set(self.ids), lambda a, b: scores.get(a + b))
+        self.transducer = Transducer(set(self.ids), lambda a, b: scores.get(a + b), counting=False)
         self.of_byte = {i: b for b, i in self.bytes.items()}
         self.texts = {i: t.replace(SPACE, " ").encode() for t, i in self.ids.items()} | {i: bytes((b,)) for b, i in self.bytes.items()}
         self.words: dict[str, bytes] = {}
@@ -100,9 +100,10 @@ class PieceCodec:
             end, token = node
             if end >= stop:
                 continue
+            edge = () if token is None else self.transducer.edge(token)
             for n in range(1, min(self.transducer.longest, len(text) - end) + 1):
                 piece = text[end : end + n]
-                if (n == 1 or piece in self.ids) and self.transducer.fits(token, piece) and (to := (end + n, piece)) not in before:
+                if (n == 1 or piece in self.ids) and self.transducer.fits(edge, piece) and (to := (end + n, piece)) not in before:
                     before[to] = node
                     open_nodes.append(to)
         return before
