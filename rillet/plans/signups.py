@@ -215,6 +215,37 @@ def batch_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("batch_id", "name", "age", "channel", "people_seq", "signup_seq")
 
 
+HOURLY_JOIN_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, p.ts) AS batch_start, p.name, p.age, s.channel, p.seq AS people_seq, s.seq AS signup_seq
+FROM people p JOIN signups s ON p.name = s.name AND time_bucket(INTERVAL 1 HOUR, p.ts) = time_bucket(INTERVAL 1 HOUR, s.arrived_at)
+"""
+
+
+def _landed_by_hour(spark: SparkSession, tables_dir: str, run_dir: str, table: str, time_col: str) -> DataFrame:
+    """Stream a table into a Parquet table with the hour of each row; returns all that has landed."""
+    hour = F.window(time_col, "1 hour")["start"].alias("batch_start")
+    stream = stream_table(spark, tables_dir, table)
+    landed = recovery.UnitSink(f"{run_dir}/{table}")
+    recovery.deliver(stream, lambda batch, _: batch.select(hour, *stream.columns), landed, f"{run_dir}/{table}-stream")
+    return landed.read(spark)
+
+
+def batch_join_micro_batches(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Join the people and signups streams by name, only among rows that arrived in the same hour.
+
+    The files of an hour may come in several micro-batches, and those of one
+    stream before the other's.  So both streams land first, and an hour's rows
+    are joined with each other when the result is read; no join state is kept.
+    """
+    run_dir = run_dir or new_run_dir(spark, "batch_join_micro_batches")
+    people = _landed_by_hour(spark, tables_dir, run_dir, "people", "ts")
+    signups = _landed_by_hour(spark, tables_dir, run_dir, "signups", "arrived_at")
+    left = people.select("batch_start", "name", "age", F.col("seq").alias("people_seq"))
+    right = signups.select("batch_start", F.col("name").alias("signup_name"), "channel", F.col("seq").alias("signup_seq"))
+    joined = combine.batch_join(left, right, ["name"], ["signup_name"], "batch_start")
+    return joined.select("batch_start", "name", "age", "channel", "people_seq", "signup_seq")
+
+
 MERGE_SQL = """
 SELECT name, CAST(age AS VARCHAR) AS age FROM people
 UNION ALL

@@ -25,7 +25,7 @@ from rillet.operators.cumulative import running_sum
 from rillet.session import new_run_dir, read_stored
 from rillet.sinks.tables import ParquetTableSink
 from rillet.sources.batches import fixed_batches
-from rillet.sources.tables import read_table, stream_table
+from rillet.sources.tables import read_table, stream_table, stream_text
 from rillet.streaming import recovery
 from rillet.streaming.runner import run_to_state, run_until_caught_up
 
@@ -94,6 +94,17 @@ def word_count(
     return state.orderBy(F.desc("count"), F.asc("word"))
 
 
+def file_word_count(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Running word frequencies over the plain text files that arrive in ``folder``, most frequent first.
+
+    A line ends at LF, CR LF or CR.  A rerun on the same ``run_dir`` adds the
+    files that have arrived since.
+    """
+    run_dir = run_dir or new_run_dir(spark, "file_word_count")
+    state = run_to_state(spark, word_counts_of(stream_text(spark, folder)), ["word"], run_dir)
+    return state.orderBy(F.desc("count"), F.asc("word"))
+
+
 LINE_BATCH_SIZE = 10
 
 

@@ -79,6 +79,16 @@ COUNTER_LOG = T.StructType(
     ]
 )
 
+COUNTER_ARRIVALS = T.StructType(
+    [
+        T.StructField("partition", T.StringType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("number", T.IntegerType()),
+        T.StructField("emitted_at", T.TimestampType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 OFFSET_COMMITS = T.StructType(
     [
         T.StructField("group_id", T.StringType()),
@@ -96,5 +106,6 @@ BY_TABLE = {
     "signups": SIGNUPS,
     "people": PEOPLE,
     "counter_log": COUNTER_LOG,
+    "counter_arrivals": COUNTER_ARRIVALS,
     "offset_commits": OFFSET_COMMITS,
 }

@@ -15,6 +15,7 @@ TABLES = [
     "people",
     "counter_log",
     "offset_commits",
+    "counter_arrivals",
 ]
 
 

@@ -76,6 +76,8 @@ CASES = [
     (counters.batch_min_row, counters.BATCH_MIN_ROW_SQL),
     (counters.timed_flush, counters.TIMED_FLUSH_SQL),
     (counters.log_reader_lag, counters.LOG_READER_LAG_SQL),
+    (counters.counter_flush_processing_time, counters.ARRIVAL_FLUSH_SQL),
+    (signups.batch_join_micro_batches, signups.HOURLY_JOIN_SQL),
     (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
     (text.trending_words_daily, text.TRENDING_WORDS_DAILY_SQL),
     (counters.numeric_scale, counters.NUMERIC_SCALE_SQL),

@@ -391,3 +391,34 @@ def test_reads_start_from_the_newest_of_several_snapshots(spark, sf001, scratch)
     people = spark.read.parquet(f"{sf001}/people.parquet")
     whole = people.groupBy((F.col("seq") % 3).alias("bucket")).agg(F.sum(F.col("age").cast("long")).alias("ages"))
     assert rows_of(final) == rows_of(whole) == rows_of(current_state(spark, run_dir, changelog, ["bucket"]))
+
+
+@pytest.mark.parametrize(
+    "job, tables, split_by",
+    [
+        (signups.batch_join_micro_batches, ["people", "signups"], "seq"),
+        (counters.counter_flush_processing_time, ["counter_arrivals"], "offset"),
+    ],
+)
+def test_rows_of_one_interval_meet_however_their_files_arrive(spark, sf001, scratch, job, tables, split_by):
+    staged, run = f"{scratch}/tables", f"{scratch}/run"
+    for table in tables:
+        stage(sf001, table, staged, 3, last=0, sort_by=split_by)
+    first = job(spark, staged, run).count()
+    for table in tables:
+        stage(sf001, table, staged, 3, first=1, sort_by=split_by)
+    whole = rows_of(job(spark, staged, run))
+    assert whole == rows_of(job(spark, sf001))
+    assert 0 < first < len(whole)
+    assert rows_of(job(spark, staged, run)) == whole
+
+
+def test_text_files_that_arrive_later_add_to_the_counts(spark, scratch):
+    folder = f"{scratch}/lines"
+    os.makedirs(folder)
+    # Made-up lines with each kind of line end, and an empty line.
+    for name, body in [("a", b"red fox\r\nred\rhen\n"), ("b", b"red\t hat\n\nhen\n")]:
+        with open(f"{folder}/{name}.txt", "wb") as handle:
+            handle.write(body)
+        counts = [tuple(r) for r in text.file_word_count(spark, folder, f"{scratch}/run").collect()]
+    assert counts == [("red", 3), ("hen", 2), ("", 1), ("fox", 1), ("hat", 1)]
