@@ -5,7 +5,7 @@ Column expressions come first; these run user Python through Arrow batches:
 * :func:`apply_predicate` / :func:`apply_mapping`: vectorised scalar UDFs;
 * :func:`expand_rows`: a function emitting zero or more rows per input row;
 * :func:`fold_groups`: an ordered, sequential fold per group (no merge step);
-* :func:`combine_groups`: an associative aggregate, partial per partition and
+* :func:`combine_groups`: an associative aggregate, partial per batch of rows and
   merged after a shuffle on the group key, so no group's raw rows are
   gathered in one place.
 """
@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _keys(column: pd.Series) -> list:
+    """Group keys of a batch; pandas turns nulls into NaN, which never equals itself, so they become None."""
+    return [None if k != k else k for k in column.tolist()]
+
+
 def apply_predicate(df: DataFrame, predicate: Callable[..., pd.Series], columns: list[str]) -> DataFrame:
     """Keep rows for which ``predicate(*series) -> bool series`` is true."""
     udf = F.pandas_udf(predicate, T.BooleanType())
@@ -80,7 +85,7 @@ def fold_groups(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, acc, done = None, None, []
         for batch in batches:
-            columns = [batch[c].tolist() for c in group_cols]
+            columns = [_keys(batch[c]) for c in group_cols]
             records = batch.to_dict("records")
             for i, row in enumerate(records):
                 row_key = tuple(col[i] for col in columns)
@@ -111,30 +116,35 @@ def combine_groups(
     """An associative aggregate: per-partition partials, then a merge per group.
 
     ``lift(frame) -> series`` maps rows to values, ``combine(a, b)`` merges two
-    values and ``zero`` is its identity.  Each task keeps one partial per group
-    it has seen; the shuffle on the group key moves only partials, never raw
-    rows, and each task then merges the partials of its groups in one pass.
+    values and ``zero`` is its identity.  Each batch of rows gives one partial
+    per group in it; the shuffle on the group key moves only partials, never
+    raw rows.  They are sorted by group and merged one group after the other,
+    so a task holds one accumulator however many groups it has.
     """
     key_field = df.schema[group_col]
     partial_schema = T.StructType([key_field, T.StructField("_partial", out_type)])
     out_schema = T.StructType([key_field, T.StructField(out, out_type)])
 
-    def fold_into(acc: dict, keys, values) -> None:
-        for key, value in zip(keys, values):
-            acc[key] = combine(acc.get(key, zero), value)
-
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
         for batch in batches:
-            fold_into(acc, batch[group_col].tolist(), lift(batch).tolist())
-        yield pd.DataFrame({group_col: list(acc.keys()), "_partial": list(acc.values())})
+            acc: dict = {}
+            for key, value in zip(_keys(batch[group_col]), lift(batch).tolist()):
+                acc[key] = combine(acc.get(key, zero), value)
+            yield pd.DataFrame({group_col: list(acc.keys()), "_partial": list(acc.values())})
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
+        started, current, acc = False, None, zero
         for batch in batches:
-            fold_into(acc, batch[group_col].tolist(), batch["_partial"].tolist())
-        yield pd.DataFrame({group_col: list(acc.keys()), out: list(acc.values())})
+            done = []
+            for key, value in zip(_keys(batch[group_col]), batch["_partial"].tolist()):
+                if started and key != current:
+                    done.append((current, acc))
+                    acc = zero
+                started, current, acc = True, key, combine(acc, value)
+            if done:
+                yield pd.DataFrame.from_records(done, columns=[group_col, out])
+        if started:
+            yield pd.DataFrame.from_records([(current, acc)], columns=[group_col, out])
 
-    # The shuffle moves one partial per group and task; each task then merges
-    # the partials of the groups hashed to it.
-    return df.mapInPandas(partials, partial_schema).repartition(group_col).mapInPandas(merged, out_schema)
+    ordered = df.mapInPandas(partials, partial_schema).repartition(group_col).sortWithinPartitions(group_col)
+    return ordered.mapInPandas(merged, out_schema)

@@ -398,3 +398,11 @@ def test_batch_extremes_of_a_counter(spark):
     low = aggregates.extreme_row(batched, ["partition", "batch_id"], "number", "offset", largest=False, fields=fields)
     assert collect(top, "batch_id", "number", "label") == [(0, 4, "label-4"), (1, 9, "label-9"), (2, 14, "label-14"), (3, 16, "label-16")]
     assert collect(low, "batch_id", "number", "label") == [(0, 0, "label-0"), (1, 5, "label-5"), (2, 10, "label-10"), (3, 15, "label-15")]
+
+
+def test_combining_puts_null_keys_in_one_group(spark):
+    rows = [(k, v) for v in range(1, 41) for k in (None, v % 3)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(4)
+    total = custom.combine_groups(df, "k", lambda b: b["v"], lambda a, b: a + b, 0, "total", T.LongType())
+    expected = {k: sum(v for key, v in rows if key == k) for k in (None, 0, 1, 2)}
+    assert sorted(map(str, total.collect())) == sorted(f"Row(k={k}, total={v})" for k, v in expected.items())
