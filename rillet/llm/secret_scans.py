@@ -9,10 +9,15 @@ gives, and no correlation of neighbouring symbols.  The squared scores add up to
 one statistic with ten degrees of freedom, which gives a p-value.
 
 Random strings have even p-values and written ones have small p-values.  For
-each class of lengths, all candidates of the corpus show how many of those above
-a cutoff can't be random; the lowest cutoff at which that share is small enough
-holds for the class.  Short strings are tested with less power and so get a
-higher cutoff, or none at all.
+each class of lengths, the different candidates of the corpus show how many of
+those above a cutoff can't be random; the lowest cutoff at which that share is
+small enough holds for the class.  A candidate counts once, however often it is
+copied.  Short strings are tested with less power and so get a higher cutoff.
+
+Fewer than 20 candidates with a p-value of 0.01 or more say too little about
+their class, so there the cutoff is 0.01: a random string is missed once in a
+hundred times.  If there are more and none reaches 0.5, all of them are written
+and the class has no cutoff.
 
 Null texts count as empty and have no findings.  Every input row gives one
 output row.  Positions are code points; ends are exclusive.
@@ -53,6 +58,8 @@ MAX_FALSE_SHARE = 0.05
 #: Length classes begin at these numbers of symbols.
 LENGTHS = (20, 28, 40, 64, 128)
 LEVELS = 100
+#: With fewer different candidates above the lowest level, a class has the lowest cutoff.
+MIN_VALUES = 20
 REDACTED = "[secret]"
 
 
@@ -133,16 +140,19 @@ def _length_class(n: Column) -> Column:
 
 
 def randomness_cutoffs(documents: DataFrame) -> dict[int, float]:
-    """For each length class, the least p-value at which few enough candidates of the corpus are not random."""
-    found = documents.where(F.col("text").rlike(CANDIDATE)).select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("value"))
+    """For each length class, the least p-value at which few enough different candidates of the corpus are not random."""
+    found = documents.where(F.col("text").rlike(CANDIDATE)).select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("value")).distinct()
     level = F.least(F.floor(randomness(F.col("value")) * LEVELS), F.lit(LEVELS - 1)).cast("int")
     counts = found.select(_length_class(F.length("value")).alias("class"), level.alias("level")).groupBy("class", "level").count().collect()
     cutoffs = {}
     for c in {r["class"] for r in counts}:
         at = {r["level"]: r["count"] for r in counts if r["class"] == c}
         above = lambda k: sum(n for x, n in at.items() if x >= k)
+        if above(1) < MIN_VALUES:
+            cutoffs[c] = 1 / LEVELS
+            continue
         random = 2 * above(LEVELS // 2)
-        for k in range(1, LEVELS // 2):
+        for k in range(1, LEVELS // 2 + 1):
             if (n := above(k)) and n - random * (1 - k / LEVELS) <= MAX_FALSE_SHARE * n:
                 cutoffs[c] = k / LEVELS
                 break
