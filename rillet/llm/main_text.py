@@ -6,7 +6,8 @@ over the pages that have it.  Presentation counts for the node if the pages fill
 it in different ways (here: with different numbers of blocks).  Content counts
 for it if its texts differ from page to page.  Menus and notices look and read
 alike everywhere, so both are near 0; articles are near 1.  Blocks under nodes
-of low importance are removed from every page of the host.
+of low importance are removed from every page of the host.  Copies of a page
+count as one page, or else a copied article would look like a notice.
 
 A site with few pages shows little, and texts that many articles quote would
 look like notices.  So markup that states its purpose comes first: navigation,
@@ -131,10 +132,20 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def node_importance(parsed: DataFrame) -> DataFrame:
     """(host, node, importance) of the nodes without a stated purpose that enough pages of a host share."""
-    plain = parsed.select("host", F.filter("blocks", lambda b: b["purpose"] == UNKNOWN).alias("blocks")).where(F.size("blocks") > 0)
+    hashed = lambda b: F.struct(b["node"].alias("node"), F.xxhash64(b["text"]).alias("value"))
+    # Adverts and comments may differ between copies of a page, so they don't tell pages apart.
+    plain = (
+        parsed.select(
+            "host",
+            F.xxhash64(F.filter("blocks", lambda b: b["purpose"] != ASIDE)).alias("page"),
+            F.transform(F.filter("blocks", lambda b: b["purpose"] == UNKNOWN), hashed).alias("blocks"),
+        )
+        .where(F.size("blocks") > 0)
+        .distinct()
+    )
     per_page = plain.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: b["node"]))).alias("node"), "blocks")
     styles = per_page.select("host", "node", F.size(F.filter("blocks", lambda b: b["node"] == F.col("node"))).cast("long").alias("value"))
-    texts = plain.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(b["node"].alias("node"), F.xxhash64(b["text"]).alias("value"))))).alias("b"))
+    texts = plain.select("host", F.explode(F.array_distinct("blocks")).alias("b"))
     features = styles.withColumn("style", F.lit(True)).union(texts.select("host", "b.node", "b.value", F.lit(False)))
     counted = features.groupBy("host", "node", "style", "value").count()
     n, style = F.col("count"), F.col("style")
