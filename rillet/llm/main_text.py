@@ -11,8 +11,11 @@ count as one page, or else a copied article would look like a notice.
 
 A site with few pages shows little, and texts that many articles quote would
 look like notices.  So markup that states its purpose comes first: navigation,
-forms, footers, adverts and reader comments always go, and the rest of an
-``article`` or ``main`` element always stays.
+forms, footers, adverts and reader comments go, and the rest of an ``article``
+or ``main`` element stays.  Only whole class, id and role names count, and never
+those of elements that hold an article: ``no-sidebar`` on a page's body says
+nothing about its text.  Elements inside an article with such a word in a longer
+name, as in ``article-header`` or ``share-buttons``, are left to the style tree.
 
 Null and empty pages have an empty text.  Pages without a host are one site.
 Every input row gives one output row, repeated rows included.
@@ -23,6 +26,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -50,6 +54,8 @@ ASIDE_NAMES = set(
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget complementary".split()
 )
 MAIN_TAGS = {"article", "main"}
+#: Elements that hold the article whatever their names are, and so do those around them.
+HOLDER_TAGS = MAIN_TAGS | {"html", "body"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "col", "embed", "area", "base", "track"}
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = set(
@@ -59,21 +65,35 @@ INLINE = set(
 #: Elements that end an open element of the same kind.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
-UNKNOWN, MAIN, ASIDE = range(3)
+#: The style tree decides on UNKNOWN elements and on DOUBTFUL ones, which are parts of an article.
+UNKNOWN, MAIN, ASIDE, DOUBTFUL = range(4)
 
 
-def _role(tag: str, attributes: str, outer: int) -> int:
-    """What an element's own markup says about its purpose, within one of purpose ``outer``."""
-    names = {n for m in NAMES.finditer(attributes) for n in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if outer == ASIDE or names & ASIDE_NAMES or (tag in ASIDE_TAGS and not (tag == "header" and outer == MAIN)):
+@lru_cache(10_000)
+def _named(names: str) -> int:
+    """What class, id and role names say: ASIDE for a whole name on the list, DOUBTFUL for a word within one."""
+    if not ASIDE_NAMES.isdisjoint(names.split()):
         return ASIDE
-    return MAIN if tag in MAIN_TAGS or outer == MAIN else UNKNOWN
+    return UNKNOWN if ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) else DOUBTFUL
+
+
+def _role(tag: str, named: int, outer: int) -> int:
+    """The purpose of an element whose names say ``named``, within one of purpose ``outer``."""
+    within = outer in (MAIN, DOUBTFUL)
+    if ASIDE in (outer, named) or (tag in ASIDE_TAGS and not (tag == "header" and within)):
+        return ASIDE
+    if within:
+        return DOUBTFUL if DOUBTFUL in (outer, named) else MAIN
+    return MAIN if tag in MAIN_TAGS else UNKNOWN
 
 
 def page_blocks(page: str) -> list[tuple[str, int, str]]:
     """(path, purpose, text) of each block of text, in page order."""
     blocks: list[tuple[str, int, str]] = []
-    stack: list[tuple[str, str, int]] = [("", "", UNKNOWN)]
+    # Tag, path and number of each open element; tag, names' meaning and outer element of all elements.
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    elements: list[tuple[str, int, int]] = [("", UNKNOWN, 0)]
+    holders = {0}
     line: list[str] = []
 
     def end_block() -> None:
@@ -115,10 +135,23 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
         if not token[1]:
             if tag == "body":
                 del stack[1:]
-            names = " ".join(sorted(m[0].lower() for m in NAMES.finditer(token[3])))
-            stack.append((tag, f"{stack[-1][1]}/{tag} {names}".rstrip(), _role(tag, token[3], stack[-1][2])))
+            found = list(NAMES.finditer(token[3]))
+            names = " ".join(sorted(m[0].lower() for m in found))
+            number = len(elements)
+            # An article within an article is a comment on it or the like, so what is around it may still be an aside.
+            if tag in HOLDER_TAGS and not (tag == "article" and any(t == "article" for t, _, _ in stack)):
+                holders.add(number)
+                for _, _, outer in reversed(stack):
+                    if outer in holders:
+                        break
+                    holders.add(outer)
+            elements.append((tag, _named(" ".join(m[1] or m[2] or m[3] or "" for m in found).lower()) if found else UNKNOWN, stack[-1][2]))
+            stack.append((tag, f"{stack[-1][1]}/{tag} {names}".rstrip(), number))
     end_block()
-    return blocks
+    purposes = [UNKNOWN]
+    for number, (tag, named, outer) in enumerate(elements[1:], 1):
+        purposes.append(_role(tag, UNKNOWN if number in holders else named, purposes[outer]))
+    return [(path, purposes[number], text) for path, number, text in blocks]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +171,7 @@ def node_importance(parsed: DataFrame) -> DataFrame:
         parsed.select(
             "host",
             F.xxhash64(F.filter("blocks", lambda b: b["purpose"] != ASIDE)).alias("page"),
-            F.transform(F.filter("blocks", lambda b: b["purpose"] == UNKNOWN), hashed).alias("blocks"),
+            F.transform(F.filter("blocks", lambda b: b["purpose"].isin(UNKNOWN, DOUBTFUL)), hashed).alias("blocks"),
         )
         .where(F.size("blocks") > 0)
         .distinct()
@@ -172,6 +205,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     copied = noise.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
     marked = spread.join(copied, ["host", "share"], "left")
     noisy = F.coalesce("noise", F.array().cast("array<long>"))
-    stays = F.filter("blocks", lambda b: (b["purpose"] == MAIN) | ((b["purpose"] == UNKNOWN) & ~F.array_contains(noisy, b["node"])))
+    stays = F.filter("blocks", lambda b: (b["purpose"] == MAIN) | (b["purpose"].isin(UNKNOWN, DOUBTFUL) & ~F.array_contains(noisy, b["node"])))
     text = F.array_join(F.transform(stays, lambda b: b["text"]), "\n\n")
     return marked.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
