@@ -279,13 +279,13 @@ def sink_retry_safe(spark: SparkSession, tables_dir: str, run_dir: str | None =
     return target.read(spark)
 
 
-def sink_console(spark: SparkSession, tables_dir: str, rows_to_print: int = 20) -> DataFrame:
-    """Print batched rows for inspection (the first rows of each micro-batch).
+def sink_console(spark: SparkSession, tables_dir: str, rows_to_print: int = 20, run_dir: str | None = None) -> DataFrame:
+    """Write all rows as text for inspection and print a few of each micro-batch.
 
-    People are read as a stream and printed by Spark's console sink; the
-    same rows are returned for further use.
+    People are read as a stream; their lines are in the folder ``lines`` of the
+    run.  The same rows are returned in batches for further use.
     """
-    run_dir = new_run_dir(spark, "sink_console")
+    run_dir = run_dir or new_run_dir(spark, "sink_console")
     stream = stream_table(spark, tables_dir, "people")
-    run_until_caught_up(lambda: console_writer(stream, rows_to_print), f"{run_dir}/checkpoint")
+    run_until_caught_up(lambda: console_writer(stream, f"{run_dir}/lines", rows_to_print), f"{run_dir}/checkpoint")
     return batched_people(spark, tables_dir, "name", "age").select("seq", "batch_id", "name", "age")

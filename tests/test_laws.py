@@ -44,6 +44,15 @@ def test_console_job_returns_the_printed_rows(spark, odd):
     assert rows_of(people.sink_console(spark, odd)) == rows_of(people.source_fixed_batches(spark, odd))
 
 
+def test_console_job_writes_every_row_and_prints_a_few(spark, odd, scratch, capfd):
+    people.sink_console(spark, odd, 2, f"{scratch}/run")
+    table = spark.read.parquet(f"{odd}/people.parquet")
+    written = spark.read.schema(table.schema).json(f"{scratch}/run/lines")
+    assert written.count() == table.count() > 2
+    assert sorted(r.seq for r in written.collect()) == sorted(r.seq for r in table.collect())
+    assert "only showing top 2 rows" in capfd.readouterr().out
+
+
 def test_jobs_on_empty_tables_return_empty_results(spark, odd, scratch):
     import pyarrow.parquet as pq
 
