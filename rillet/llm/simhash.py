@@ -39,6 +39,7 @@ from rillet.llm.tables import stored
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+ROW_KEY = "_row_key"
 #: Borders of the seven blocks of bits.
 BLOCKS = (0, 10, 19, 28, 37, 46, 55, 64)
 
@@ -177,13 +178,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near copies, with all their columns: each group keeps the one of least doc_id.
 
-    Rows that share a doc_id are copies, and one of them stays.  Rows without
-    doc_id can't be told apart by it, and stay.
+    Different texts may share a doc_id, so rows are told apart by doc_id and
+    text.  Rows alike in both are copies, and one of them stays.  Rows without
+    doc_id stay.
     """
-    found = stored(near_duplicates(documents, shingle_words, max_bits).select("doc_id", "component_id"), "near-duplicates")
-    kept = documents.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = documents.withColumn(ROW_KEY, key)
+    rows = keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
+    found = stored(near_duplicates(rows, shingle_words, max_bits).select(F.col("doc_id").alias(ROW_KEY), "component_id"), "near-duplicates")
+    kept = keyed.join(found.where(F.col(ROW_KEY) != F.col("component_id")).select(ROW_KEY).distinct(), ROW_KEY, "left_anti")
+    repeated = found.where(F.col(ROW_KEY).isNotNull()).groupBy(ROW_KEY).count().where("count > 1").select(ROW_KEY)
     if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_anti").select(documents.columns)
-    return single.union(kept.join(repeated, "doc_id").select(documents.columns).dropDuplicates(["doc_id"]))
+        return kept.select(documents.columns)
+    single = kept.join(repeated, ROW_KEY, "left_anti").select(documents.columns)
+    return single.union(kept.join(repeated, ROW_KEY).dropDuplicates([ROW_KEY]).select(documents.columns))

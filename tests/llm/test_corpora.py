@@ -74,10 +74,16 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.fingerprint for r in found if r.doc_id in (7, 8)} == {"0" * 16}
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 4), (False, 6), (False, 7), (True, 0)]
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 4), (False, 6), (False, 6), (False, 7), (True, 0)]
     assert keep_one_of_each(docs.limit(0)).isEmpty()
 
 
+def test_different_texts_that_share_an_id_are_told_apart(spark):
+    copied, first, second = prose(300), prose(300), prose(300)
+    docs = frame(spark, [(1, copied), (2, copied), (2, first), (3, first), (3, second)])
+    assert sorted((r.doc_id, r.text) for r in keep_one_of_each(docs).collect()) == sorted([(1, copied), (2, first), (3, second)])
+
+
 def plain_edits(item, words, anywhere: bool):
     """The edit distance of ``item`` to all of ``words``, or the least to any stretch of them."""
     row = [0] * (len(words) + 1) if anywhere else list(range(len(words) + 1))
