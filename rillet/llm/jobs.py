@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rillet.llm.decontaminate import find_items
 from rillet.llm.licenses import scan_licenses
 from rillet.llm.main_text import extract_main_text
+from rillet.llm.manifest import RECORD, fold, merkle_proofs, path_digest, record_digest
 from rillet.llm.pieces import decode_ids, encode_texts
 from rillet.llm.quality_model import fit_quality, score_quality
 from rillet.llm.quality_rules import fit_rules, judge_quality
@@ -96,3 +98,14 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: known forms and strings that pass for random."""
     documents = read_table(spark, tables_dir, "documents")
     return scan_secrets(documents, randomness_cutoffs(documents))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle proof of every document, tried on texts of which a fifth were changed to lower case."""
+    documents = read_table(spark, tables_dir, "documents")
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, record_digest(*(lower if c == "text" else F.col(c) for c in RECORD)))
+    proofs = merkle_proofs(documents.withColumn("found", changed), "found")
+    proofs = proofs.withColumn("folded_root", fold(F.coalesce("found", "leaf"), F.col("path")))
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return proofs.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root", verified)
