@@ -15,6 +15,8 @@ from rillet.llm.manifest import RECORD, fold, merkle_proofs, path_digest, record
 from rillet.llm.pieces import decode_ids, encode_texts
 from rillet.llm.quality_model import fit_quality, score_quality
 from rillet.llm.quality_rules import fit_rules, judge_quality
+from rillet.llm.repeats import remove_repeats
+from rillet.llm.search import search
 from rillet.llm.secret_scans import randomness_cutoffs, scan_secrets
 from rillet.llm.simhash import near_duplicates
 from rillet.llm.tables import read_table
@@ -109,3 +111,14 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     proofs = proofs.withColumn("folded_root", fold(F.coalesce("found", "leaf"), F.col("path")))
     verified = (F.col("folded_root") == F.col("root")).alias("verified")
     return proofs.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), "folded_root", verified)
+
+
+def item_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses as repeats of earlier documents, and a digest of the rest."""
+    rest = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

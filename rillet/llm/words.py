@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 #: Bytes that belong to words: ASCII digits, lower-case letters and everything beyond ASCII.
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+#: All bytes but ASCII white space.
+FILLED_BYTES = np.ones(256, bool)
+FILLED_BYTES[[*range(0x09, 0x0E), 0x20]] = False
+
+#: Characters and texts worked on together.
+CHARS_AT_ONCE = 1_000_000
+TEXTS_AT_ONCE = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 16
@@ -20,14 +30,18 @@ _POWERS, _INVERSES = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
 def word_codes(texts: list[str | None]) -> list[np.ndarray]:
-    """For each text, a 64-bit hash of each of its words in lower case, in order.
+    """For each text, a 64-bit hash of each of its words in lower case, in order."""
+    return byte_codes([(t or "").lower().encode() for t in texts], WORD_BYTES)
+
+
+def byte_codes(encoded: list[bytes], word_bytes: np.ndarray) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of each run of ``word_bytes``, in order.
 
     All texts are hashed together: a running polynomial hash of the bytes gives
     each word's own hash as a difference of two places.
     """
-    encoded = [(t or "").lower().encode() for t in texts]
     raw = np.frombuffer(b" ".join(encoded) + b" ", np.uint8)
-    inside = WORD_BYTES[raw]
+    inside = word_bytes[raw]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if inside[0]:
         edges = np.concatenate([np.zeros(1, np.int64), edges])
@@ -51,3 +65,16 @@ def _long_code(word: np.ndarray) -> np.uint64:
         part = word[i : i + _BLOCK]
         total += ((part + np.uint64(1)) * _POWERS[: len(part)]).sum(dtype=np.uint64)
     return total[0]
+
+
+def slices(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """Consecutive texts, at most ``TEXTS_AT_ONCE`` and about ``CHARS_AT_ONCE`` characters, with the place of the first."""
+    first, part, size = 0, [], 0
+    for place, text in enumerate(texts):
+        part.append(text.as_py())
+        size += len(part[-1] or "")
+        if size >= CHARS_AT_ONCE or len(part) == TEXTS_AT_ONCE:
+            yield first, part
+            first, part, size = place + 1, [], 0
+    if part:
+        yield first, part
