@@ -171,12 +171,14 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard_words
     keyed = _keyed(documents.where("doc_id is not null"))
     names = stored(_names(keyed, window), "window-names")
     shared = names.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("name")
+    # Stored first, so that Spark can split the join for a name or window that very many documents have.
+    shared = stored(shared, "shared-names")
     suspects = names.join(shared, "name").groupBy("doc_id", "row").agg(F.collect_set("name").alias("names"))
     stretches = stored(_stretches(keyed.join(suspects, ["doc_id", "row"]), window), "stretches")
 
     windows = stretches.select("doc_id", "row", "start", F.explode("windows").alias("window"))
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("holder"), F.min_by("start", "doc_id").alias("holder_start"), F.max("doc_id").alias("last"))
-    routes = windows.join(earliest.where("holder < last"), "window")
+    routes = windows.join(stored(earliest.where("holder < last").drop("last"), "shared-windows"), "window")
     role = F.when(F.col("doc_id") > F.col("holder"), "searched").when(F.col("start") == F.col("holder_start"), "indexed").alias("role")
     total = stretches.agg(F.sum(F.size("windows"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("holder", "holder_start"), F.lit(-(-total // shard_words) or 1)).alias("shard")
