@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 from rillet.operators import layout, rows, sketches
 from rillet.operators.cumulative import running_sum
 from rillet.session import new_run_dir, read_stored
 from rillet.sources.batches import fixed_batches, number_rows
 from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.recovery import UnitSink
+from rillet.streaming.daily import DAY, utc_day
+from rillet.streaming.recovery import UnitSink, unseen_rows
 from rillet.streaming.runner import run_to_state, run_until_caught_up
 from rillet.streaming.stateful import keyed_state_counter
 
@@ -30,17 +30,9 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
     return rows.drop_copies(calls)
 
 
-def streamed_calls(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Copies dropped from a call stream.
-
-    Without ``dedup_horizon`` every call_id seen stays in the state store
-    (exact; use the RocksDB store at scale).  With it, ids are forgotten once
-    the watermark on ``received_at`` passes them, and records arriving later
-    than the horizon are dropped as late.
-    """
-    if dedup_horizon is None:
-        return stream.dropDuplicates(["call_id"])
-    return stream.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["call_id"])
+def streamed_calls(stream: DataFrame) -> DataFrame:
+    """Copies dropped from a call stream; every call_id seen stays in the state store."""
+    return stream.dropDuplicates(["call_id"])
 
 
 def call_problem():
@@ -60,9 +52,17 @@ WHERE callee IS NOT NULL AND caller <> callee AND call_time IS NOT NULL AND call
 """
 
 
-def call_log_ingest(
-    spark: SparkSession, tables_dir: str, run_dir: str | None = None, dedup_horizon: str | None = None
-) -> DataFrame:
+def store_by_validity(calls: DataFrame, number: int, clean: UnitSink, quarantine: UnitSink) -> None:
+    """Store valid calls in one table, and the others with what is wrong with them in another."""
+    checked = calls.withColumn("reason", call_problem()).persist()
+    try:
+        clean(checked.where(F.col("reason").isNull()).drop("reason"), number)
+        quarantine(checked.where(F.col("reason").isNotNull()), number)
+    finally:
+        checked.unpersist()
+
+
+def call_log_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land streamed call records in a clean call table; quarantine invalid calls.
 
     Each micro-batch writes its valid calls to the call table and its invalid
@@ -71,16 +71,29 @@ def call_log_ingest(
     twice.  Returns the call table.
     """
     run_dir = run_dir or new_run_dir(spark, "call_log_ingest")
-    calls = streamed_calls(stream_table(spark, tables_dir, "call_logs"), dedup_horizon)
+    calls = streamed_calls(stream_table(spark, tables_dir, "call_logs"))
     clean, quarantine = UnitSink(f"{run_dir}/calls"), UnitSink(f"{run_dir}/quarantine")
+    land = lambda batch, number: store_by_validity(batch, number, clean, quarantine)
+    run_until_caught_up(lambda: calls.writeStream.foreachBatch(land), f"{run_dir}/checkpoint")
+    return read_stored(spark, f"{run_dir}/calls", calls.schema).select(*CALL_COLUMNS)
+
+
+def call_log_ingest_horizon(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Land streamed call records as ``call_log_ingest`` does, without keeping call ids in state.
+
+    Calls are stored by the day they were received.  A record is compared with
+    the stored calls of its own day, so memory does not grow with the stream,
+    and neither a late first record nor a late copy is mistaken.
+    """
+    run_dir = run_dir or new_run_dir(spark, "call_log_ingest_horizon")
+    calls = stream_table(spark, tables_dir, "call_logs", max_files_per_trigger=max_files_per_trigger)
+    clean, quarantine = UnitSink(f"{run_dir}/calls", DAY), UnitSink(f"{run_dir}/quarantine", DAY)
 
-    def land(batch: DataFrame, epoch: int) -> None:
-        checked = batch.withColumn("reason", call_problem()).persist()
-        try:
-            clean(checked.where(F.col("reason").isNull()).drop("reason"), epoch)
-            quarantine(checked.where(F.col("reason").isNotNull()), epoch)
-        finally:
-            checked.unpersist()
+    def land(batch: DataFrame, number: int) -> None:
+        fresh = unseen_rows(batch.withColumn(DAY, utc_day("received_at")), number, "call_id", DAY, clean, quarantine)
+        store_by_validity(fresh, number, clean, quarantine)
 
     run_until_caught_up(lambda: calls.writeStream.foreachBatch(land), f"{run_dir}/checkpoint")
     return read_stored(spark, f"{run_dir}/calls", calls.schema).select(*CALL_COLUMNS)

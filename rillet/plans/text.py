@@ -27,6 +27,7 @@ from rillet.sinks.tables import ParquetTableSink
 from rillet.sources.batches import fixed_batches
 from rillet.sources.tables import read_table, stream_table, stream_text
 from rillet.streaming import recovery
+from rillet.streaming.daily import DAY, stream_days, utc_day
 from rillet.streaming.runner import run_to_state, run_until_caught_up
 
 LINE_COLUMNS = ["line_id", "line_no", "source", "line", "sent_at", "received_at"]
@@ -47,11 +48,9 @@ def distinct_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataF
     return rows.drop_copies(frame)
 
 
-def streamed_lines(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Re-sent copies dropped from a line stream (see ``calls.streamed_calls``)."""
-    if dedup_horizon is None:
-        return stream.dropDuplicates(["line_id"])
-    return stream.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["line_id"])
+def streamed_lines(stream: DataFrame) -> DataFrame:
+    """Re-sent copies dropped from a line stream; every line_id seen stays in the state store."""
+    return stream.dropDuplicates(["line_id"])
 
 
 # Words split at runs of space, tab, LF, VT, FF and CR, keeping empty edge pieces.
@@ -77,7 +76,6 @@ def word_count(
     run_dir: str | None = None,
     *,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Running word frequencies over the text stream, most frequent first.
 
@@ -89,7 +87,7 @@ def word_count(
     """
     run_dir = run_dir or new_run_dir(spark, "word_count")
     stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
-    counts = word_counts_of(streamed_lines(stream, dedup_horizon).select("line"))
+    counts = word_counts_of(streamed_lines(stream).select("line"))
     state = run_to_state(spark, counts, ["word"], run_dir)
     return state.orderBy(F.desc("count"), F.asc("word"))
 
@@ -176,13 +174,39 @@ def word_count_running_changes(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def word_count_changes_stream(stream: DataFrame) -> DataFrame:
-    """The streaming form: per-word running counts, emitted for words a micro-batch touched.
+def word_count_changes(stream: DataFrame) -> DataFrame:
+    """Running count per word of a line stream; in ``update`` mode each micro-batch emits the words it touched."""
+    words = stream.select(DAY, F.explode(text.split_spaces("line")).alias("word"))
+    return words.groupBy("word").agg(F.max(DAY).alias(DAY), F.count(F.lit(1)).alias("count"))
 
-    Run it in ``update`` mode; each trigger emits exactly the changed words.
+
+WORD_COUNT_CHANGES_DAILY_SQL = """
+WITH words AS (
+  SELECT CAST(received_at AS DATE) AS day, unnest(string_split(line, ' ')) AS word
+  FROM (SELECT DISTINCT ON (line_id) * FROM text_lines) WHERE line IS NOT NULL),
+counts AS (SELECT day, word, COUNT(*) AS n FROM words WHERE word <> '' GROUP BY day, word)
+SELECT day, word, CAST(SUM(n) OVER (PARTITION BY word ORDER BY day) AS BIGINT) AS count FROM counts
+"""
+
+
+def word_count_running_changes_stream(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, days: int | None = None
+) -> DataFrame:
+    """For each day and word used on it, the word's running count after that day.
+
+    Lines are streamed in micro-batches of one day, each without its re-sent
+    copies, which share its day.  Counts stay in the query's checkpointed state,
+    and each micro-batch stores those it changed.  A run on
+    the same ``run_dir`` goes on with the days that are left; ``days`` limits
+    how many a run takes.
     """
-    words = streamed_lines(stream).select(F.explode(text.split_spaces("line")).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    run_dir = run_dir or new_run_dir(spark, "word_count_running_changes_stream")
+    changes = recovery.UnitSink(f"{run_dir}/changes")
+    start = lambda stream: word_count_changes(stream).writeStream.outputMode("update").foreachBatch(changes)
+    stream_days(spark, lines(spark, tables_dir).select("line_id", "line", "received_at"), "received_at", "line_id", run_dir, start, days)
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField(DAY, T.DateType()), T.StructField("count", T.LongType())])
+    # A day that took two micro-batches has two counts for a word; the later one is the greater.
+    return changes.units(spark, schema).groupBy(DAY, "word").agg(F.max("count").alias("count"))
 
 
 TEXT_CLEANUP_SQL = f"""
@@ -311,19 +335,23 @@ SOURCE_TEXT_LINES_SQL = "SELECT DISTINCT ON (line_id) * FROM text_lines"
 
 
 def source_text_lines(
-    spark: SparkSession, tables_dir: str, run_dir: str | None = None, dedup_horizon: str | None = None
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Ingest text lines as a stream into a line table, storing a re-sent line once.
 
     Each micro-batch replaces its own partition of the line table, so a
-    restart from the checkpoint neither loses nor repeats a line.
+    restart from the checkpoint neither loses nor repeats a line.  A line is
+    compared with the stored lines of the day it was received, so no ids stay
+    in memory and no line is too late.
     """
     run_dir = run_dir or new_run_dir(spark, "source_text_lines")
-    stream = streamed_lines(stream_table(spark, tables_dir, "text_lines"), dedup_horizon)
-    run_until_caught_up(
-        lambda: stream.writeStream.foreachBatch(recovery.UnitSink(f"{run_dir}/lines")),
-        f"{run_dir}/checkpoint",
-    )
+    stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
+    stored = recovery.UnitSink(f"{run_dir}/lines", DAY)
+
+    def land(batch: DataFrame, number: int) -> None:
+        stored(recovery.unseen_rows(batch.withColumn(DAY, utc_day("received_at")), number, "line_id", DAY, stored), number)
+
+    run_until_caught_up(lambda: stream.writeStream.foreachBatch(land), f"{run_dir}/checkpoint")
     return read_stored(spark, f"{run_dir}/lines", stream.schema).select(*LINE_COLUMNS)
 
 

@@ -41,15 +41,18 @@ class FailOnce:
 
 
 class UnitSink:
-    """Writes each micro-batch to its own partition of a Parquet table, replacing it on retry."""
+    """Writes each micro-batch to its own partition of a Parquet table, replacing it on retry.
 
-    def __init__(self, path: str):
-        self.path = path
+    Rows lie in folders by the columns ``parts``, so that reads can skip folders.
+    """
+
+    def __init__(self, path: str, *parts: str):
+        self.path, self.parts = path, parts
         self.schema: T.StructType | None = None
 
     def __call__(self, frame: DataFrame, unit: int) -> None:
         self.schema = frame.schema
-        replace_partition(frame, self.path, UNIT, unit)
+        replace_partition(frame, self.path, UNIT, unit, *self.parts)
 
     def units(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The stored rows with the micro-batch of each; empty if nothing was written."""
@@ -101,6 +104,21 @@ def deliver(
     return run_until_caught_up(lambda: stream.writeStream.foreachBatch(store), f"{run_dir}/checkpoint", restarts=restarts).restarts
 
 
+def unseen_rows(batch: DataFrame, number: int, key: str, day: str, *stores: UnitSink) -> DataFrame:
+    """The rows of a micro-batch, copies once, whose ``key`` no earlier micro-batch stored.
+
+    Copies agree in ``day``, by which the stores are laid out.  So only the
+    stored keys of the days at hand are looked up, nothing is kept in memory
+    between micro-batches, and a row is new however late it comes.
+    """
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    fresh = batch.distinct()
+    for store in stores:
+        earlier = store.units(batch.sparkSession, batch.select(key, day).schema)
+        fresh = fresh.join(earlier.where((F.col(UNIT) < number) & F.col(day).isin(days)).select(key), key, "left_anti")
+    return fresh
+
+
 def number_new_rows(batch: DataFrame, number: int, run_dir: str, keys: list[str], size: int) -> DataFrame:
     """The rows of a micro-batch that no earlier one held, cut into batches of ``size`` in the order of ``keys``.
 

@@ -26,13 +26,13 @@ EPOCH = "_epoch"
 log = logging.getLogger(__name__)
 
 
-def replace_partition(batch: DataFrame, path: str, partition_col: str, value: int) -> None:
+def replace_partition(batch: DataFrame, path: str, partition_col: str, value: int, *parts: str) -> None:
     """Store ``batch`` as one partition of the table at ``path``, replacing all that was there.
 
     An attempt without rows leaves the partition empty, whatever an earlier
-    attempt stored.
+    attempt stored.  Within it, rows lie in folders by the columns ``parts``.
     """
-    batch.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    batch.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/{partition_col}={value}")
 
 
 def changelog_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):

@@ -14,9 +14,10 @@ from rillet.session import read_stored
 from rillet.sources.batches import fixed_batches
 from rillet.sources.tables import stream_table
 from rillet.streaming import recovery
+from rillet.streaming.daily import utc_day
 from rillet.streaming.runner import changelog_writer, latest_per_key, run_until_caught_up
 
-from .helpers import rows_of
+from .helpers import duck, rows_of, sql_rows
 
 
 def stage(source_dir: str, table: str, target_dir: str, parts: int, *, first: int = 0, last: int | None = None,
@@ -217,25 +218,18 @@ def test_running_total_stream_emits_a_total_per_micro_batch(spark, sf001, scratc
     assert totals == expected
 
 
-def test_word_count_changes_stream_emits_touched_words(spark, sf001, scratch):
-    tables = f"{scratch}/tables"
-    stage(sf001, "text_lines", tables, 2)
-    stream = spark.readStream.schema(spark.read.parquet(f"{sf001}/text_lines.parquet").schema).option(
-        "maxFilesPerTrigger", "1"
-    ).parquet(f"{tables}/text_lines.parquet")
-    changes = f"{scratch}/changes"
-    run_until_caught_up(
-        lambda: text.word_count_changes_stream(stream).writeStream.outputMode("update").foreachBatch(
-            changelog_writer(changes)
-        ),
-        f"{scratch}/checkpoint",
-    )
-    emitted = spark.read.parquet(changes)
-    assert sorted({r["_epoch"] for r in emitted.select("_epoch").collect()}) == [0, 1]
-    final = latest_per_key(emitted, ["word"], ["count"])
-    distinct = text.distinct_lines(spark, sf001, "line")
-    whole = distinct.select(F.explode(text.text.split_spaces("line")).alias("word")).groupBy("word").count()
-    assert rows_of(final) == rows_of(whole)
+def test_daily_word_counts_go_on_after_a_stop_between_or_within_days(spark, odd, scratch):
+    run = f"{scratch}/run"
+    first = text.word_count_running_changes_stream(spark, odd, run, days=3)
+    assert first.select("day").distinct().count() == 3
+    # A stop while the fourth day landed: half of its lines are there.
+    lines = text.lines(spark, odd).select("line_id", "line", "received_at")
+    days = sorted(r[0] for r in lines.select(utc_day("received_at")).distinct().collect())
+    part = lines.where(utc_day("received_at") == days[3]).distinct()
+    part.limit(part.count() // 2).write.parquet(f"{run}/landed/day={days[3]}")
+    text.word_count_running_changes_stream(spark, odd, run, days=2)
+    found = text.word_count_running_changes_stream(spark, odd, run)
+    assert rows_of(found) == sql_rows(duck(odd), text.WORD_COUNT_CHANGES_DAILY_SQL)
 
 
 def test_stream_join_matches_only_within_a_micro_batch(spark, sf001, scratch):
@@ -348,6 +342,24 @@ def test_call_ingest_restart_stores_each_call_once(spark, sf001, scratch):
     assert landed.count() + quarantined == whole.count()
 
 
+def test_late_first_records_stay_and_late_copies_go(spark, sf001, scratch):
+    tables, run_dir = f"{scratch}/tables", f"{scratch}/run"
+    # The newest calls come first, and the last file repeats calls of all days.
+    stage(sf001, "call_logs", tables, 4, sort_by=[("received_at", "descending")])
+    whole = calls.distinct_calls(spark.read.parquet(f"{sf001}/call_logs.parquet"))
+    again = whole.where("call_id % 3 = 0").toArrow()
+    pq.write_table(again, f"{tables}/call_logs.parquet/part-9.parquet")
+    landed = calls.call_log_ingest_horizon(spark, tables, run_dir, max_files_per_trigger=1)
+    assert rows_of(landed) == rows_of(whole.where(calls.call_problem().isNull()))
+    quarantined = spark.read.parquet(f"{run_dir}/quarantine")
+    assert landed.count() + quarantined.count() == whole.count()
+    batch = whole.where("received_at < '2026-03-03'").withColumn("day", utc_day("received_at"))
+    stored = recovery.UnitSink(f"{run_dir}/calls", "day")
+    looked_up = recovery.unseen_rows(batch, 9, "call_id", "day", stored)._jdf.queryExecution().toString()
+    assert "PartitionFilters" in looked_up and "day#" in looked_up.split("PartitionFilters")[1]
+    assert recovery.unseen_rows(batch, 9, "call_id", "day", stored, recovery.UnitSink(f"{run_dir}/quarantine", "day")).isEmpty()
+
+
 def test_compacted_state_equals_the_full_changelog(spark, sf001, scratch):
     from rillet.streaming.runner import EPOCH, compact_state, current_state, run_to_state
 
