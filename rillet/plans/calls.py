@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.operators import layout, rows, sketches
 from rillet.operators.cumulative import running_sum
@@ -20,7 +21,7 @@ from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.daily import DAY, utc_day
 from rillet.streaming.recovery import UnitSink, unseen_rows
 from rillet.streaming.runner import run_to_state, run_until_caught_up
-from rillet.streaming.stateful import keyed_state_counter
+from rillet.streaming.stateful import keyed_state
 
 CALL_COLUMNS = ["call_id", "caller", "callee", "call_time", "started_at", "received_at"]
 
@@ -243,7 +244,7 @@ def udf_stateful(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     """Calls per directed pair kept by a user state function across micro-batches."""
     run_dir = run_dir or new_run_dir(spark, "udf_stateful")
     calls = streamed_calls(stream_table(spark, tables_dir, "call_logs")).select("call_id", "caller", "callee")
-    counted = keyed_state_counter(calls, ["caller", "callee"], "calls")
+    counted = keyed_state(calls, ["caller", "callee"], T.StructType([T.StructField("calls", T.LongType())]))
     return run_to_state(spark, counted, ["caller", "callee"], run_dir)
 
 

@@ -28,7 +28,7 @@ from rillet.sources.batches import fixed_batches
 from rillet.sources.tables import read_table, stream_table, stream_text
 from rillet.streaming import recovery
 from rillet.streaming.daily import DAY, stream_days, utc_day
-from rillet.streaming.runner import run_to_state, run_until_caught_up
+from rillet.streaming.runner import EPOCH, replace_partition, run_to_state, run_until_caught_up
 
 LINE_COLUMNS = ["line_id", "line_no", "source", "line", "sent_at", "received_at"]
 
@@ -81,15 +81,16 @@ def word_count(
 
     Reads ``text_lines`` as a file stream with its declared schema, counts a
     re-sent line once, keeps the counts in checkpointed state (a rerun on the
-    same ``run_dir`` resumes without loss or double counting) and publishes
-    the counts each micro-batch changed.  Returns the final counts sorted by
-    count descending, then word.
+    same ``run_dir`` resumes without loss or double counting) and publishes all
+    counts, most frequent word first, after each micro-batch.  Returns the
+    final counts in the same order.
     """
     run_dir = run_dir or new_run_dir(spark, "word_count")
     stream = stream_table(spark, tables_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
     counts = word_counts_of(streamed_lines(stream).select("line"))
-    state = run_to_state(spark, counts, ["word"], run_dir)
-    return state.orderBy(F.desc("count"), F.asc("word"))
+    most_frequent = [F.desc("count"), F.asc("word")]
+    publish = lambda state, epoch: replace_partition(state.orderBy(*most_frequent), f"{run_dir}/published", EPOCH, epoch)
+    return run_to_state(spark, counts, ["word"], run_dir, publish=publish).orderBy(*most_frequent)
 
 
 def file_word_count(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -97,76 +97,28 @@ def run_to_state(
     run_dir: str,
     *,
     restarts: int = 0,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Run a streaming aggregate to the end of its input; returns its final state.
 
     The aggregate runs in ``update`` mode with its state checkpointed under
     ``run_dir``; every micro-batch appends the rows it changed to a changelog,
     and the final state is the newest row per key.  Running it again on the
-    same ``run_dir`` resumes from the checkpoint.
+    same ``run_dir`` resumes from the checkpoint.  ``publish`` gets the whole
+    state after each micro-batch.
     """
     values = [c for c in aggregated.columns if c not in keys]
     changes = f"{run_dir}/changes"
-    run_until_caught_up(
-        lambda: aggregated.writeStream.outputMode("update").foreachBatch(changelog_writer(changes)),
-        f"{run_dir}/checkpoint",
-        restarts=restarts,
-    )
     schema = T.StructType([*aggregated.schema.fields, T.StructField(EPOCH, T.LongType())])
-    return current_state(spark, run_dir, schema, keys)
-
-
-SNAPSHOTS = "snapshots"
-UPTO = "upto"
-
-
-def _newest_snapshot(spark: SparkSession, run_dir: str, schema: T.StructType):
-    """(epoch, rows) of the newest state snapshot of a run, or (None, None)."""
-    path = f"{run_dir}/{SNAPSHOTS}"
-    stored = read_stored(spark, path, T.StructType([*schema.fields, T.StructField(UPTO, T.LongType())]))
-    upto = stored.agg(F.max(UPTO)).first()[0]
-    if upto is None:
-        return None, None
-    return upto, stored.where(F.col(UPTO) == F.lit(upto)).drop(UPTO)
-
+    log_changes = changelog_writer(changes)
 
-def _state_rows(
-    spark: SparkSession, run_dir: str, schema: T.StructType, keys: list[str], upto: int | None = None
-) -> DataFrame:
-    """Newest row per key, with its epoch, from the newest snapshot and the changes after it."""
-    changes = read_stored(spark, f"{run_dir}/changes", schema)
-    snapshot_epoch, snapshot = _newest_snapshot(spark, run_dir, schema)
-    if snapshot is not None:
-        changes = snapshot.unionByName(changes.where(F.col(EPOCH) > F.lit(snapshot_epoch)))
-    if upto is not None:
-        changes = changes.where(F.col(EPOCH) <= F.lit(upto))
-    values = [f.name for f in schema.fields if f.name not in keys and f.name != EPOCH]
-    return latest_per_key(changes, keys, [*values, EPOCH])
-
-
-def current_state(spark: SparkSession, run_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest row per key of a run's changelog.
-
-    ``schema`` is the changelog's (values plus the epoch column).  When the
-    run has a snapshot (see :func:`compact_state`), only the snapshot and the
-    epochs after it are read; the epoch filter prunes changelog partitions.
-    """
-    return _state_rows(spark, run_dir, schema, keys).drop(EPOCH)
-
-
-def compact_state(spark: SparkSession, run_dir: str, schema: T.StructType, keys: list[str]) -> int | None:
-    """Write the run's current state as a snapshot; returns the epoch it covers.
+    def write(batch: DataFrame, epoch: int) -> None:
+        log_changes(batch, epoch)
+        if publish:
+            known = read_stored(batch.sparkSession, changes, schema).where(F.col(EPOCH) <= epoch)
+            publish(latest_per_key(known, keys, values), epoch)
 
-    Later reads start from the newest snapshot, so their cost follows the
-    state size plus the changes since, not the whole history.  Older
-    changelog partitions are left in place for the storage's retention
-    policy.
-    """
-    upto = read_stored(spark, f"{run_dir}/changes", schema).agg(F.max(EPOCH)).first()[0]
-    if upto is None:
-        return None
-    rows = _state_rows(spark, run_dir, schema, keys, upto)
-    rows.withColumn(UPTO, F.lit(upto).cast("long")).write.mode("append").partitionBy(UPTO).parquet(
-        f"{run_dir}/{SNAPSHOTS}"
+    run_until_caught_up(
+        lambda: aggregated.writeStream.outputMode("update").foreachBatch(write), f"{run_dir}/checkpoint", restarts=restarts
     )
-    return upto
+    return latest_per_key(read_stored(spark, changes, schema), keys, values)

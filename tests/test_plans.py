@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from rillet.plans import calls, people, requests, text, topics
+from rillet.plans import calls, counters, people, requests, text, topics
 from rillet.sources.batches import number_rows
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "AggregateInPandas")
@@ -33,6 +33,12 @@ def test_backfill_range_is_pushed_into_the_scan(spark, odd):
     assert "EqualTo(topic,area-heads)" in plan
 
 
+def test_committed_positions_are_pushed_into_the_scan(spark, odd):
+    plan = formatted(counters.source_resume_offsets(spark, odd))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "partition" in line]
+    assert any("GreaterThanOrEqual(offset," in line for line in pushed)
+
+
 def test_projection_prunes_the_scan(spark, odd):
     plan = formatted(calls.project_fields(spark, odd))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.plans import calls, counters, people, signups, text
 from rillet.session import read_stored
 from rillet.sources.batches import fixed_batches
 from rillet.sources.tables import stream_table
-from rillet.streaming import recovery
+from rillet.streaming import recovery, timers
 from rillet.streaming.daily import utc_day
-from rillet.streaming.runner import changelog_writer, latest_per_key, run_until_caught_up
+from rillet.streaming.runner import changelog_writer, latest_per_key, run_to_state, run_until_caught_up
+from rillet.streaming.stateful import keyed_state
 
 from .helpers import duck, rows_of, sql_rows
 
@@ -169,6 +173,40 @@ def test_timed_flush_over_several_micro_batches(spark, sf001, scratch):
     assert len(numbers) == spark.read.parquet(f"{sf001}/counter_log.parquet").where("number IS NOT NULL").count()
 
 
+def test_each_list_is_written_once_when_its_window_closes(spark, sf001, scratch):
+    tables, run = f"{scratch}/tables", f"{scratch}/run"
+    stage(sf001, "counter_log", tables, 4, sort_by="emitted_at")
+    stream = stream_table(spark, tables, "counter_log", max_files_per_trigger=1)
+    options = {"keys": ["partition"], "time_col": "emitted_at", "value_col": "number", "order_by": ["offset"]}
+    whole = timers.timed_flush(stream, run, **options)
+    written = recovery.UnitSink(f"{run}/lists").read(spark)
+    windows = written.select("partition", "window")
+    assert windows.count() == windows.distinct().count() > 0.7 * whole.count()
+    assert whole.count() > windows.count(), "the last windows wait until the stream ends"
+    # Made-up values for a window that closed long ago, and for one that still waits.
+    late = spark.read.parquet(f"{sf001}/counter_log.parquet").where("number is not null")
+    ends = late.orderBy("emitted_at").limit(1).union(late.orderBy(F.desc("emitted_at")).limit(1)).withColumns({"offset": F.lit(-1).cast("long"), "number": F.lit(7)})
+    ends.coalesce(1).write.mode("append").parquet(f"{tables}/counter_log.parquet")
+    after = {tuple(r[:2]): r[2] for r in rows_of(timers.timed_flush(stream, run, **options))}
+    before = {tuple(r[:2]): r[2] for r in rows_of(whole)}
+    changed = {k: v for k, v in after.items() if v != before[k]}
+    assert len(after) == len(before) and len(changed) == 2 and all(v == (7, *before[k]) for k, v in changed.items())
+
+
+def test_user_logic_keeps_its_own_values_per_key(spark, scratch):
+    def longest(before, rows):
+        best = rows.groupby("name", dropna=False, as_index=False)["age"].max()
+        return pd.concat([before, best]).groupby("name", dropna=False, as_index=False)["age"].max()
+
+    tables = f"{scratch}/people"
+    for people in ([("a", 3), (None, 9), ("b", 1)], [("a", 2), (None, 11)]):
+        spark.createDataFrame(people, "name string, age long").coalesce(1).write.mode("append").parquet(tables)
+        stream = spark.readStream.schema("name string, age long").parquet(tables)
+        kept = keyed_state(stream, ["name"], T.StructType([T.StructField("age", T.LongType())]), longest, buckets=2)
+        state = run_to_state(spark, kept, ["name"], f"{scratch}/run")
+    assert {tuple(r) for r in state.collect()} == {("a", 3), (None, 11), ("b", 1)}
+
+
 def test_timed_flush_keeps_rows_arriving_days_late(spark, odd, scratch):
     from rillet.streaming.timers import window_lists
 
@@ -360,49 +398,18 @@ def test_late_first_records_stay_and_late_copies_go(spark, sf001, scratch):
     assert recovery.unseen_rows(batch, 9, "call_id", "day", stored, recovery.UnitSink(f"{run_dir}/quarantine", "day")).isEmpty()
 
 
-def test_compacted_state_equals_the_full_changelog(spark, sf001, scratch):
-    from rillet.streaming.runner import EPOCH, compact_state, current_state, run_to_state
-
-    tables, run_dir = f"{scratch}/tables", f"{scratch}/run"
-    stage(sf001, "text_lines", tables, 4, last=1)
-    def counts():
-        schema = spark.read.parquet(f"{sf001}/text_lines.parquet").schema
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{tables}/text_lines.parquet")
-        return text.word_counts_of(text.streamed_lines(stream).select("line"))
-
-    run_to_state(spark, counts(), ["word"], run_dir)
-    schema = spark.read.parquet(f"{run_dir}/changes").schema
-    assert compact_state(spark, run_dir, schema, ["word"]) == 1
-    stage(sf001, "text_lines", tables, 4, first=2)
-    after = run_to_state(spark, counts(), ["word"], run_dir)
-    whole = text.word_counts_of(text.distinct_lines(spark, sf001, "line"))
-    assert rows_of(after) == rows_of(whole)
-    assert rows_of(current_state(spark, run_dir, schema, ["word"])) == rows_of(whole)
-    assert schema[EPOCH] is not None
-
-
-def test_reads_start_from_the_newest_of_several_snapshots(spark, sf001, scratch):
-    from rillet.streaming.runner import compact_state, current_state, run_to_state
-
-    tables, run_dir = f"{scratch}/tables", f"{scratch}/run"
-    schema = spark.read.parquet(f"{sf001}/people.parquet").schema
-
-    def totals():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{tables}/people.parquet")
-        return stream.groupBy((F.col("seq") % 3).alias("bucket")).agg(F.sum(F.col("age").cast("long")).alias("ages"))
-
-    stage(sf001, "people", tables, 3, last=0)
-    run_to_state(spark, totals(), ["bucket"], run_dir)
-    changelog = spark.read.parquet(f"{run_dir}/changes").schema
-    assert compact_state(spark, run_dir, changelog, ["bucket"]) == 0
-    stage(sf001, "people", tables, 3, first=1, last=1)
-    run_to_state(spark, totals(), ["bucket"], run_dir)
-    assert compact_state(spark, run_dir, changelog, ["bucket"]) == 1
-    stage(sf001, "people", tables, 3, first=2)
-    final = run_to_state(spark, totals(), ["bucket"], run_dir)
-    people = spark.read.parquet(f"{sf001}/people.parquet")
-    whole = people.groupBy((F.col("seq") % 3).alias("bucket")).agg(F.sum(F.col("age").cast("long")).alias("ages"))
-    assert rows_of(final) == rows_of(whole) == rows_of(current_state(spark, run_dir, changelog, ["bucket"]))
+def test_word_counts_are_published_in_order_after_each_micro_batch(spark, sf001, scratch):
+    tables, run = f"{scratch}/tables", f"{scratch}/run"
+    stage(sf001, "text_lines", tables, 3)
+    final = [tuple(r) for r in text.word_count(spark, tables, run, max_files_per_trigger=1).collect()]
+    seen = []
+    for epoch in range(3):
+        seen.append(f"{tables}/text_lines.parquet/part-{epoch:03d}.parquet")
+        counts = text.word_counts_of(spark.read.parquet(*seen).dropDuplicates(["line_id"])).collect()
+        files = sorted(glob.glob(f"{run}/published/_epoch={epoch}/*.parquet"))
+        published = [tuple(r.values()) for f in files for r in pq.ParquetFile(f).read().to_pylist()]
+        assert published == sorted(map(tuple, counts), key=lambda r: (-r[1], r[0]))
+    assert published == final
 
 
 @pytest.mark.parametrize(
