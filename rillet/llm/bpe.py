@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+
 #: A worker forgets its tables when they hold this many entries.
 MAX_STATES = 200_000
 MAX_PAIRS = 300_000
@@ -166,3 +168,71 @@ class Transducer:
             tokens.append(ends[i - 1])
             i -= len(tokens[-1])
         return tokens[::-1]
+
+
+class WordMerger:
+    """Byte-pair encoding of many short words at once: all words take one merge per step.
+
+    Symbols are the pieces of a vocabulary, each with a rank, and the characters
+    that pieces consist of.  Any two neighbours whose joint text is a piece merge.
+    """
+
+    NONE = np.iinfo(np.int32).max
+
+    def __init__(self, ranks: dict[str, int]):
+        self.pieces = list(dict.fromkeys([*ranks, *(c for piece in ranks for c in piece)]))
+        number = {piece: k for k, piece in enumerate(self.pieces)}
+        # One symbol stands for no merge and for the places after a word, those beyond it for characters outside the vocabulary.
+        self.other = len(self.pieces)
+        self.of_character = np.arange(0x110000, dtype=np.int32) + self.other + 1
+        self.base = self.other + 1 + len(self.of_character)
+        for piece, k in number.items():
+            if len(piece) == 1:
+                self.of_character[ord(piece)] = k
+        pairs = {
+            number[piece[:at]] * self.base + number[piece[at:]]: number[piece]
+            for piece in ranks
+            for at in range(1, len(piece))
+            if piece[:at] in number and piece[at:] in number
+        }
+        keys = np.array(sorted(pairs), np.int64)
+        self.keys, self.merged = np.r_[keys, -1], np.array([*(pairs[k] for k in keys.tolist()), self.other], np.int32)
+        self.rank = np.full(self.other + 1, self.NONE, np.int32)
+        self.rank[[number[p] for p in ranks]] = list(ranks.values())
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The symbol that each pair merges into, or ``other``."""
+        wanted = left.astype(np.int64) * self.base + right
+        at = np.searchsorted(self.keys[:-1], wanted)
+        return np.where(self.keys[at] == wanted, self.merged[at], np.int32(self.other))
+
+    def text(self, symbol: int) -> str:
+        return self.pieces[symbol] if symbol < self.other else chr(symbol - self.other - 1)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of each word, one word per row, and how many there are."""
+        counts = np.array([len(w) for w in words])
+        width = int(counts.max()) + 1
+        symbols = np.full((len(words), width), self.other, np.int32)
+        characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        symbols[np.arange(width) < counts[:, None]] = self.of_character[characters]
+        into = np.full((len(words), width), self.other, np.int32)
+        into[:, :-1] = self._joined(symbols[:, :-1], symbols[:, 1:])
+        rows, out, places = np.arange(len(words)), symbols.copy(), np.arange(width)
+        while len(rows):
+            at = self.rank[into].argmin(1)
+            new = into[np.arange(len(rows)), at]
+            more = new != self.other
+            if not more.all():
+                out[rows[~more]] = symbols[~more]
+                rows, symbols, into, at, new = rows[more], symbols[more], into[more], at[more], new[more]
+            counts[rows] -= 1
+            # What stands after the merged pair moves one place to the left.
+            each = np.arange(len(rows))
+            source = np.minimum(places + (places > at[:, None]), width - 1) + width * each[:, None]
+            symbols, into = symbols.take(source), into.take(source)
+            symbols[each, at] = new
+            into[each, at] = self._joined(new, symbols[each, np.minimum(at + 1, width - 1)])
+            before = np.flatnonzero(at)
+            into[before, at[before] - 1] = self._joined(symbols[before, at[before] - 1], new[before])
+        return out, counts

@@ -17,14 +17,17 @@ items, are compared with the items in three steps.
 Windows far from any unedited run of an item's words are skipped: with few
 enough edits a run of a certain length always stays whole, so none is lost.
 
-Words are runs of letters and digits in lower case.  Null texts and texts
-without words hold no item.  Items with under five words are left out, as they
-occur by chance.  The result has no rows for clean documents.
+Words are runs of letters and digits in lower case; in scripts written without
+spaces each character is a word.  Null texts and texts without words hold no
+item.  Items with under five words are found where they occur unchanged.  As
+they also occur by chance, a document isn't dropped for them.  The result has no
+rows for clean documents.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -34,11 +37,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.words import word_codes
+from rillet.llm.words import spans, word_codes
 
 MAX_EDIT_SHARE = 0.2
 TARGET_RECALL = 0.98
-MIN_ITEM_WORDS = 5
+#: Shorter items allow no edit and are searched for as they are.
+MIN_EDITED_WORDS = 5
 SAMPLED = 3
 #: Items searched for in one pass over the documents; more items take more passes.
 ITEMS_AT_ONCE = 20_000
@@ -46,6 +50,15 @@ ITEMS_AT_ONCE = 20_000
 RESULT = "item_id long, first_word int, end_word int, edits int"
 
 
+#: Thai to Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def item_words(texts: list[str | None]) -> list[np.ndarray]:
+    """A hash of each word of each text."""
+    return word_codes([UNSPACED.sub(r" \g<0> ", t) if t and not t.isascii() else t for t in texts])
+
+
 def allowed_edits(n_words: int) -> int:
     return int(MAX_EDIT_SHARE * n_words)
 
@@ -148,12 +161,33 @@ class ItemClass:
                     yield int(item), int(starts[k])
 
 
+class ShortItems:
+    """Items of the same few words in number, found where they occur unchanged."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.n_words = len(items[0][1])
+        codes = np.array([spans(words, self.n_words)[0] for _, words in items])
+        self.order = np.argsort(codes, kind="stable")
+        self.codes, self.ids = codes[self.order], [items[k][0] for k in self.order]
+
+    def find(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(item id, first word, end, edits) of the first place of each item."""
+        codes, places = np.unique(spans(words, self.n_words), return_index=True)
+        at = np.minimum(np.searchsorted(codes, self.codes), max(0, len(codes) - 1))
+        for k in np.flatnonzero(codes[at] == self.codes) if len(codes) else ():
+            first = int(places[at[k]])
+            yield self.ids[k], first, first + self.n_words, 0
+
+
 class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], seed: int = 1):
-        classes = defaultdict(list)
-        for (item_id, _), words in zip(items, word_codes([t for _, t in items])):
-            if len(words) >= MIN_ITEM_WORDS:
+        classes, short = defaultdict(list), defaultdict(list)
+        for (item_id, _), words in zip(items, item_words([t for _, t in items])):
+            if len(words) >= MIN_EDITED_WORDS:
                 classes[len(words).bit_length()].append((item_id, words))
+            elif len(words):
+                short[len(words)].append((item_id, words))
+        self.short = [ShortItems(members) for members in short.values()]
         random = np.random.default_rng(seed)
         self.classes = [ItemClass(members, random) for members in classes.values()]
 
@@ -161,7 +195,7 @@ class ItemIndex:
         """(document, item id, first word, end, edits) of each item in each document, at its closest place."""
         words = np.concatenate([np.zeros(0, np.uint64), *documents])
         ends = np.cumsum([len(d) for d in documents])
-        out = []
+        out = [(k, *found) for members in self.short for k, document in enumerate(documents) for found in members.find(document)]
         for members in self.classes:
             places = defaultdict(set)
             for item, start in members.candidates(words):
@@ -198,10 +232,10 @@ def _groups(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         group.append(text)
         size += len(text or "")
         if size >= CHARS_AT_ONCE:
-            yield first, word_codes(group)
+            yield first, item_words(group)
             first, group, size = row + 1, [], 0
     if group:
-        yield first, word_codes(group)
+        yield first, item_words(group)
 
 
 def _search(documents: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
@@ -231,6 +265,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame, items_at_once: int =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns.  A repeated doc_id goes if any of its rows does."""
-    found = find_items(documents, benchmark).select(F.col("doc_id").alias("_found")).distinct()
+    """The documents that hold no benchmark item of five words or more, with all their columns.
+
+    A repeated doc_id goes if any of its rows does.
+    """
+    found = find_items(documents, benchmark).where((F.col("edits") > 0) | (F.col("end_word") - F.col("first_word") >= MIN_EDITED_WORDS)).select(F.col("doc_id").alias("_found")).distinct()
     return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")

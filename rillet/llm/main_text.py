@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,7 +42,10 @@ MIN_PAGES = 5
 CONTENT_WEIGHT = 0.9
 HOST_SHARES = 64
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+#: Quotes hold an attribute's value only right after "=", and if what follows them can follow a value.
+#: All other quotes are strays, so that one apostrophe doesn't swallow the text after it.
+ATTRIBUTES = r"""(?:[^>"'=]++|=\s*+(?:"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>])|[^\s>"'][^\s>]*+)?+|["'])*+"""
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>|<[!?/][^>]*+>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is not text.
@@ -53,6 +57,8 @@ ASIDE_NAMES = set(
     "disqus footer header login masthead menu modal nav navbar navigation newsletter notice popup promo related search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget complementary".split()
 )
+#: Names of adverts within a line of text.
+ADVERT_NAMES = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
 MAIN_TAGS = {"article", "main"}
 #: Elements that hold the article whatever their names are, and so do those around them.
 HOLDER_TAGS = MAIN_TAGS | {"html", "body"}
@@ -87,14 +93,28 @@ def _role(tag: str, named: int, outer: int) -> int:
     return MAIN if tag in MAIN_TAGS else UNKNOWN
 
 
-def page_blocks(page: str) -> list[tuple[str, int, str]]:
-    """(path, purpose, text) of each block of text, in page order."""
-    blocks: list[tuple[str, int, str]] = []
-    # Tag, path and number of each open element; tag, names' meaning and outer element of all elements.
-    stack: list[tuple[str, str, int]] = [("", "", 0)]
+def _names(attributes: str) -> tuple[str, str]:
+    """The attributes that name an element, in order, and the names in them."""
+    found = list(NAMES.finditer(attributes)) if "=" in attributes else []
+    return " ".join(sorted(m[0].lower() for m in found)), " ".join(m[1] or m[2] or m[3] or "" for m in found).lower()
+
+
+def _node(outer: int, element: str) -> int:
+    """The number of a node in the style tree: a hash of its own element and of those around it."""
+    return xxhash.xxh3_64_intdigest(f"{outer}/{element}") - (1 << 63)
+
+
+def page_blocks(page: str) -> list[tuple[int, int, str]]:
+    """(node, purpose, text) of each block of text, in page order."""
+    blocks: list[tuple[int, int, str]] = []
+    # Tag, node and number of each open element; tag, names' meaning and outer element of all elements.
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]
     elements: list[tuple[str, int, int]] = [("", UNKNOWN, 0)]
+    open_tags: Counter[str] = Counter()
     holders = {0}
     line: list[str] = []
+    # An advert within a line: its tag, how many such tags are open in it, and the depth of the element around it.
+    advert: tuple[str, int, int] | None = None
 
     def end_block() -> None:
         if line:
@@ -102,64 +122,78 @@ def page_blocks(page: str) -> list[tuple[str, int, str]]:
                 blocks.append((stack[-1][1], stack[-1][2], text))
             line.clear()
 
-    at = 0
+    def close(depth: int) -> None:
+        open_tags.subtract(tag for tag, _, _ in stack[depth:])
+        del stack[depth:]
+
+    # No tag ends after the last ">".
+    at, last = 0, page.rfind(">") + 1
     while at < len(page):
-        token = TOKEN.search(page, at)
-        line.append(page[at : token.start() if token else len(page)])
+        token = TOKEN.search(page, at, last)
+        if not advert:
+            line.append(page[at : token.start() if token else len(page)])
         if token is None:
             break
         at = token.end()
         tag = (token[2] or "").lower()
         if not tag:
+            if token[0].startswith("<!--") and not token[0].endswith("-->"):
+                break
             continue
         if tag in RAW:
             if not token[1]:
-                close = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
-                at = close.start() if close else len(page)
+                end = re.compile(f"</{re.escape(tag)}", re.I).search(page, at)
+                at = end.start() if end else len(page)
             continue
         if tag in INLINE:
-            if tag == "br":
+            if advert:
+                if tag == advert[0]:
+                    n_open = advert[1] + (-1 if token[1] else 1)
+                    advert = (tag, n_open, advert[2]) if n_open else None
+            elif tag == "br":
                 line.append(" ")
+            elif not token[1] and tag not in VOID and not ADVERT_NAMES.isdisjoint(_names(token[3])[1].split()):
+                advert = (tag, 1, len(stack))
             continue
         end_block()
         if tag in VOID:
             continue
-        if token[1] or tag in SELF_CLOSING:
+        if open_tags[tag] and (token[1] or tag in SELF_CLOSING):
             # Lists and tables hold their own items, so an item doesn't close one outside.
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
                 if not token[1] and stack[depth][0] in ("ul", "ol", "table", "dl"):
                     break
+        if advert and len(stack) < advert[2]:
+            advert = None
         if not token[1]:
             if tag == "body":
-                del stack[1:]
-            found = list(NAMES.finditer(token[3]))
-            names = " ".join(sorted(m[0].lower() for m in found))
+                close(1)
+            attributes, names = _names(token[3])
             number = len(elements)
             # An article within an article is a comment on it or the like, so what is around it may still be an aside.
-            if tag in HOLDER_TAGS and not (tag == "article" and any(t == "article" for t, _, _ in stack)):
+            if tag in HOLDER_TAGS and not (tag == "article" and open_tags["article"]):
                 holders.add(number)
                 for _, _, outer in reversed(stack):
                     if outer in holders:
                         break
                     holders.add(outer)
-            elements.append((tag, _named(" ".join(m[1] or m[2] or m[3] or "" for m in found).lower()) if found else UNKNOWN, stack[-1][2]))
-            stack.append((tag, f"{stack[-1][1]}/{tag} {names}".rstrip(), number))
+            elements.append((tag, _named(names) if names else UNKNOWN, stack[-1][2]))
+            stack.append((tag, _node(stack[-1][1], f"{tag} {attributes}"), number))
+            open_tags[tag] += 1
     end_block()
     purposes = [UNKNOWN]
     for number, (tag, named, outer) in enumerate(elements[1:], 1):
         purposes.append(_role(tag, UNKNOWN if number in holders else named, purposes[outer]))
-    return [(path, purposes[number], text) for path, number, text in blocks]
+    return [(node, purposes[number], text) for node, number, text in blocks]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = pa.struct([("node", pa.int64()), ("purpose", pa.int8()), ("text", pa.string())])
-    node = lambda path: xxhash.xxh3_64_intdigest(path) - (1 << 63)
     for batch in batches:
-        parsed = ([(node(p), r, t) for p, r, t in page_blocks(x.as_py() or "")] for x in batch.column("html"))
-        blocks = [[{"node": n, "purpose": r, "text": t} for n, r, t in page] for page in parsed]
+        blocks = [[{"node": n, "purpose": r, "text": t} for n, r, t in page_blocks(x.as_py() or "")] for x in batch.column("html")]
         yield pa.record_batch([*batch.columns[:3], pa.array(blocks, pa.list_(block))], ["page_id", "url", "host", "blocks"])
 
 
@@ -176,10 +210,9 @@ def node_importance(parsed: DataFrame) -> DataFrame:
         .where(F.size("blocks") > 0)
         .distinct()
     )
-    per_page = plain.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: b["node"]))).alias("node"), "blocks")
-    styles = per_page.select("host", "node", F.size(F.filter("blocks", lambda b: b["node"] == F.col("node"))).cast("long").alias("value"))
+    styles = plain.select("host", "page", F.explode("blocks.node").alias("node")).groupBy("host", "page", "node").agg(F.count("*").alias("value"))
     texts = plain.select("host", F.explode(F.array_distinct("blocks")).alias("b"))
-    features = styles.withColumn("style", F.lit(True)).union(texts.select("host", "b.node", "b.value", F.lit(False)))
+    features = styles.drop("page").withColumn("style", F.lit(True)).union(texts.select("host", "b.node", "b.value", F.lit(False)))
     counted = features.groupBy("host", "node", "style", "value").count()
     n, style = F.col("count"), F.col("style")
     summed = counted.groupBy("host", "node").agg(

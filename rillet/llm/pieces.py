@@ -9,7 +9,7 @@ start leads to which token that crosses its end.  The matrices are combined by
 max-plus products, which are associative, in a prefix scan; then each chunk is
 traced back by itself between the tokens found at its borders.  Where a word
 begins, no token crosses, so the middle of a chunk needs no matrix: its words
-are encoded one by one by a transducer (see ``bpe``).
+are merged pair by pair, all new words of many texts together (see ``bpe``).
 
 Null texts count as empty and have no ids.  Characters outside the vocabulary
 become one id per byte.  Every input row gives one output row.
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,11 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from rillet.llm.bpe import MAX_UNITS, Transducer
+from rillet.llm.bpe import MAX_UNITS, Transducer, WordMerger
 
 CHUNK_CHARS = 16_384
+#: Words up to this length are merged together, so many at once, and remembered.
+KEPT_CHARS, WORDS_AT_ONCE = 64, 20_000
 SPACE = "▁"
 WORDS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORD_START = regex.compile(f"(?<=[^{SPACE}])(?={SPACE})")
@@ -65,8 +67,9 @@ class PieceCodec:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         scores = {model.id_to_piece(i): -model.get_score(i) for i in plain}
         self.transducer = Transducer(set(self.ids), lambda a, b: scores.get(a + b), counting=False)
-        self.of_byte = {i: b for b, i in self.bytes.items()}
-        self.texts = {i: t.replace(SPACE, " ").encode() for t, i in self.ids.items()} | {i: bytes((b,)) for b, i in self.bytes.items()}
+        order = {piece: k for k, piece in enumerate(sorted(scores, key=scores.get))}
+        self.merger = WordMerger(order)
+        self.piece_ids = np.array([self.ids.get(p, -1) for p in self.merger.pieces] + [-1], np.int32)
         self.words: dict[str, bytes] = {}
 
     def _ids(self, tokens: Iterable[str]) -> bytes:
@@ -79,18 +82,29 @@ class PieceCodec:
                 out.extend(self.bytes[b] for b in t.encode())
         return np.array(out, np.int32).tobytes()
 
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode the words not known yet, up to ``KEPT_CHARS`` long."""
+        if len(self.words) >= MAX_UNITS:
+            self.words.clear()
+        new = sorted({w for w in words if len(w) <= KEPT_CHARS and w not in self.words}, key=len)
+        for part in (new[i : i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE)):
+            symbols, counts = self.merger.encode(part)
+            ids = self.piece_ids[np.minimum(symbols, self.merger.other)]
+            # Characters outside the vocabulary have no id of their own.
+            whole = ((ids >= 0) | (np.arange(ids.shape[1]) >= counts[:, None])).all(1).tolist()
+            texts = lambda k: map(self.merger.text, symbols[k, : counts[k]].tolist())
+            encoded = (ids[k, :n].tobytes() if whole[k] else self._ids(texts(k)) for k, n in enumerate(counts.tolist()))
+            self.words.update(zip(part, encoded))
+
     def _words(self, text: str) -> bytes:
         """Ids of a stretch that begins and ends with whole words."""
-        known, out = self.words, []
-        for word in WORDS.findall(text):
-            if (ids := known.get(word)) is None:
-                if len(known) >= MAX_UNITS:
-                    known.clear()
-                ids = self._ids(self.transducer.encode(word))
-                if len(word) <= 64:
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        words = WORDS.findall(text)
+        try:
+            return b"".join(map(self.words.__getitem__, words))
+        except KeyError:
+            self.learn(words)
+        known = self.words.get
+        return b"".join(known(w) or self._ids(self.transducer.encode(w)) for w in words)
 
     def _steps(self, text: str, start: Node, stop: int) -> dict[Node, Node]:
         """Every token reachable from ``start``, with the one before it; those that end at ``stop`` or later aren't left."""
@@ -154,6 +168,14 @@ class PieceCodec:
         tail = self._trace(text, (middle[1], None), stop, end)
         return self._ids(head) + self._words(text[middle[0] : middle[1]]) + self._ids(tail)
 
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; new words of all short texts are encoded together."""
+        words = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if 0 < len(t) < CHUNK_CHARS else () for t in texts]
+        self.learn(chain.from_iterable(words))
+        known = self.words
+        whole = (b"".join(map(known.__getitem__, w)) if w and known.keys() >= set(w) else self._encode(t) for w, t in zip(words, texts))
+        return [np.frombuffer(ids, np.int32) for ids in whole]
+
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self._encode(text), np.int32)
 
@@ -177,6 +199,18 @@ class PieceCodec:
         borders.reverse()
         return b"".join(self.backtrace(text, a, b, e, x) for (a, b), e, x in zip(chunks, borders, borders[1:]))
 
+
+
+class PieceTexts:
+    """The text of each id; far smaller than what encoding needs."""
+
+    def __init__(self, path: str):
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        text = lambda i: bytes((int(model.id_to_piece(i)[3:5], 16),)) if model.is_byte(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
+        self.texts = [text(i) for i in range(len(model))]
+
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -186,6 +220,11 @@ def _codec(name: str) -> PieceCodec:
     return PieceCodec(SparkFiles.get(name))
 
 
+@cache
+def _texts(name: str) -> PieceTexts:
+    return PieceTexts(SparkFiles.get(name))
+
+
 def _shipped(df: DataFrame, model: str) -> str:
     """Send the model file to the executors; its name there."""
     df.sparkSession.sparkContext.addFile(model)
@@ -197,7 +236,7 @@ def encode_batches(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         codec = _codec(name)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                ids = pa.array([codec.encode(t.as_py() or "") for t in part.column("text")], pa.list_(pa.int32()))
+                ids = pa.array(codec.encode_all([t or "" for t in part.column("text").to_pylist()]), pa.list_(pa.int32()))
                 yield pa.record_batch([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     return run
@@ -205,7 +244,7 @@ def encode_batches(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 def decode_batches(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(name)
+        codec = _texts(name)
         for batch in batches:
             texts = [codec.decode(i.values.to_pylist() if i.is_valid else ()) for i in batch.column("ids")]
             rest = [c for c in batch.schema.names if c != "text"]

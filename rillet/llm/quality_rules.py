@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import let
+from rillet.llm.tables import let, stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -195,7 +195,8 @@ def fit_rules(documents: DataFrame, labels: DataFrame, max_rows: int = LABELLED_
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # Stored first: Spark would otherwise work out the statistics of all documents before it picks the labelled ones.
+    labelled = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
     measured = labelled.select("doc_id", "_quality", text_statistics(F.col("text")).alias("s"))
     usable = measured.where(~base_failed(F.col("s")))
     rows = sorted(usable.select("doc_id", "_quality", *(f(F.col("s")).alias(k) for k, f in RATIOS.items())).collect())

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.fm_index import FMIndex
 from rillet.llm.tables import stored
-from rillet.llm.words import FILLED_BYTES, byte_codes, slices
+from rillet.llm.words import FILLED_BYTES, byte_codes, slices, spans
 
 WINDOW_WORDS = 50
 #: Words of the runs whose least hash names a window.
@@ -42,27 +42,6 @@ STRETCH, ROW = 4096, 256
 #: Words of the stretches indexed, and of those searched for, in one shard.
 SHARD_WORDS = 250_000
 
-_PRIME = np.uint64(0x9E3779B97F4A7C15)
-
-
-def spans(codes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of the ``n`` codes at each place."""
-
-    def joined(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
-        size = max(0, len(b) - distance)
-        both = (a[:size] ^ (a[:size] >> np.uint64(31))) * _PRIME + b[distance:]
-        return both ^ (both >> np.uint64(29))
-
-    out, covered, power, length = None, 0, codes, 1
-    while True:
-        if n & length:
-            out = power if out is None else joined(out, power, covered)
-            covered += length
-        if covered == n:
-            return out[: max(0, len(codes) - n + 1)]
-        power, length = joined(power, power, length), length * 2
-
-
 def least(values: np.ndarray, n: int) -> np.ndarray:
     """The least of the ``n`` values at each place."""
     length = 1

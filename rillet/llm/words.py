@@ -19,6 +19,7 @@ CHARS_AT_ONCE = 1_000_000
 TEXTS_AT_ONCE = 1000
 
 _BASE = 0x9E3779B97F4A7C15
+_PRIME = np.uint64(_BASE)
 _BLOCK = 1 << 16
 
 
@@ -67,6 +68,24 @@ def _long_code(word: np.ndarray) -> np.uint64:
     return total[0]
 
 
+def spans(codes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` codes at each place."""
+
+    def joined(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
+        size = max(0, len(b) - distance)
+        both = (a[:size] ^ (a[:size] >> np.uint64(31))) * _PRIME + b[distance:]
+        return both ^ (both >> np.uint64(29))
+
+    out, covered, power, length = None, 0, codes, 1
+    while True:
+        if n & length:
+            out = power if out is None else joined(out, power, covered)
+            covered += length
+        if covered == n:
+            return out[: max(0, len(codes) - n + 1)]
+        power, length = joined(power, power, length), length * 2
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
     """Consecutive texts, at most ``TEXTS_AT_ONCE`` and about ``CHARS_AT_ONCE`` characters, with the place of the first."""
     first, part, size = 0, [], 0

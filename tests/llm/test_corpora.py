@@ -130,6 +130,15 @@ def test_edited_items_are_found_and_clean_documents_left_alone(spark):
     assert find_items(docs, benchmark.limit(0)).isEmpty() and find_items(docs.limit(0), benchmark).isEmpty()
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    items = [(1, "Blue Whale"), (2, "什么是机器学习，请举一个简单的例子说明"), (3, "ok"), (4, "two word item here")]
+    texts = ["the blue, whale! blue whale", "他问：什么是机器学习，请举两个简单的例子说明。", "ok", "two word item", None, "机器学习"]
+    found = find_items(frame(spark, [*enumerate(texts)]), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.edits) for r in found} == {(0, 1, 1, 0), (1, 2, 3, 1), (2, 3, 0, 0)}
+    clean = drop_contaminated(frame(spark, [*enumerate(texts)]), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(r.doc_id for r in clean.collect()) == [0, 2, 3, 4, 5]
+
+
 def labelled(spark, n: int):
     """Made-up good prose, and bad texts full of symbols."""
     texts = [(i, prose(R.randint(40, 200)) if i % 4 else " # ".join(prose(60).split())) for i in range(n)]

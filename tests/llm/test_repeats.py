@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.llm.fm_index import FMIndex
-from rillet.llm.repeats import least, remove_repeats, spans
+from rillet.llm.repeats import least, remove_repeats
+from rillet.llm.words import spans
 
 
 def plain_removal(documents: list[tuple], window: int) -> list[tuple]:
