@@ -279,6 +279,10 @@ FROM loads WHERE n > 0 GROUP BY 1
 """
 
 
+#: About 7,900 years.
+MAX_CALL_SECONDS = 2.5e11
+
+
 def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each hour, the most calls in progress at any start of a call, and the first such moment.
 
@@ -287,7 +291,8 @@ def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     it, so no task sorts more than one minute.
     """
     calls = read_table(spark, tables_dir, "call_logs").select("call_id", "started_at", "call_time").distinct()
-    length = F.round(F.col("call_time") * 1_000_000)
+    # No call ends after the last moment that a timestamp can hold.
+    length = F.round(F.least(F.col("call_time"), F.lit(MAX_CALL_SECONDS)) * 1_000_000)
     finite = ~F.isnan("call_time") & (F.abs("call_time") < float("inf")) & (length > 0)
     start = F.unix_micros("started_at")
     ends = calls.where(finite).select(start.alias("start"), (start + length.cast("long")).alias("end"))
