@@ -191,28 +191,26 @@ def page_blocks(page: str) -> list[tuple[int, int, str]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("node", pa.int64()), ("purpose", pa.int8()), ("text", pa.string())])
+    """Adds to each page its blocks; ``alike`` is the number of a page's blocks that the style tree has under the same node."""
+    block = pa.struct([("node", pa.int64()), ("purpose", pa.int8()), ("alike", pa.int64()), ("text", pa.string())])
     for batch in batches:
-        blocks = [[{"node": n, "purpose": r, "text": t} for n, r, t in page_blocks(x.as_py() or "")] for x in batch.column("html")]
-        yield pa.record_batch([*batch.columns[:3], pa.array(blocks, pa.list_(block))], ["page_id", "url", "host", "blocks"])
+        out = []
+        for page in batch.column("html"):
+            blocks = page_blocks(page.as_py() or "")
+            alike = Counter(node for node, purpose, _ in blocks if purpose in (UNKNOWN, DOUBTFUL))
+            out.append([{"node": n, "purpose": p, "alike": alike[n], "text": t} for n, p, t in blocks])
+        yield pa.record_batch([*batch.columns[:3], pa.array(out, pa.list_(block))], ["page_id", "url", "host", "blocks"])
 
 
 def node_importance(parsed: DataFrame) -> DataFrame:
     """(host, node, importance) of the nodes without a stated purpose that enough pages of a host share."""
-    hashed = lambda b: F.struct(b["node"].alias("node"), F.xxhash64(b["text"]).alias("value"))
+    style = lambda b: F.struct(b["node"].alias("node"), F.lit(True).alias("style"), b["alike"].alias("value"))
+    content = lambda b: F.struct(b["node"].alias("node"), F.lit(False).alias("style"), F.xxhash64(b["text"]).alias("value"))
+    decided = F.filter("blocks", lambda b: b["purpose"].isin(UNKNOWN, DOUBTFUL))
     # Adverts and comments may differ between copies of a page, so they don't tell pages apart.
-    plain = (
-        parsed.select(
-            "host",
-            F.xxhash64(F.filter("blocks", lambda b: b["purpose"] != ASIDE)).alias("page"),
-            F.transform(F.filter("blocks", lambda b: b["purpose"].isin(UNKNOWN, DOUBTFUL)), hashed).alias("blocks"),
-        )
-        .where(F.size("blocks") > 0)
-        .distinct()
-    )
-    styles = plain.select("host", "page", F.explode("blocks.node").alias("node")).groupBy("host", "page", "node").agg(F.count("*").alias("value"))
-    texts = plain.select("host", F.explode(F.array_distinct("blocks")).alias("b"))
-    features = styles.drop("page").withColumn("style", F.lit(True)).union(texts.select("host", "b.node", "b.value", F.lit(False)))
+    page = F.xxhash64(F.filter("blocks", lambda b: b["purpose"] != ASIDE)).alias("page")
+    features = parsed.select("host", page, F.explode(F.concat(F.transform(decided, style), F.transform(decided, content))).alias("f"))
+    features = features.select("host", "page", "f.*").distinct()
     counted = features.groupBy("host", "node", "style", "value").count()
     n, style = F.col("count"), F.col("style")
     summed = counted.groupBy("host", "node").agg(
@@ -230,7 +228,7 @@ def node_importance(parsed: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars): the main text of each page, its blocks parted by blank lines."""
     kind = pages.schema["page_id"].dataType.simpleString()
-    schema = f"page_id {kind}, url string, host string, blocks array<struct<node:long,purpose:tinyint,text:string>>"
+    schema = f"page_id {kind}, url string, host string, blocks array<struct<node:long,purpose:tinyint,alike:long,text:string>>"
     parsed = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), "html").mapInArrow(_parse, schema)
     noise = node_importance(parsed).where(F.col("importance") < MIN_IMPORTANCE).groupBy("host").agg(F.collect_set("node").alias("noise"))
     # One host may hold a large part of all pages: its pages are spread over several keys, its short list is copied to each.
