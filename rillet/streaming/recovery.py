@@ -123,14 +123,21 @@ def number_new_rows(batch: DataFrame, number: int, run_dir: str, keys: list[str]
     """The rows of a micro-batch that no earlier one held, cut into batches of ``size`` in the order of ``keys``.
 
     Numbering goes on where the earlier micro-batches ended, so a batch may
-    span two of them.  Their keys are kept beside the run; a replayed
-    micro-batch looks only at those before it and gets the same numbers.
+    span two of them.  Batches follow the order of the whole table if files
+    arrive in the order of ``keys``; otherwise they follow it within each
+    micro-batch.  Keys and numbers of rows are kept beside the run; a replayed
+    micro-batch looks only at those before it and gets the same numbers.  The
+    look is limited to the range of the new keys, which the stored files are
+    sorted by, so its cost does not grow with the history.
     """
-    landed = UnitSink(f"{run_dir}/landed")
-    names = batch.select(*keys)
-    earlier = landed.units(batch.sparkSession, names.schema).where(F.col(UNIT) < number).select(*keys)
-    start = earlier.count()
-    fresh = batch.join(earlier, keys, "left_anti") if start else batch
-    numbered = number_rows(fresh, keys, "_position")
+    landed, sizes = UnitSink(f"{run_dir}/landed"), UnitSink(f"{run_dir}/landed_sizes")
+    spark, names, before = batch.sparkSession, batch.select(*keys), F.col(UNIT) < number
+    start = sizes.units(spark, spark.range(0).select(F.col("id").alias("n")).schema).where(before).agg(F.sum("n")).first()[0] or 0
+    low, high = names.agg(F.min(keys[0]), F.max(keys[0])).first()
+    if start and low is not None:
+        near = landed.units(spark, names.schema).where(before & (F.col(keys[0]) >= F.lit(low)) & (F.col(keys[0]) <= F.lit(high)))
+        batch = batch.join(near.select(*keys), keys, "left_anti")
+    numbered = number_rows(batch, keys, "_position")
     landed(numbered.select(*keys), number)
+    sizes(numbered.agg(F.count(F.lit(1)).alias("n")), number)
     return numbered.withColumn("_position", F.col("_position") + start).withColumn("batch_id", integer_div("_position", size)).drop("_position")

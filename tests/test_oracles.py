@@ -33,6 +33,7 @@ CASES = [
     (signups.batch_join, signups.BATCH_JOIN_SQL),
     (signups.merge_streams, signups.MERGE_SQL),
     (calls.call_log_ingest, calls.CALL_LOG_INGEST_SQL),
+    (calls.call_log_ingest_horizon, calls.CALL_LOG_INGEST_SQL),
     (calls.running_pair_count, calls.RUNNING_PAIR_COUNT_SQL),
     (calls.running_caller_talk_time, calls.RUNNING_CALLER_TALK_TIME_SQL),
     (calls.batch_caller_time, calls.BATCH_CALLER_TIME_SQL),

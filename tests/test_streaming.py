@@ -139,6 +139,17 @@ def test_only_the_failed_micro_batch_is_delivered_again(spark, sf001, scratch):
     assert rows_of(sink.read(spark)) == rows_of(whole)
 
 
+def test_numbering_goes_on_when_files_arrive_out_of_order(spark, scratch):
+    numbers = {}
+    for number, keys in enumerate([[10, 11, 12, 13], [2, 11, 3, 30, 31], [], [1, 30]]):
+        batch = spark.createDataFrame([(k,) for k in keys], "seq long")
+        for _ in range(2):  # a micro-batch that is delivered again gets the same numbers
+            found = {r.seq: r.batch_id for r in recovery.number_new_rows(batch, number, scratch, ["seq"], 3).collect()}
+        assert not numbers.keys() & found.keys()
+        numbers |= found
+    assert numbers == {10: 0, 11: 0, 12: 0, 13: 1, 2: 1, 3: 1, 30: 2, 31: 2, 1: 2}
+
+
 def test_a_retry_without_rows_replaces_the_old_ones(spark, scratch):
     sink = recovery.UnitSink(f"{scratch}/stored")
     rows = spark.range(5)
