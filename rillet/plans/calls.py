@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 
 from rillet.operators import layout, rows, sketches
 from rillet.operators.cumulative import running_sum
+from rillet.operators.history import stretch_start
 from rillet.session import new_run_dir, read_stored
 from rillet.sources.batches import fixed_batches, number_rows
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.daily import DAY, utc_day
-from rillet.streaming.recovery import UnitSink, unseen_rows
+from rillet.streaming.recovery import UNIT, UnitSink, unseen_rows
 from rillet.streaming.runner import run_to_state, run_until_caught_up
 from rillet.streaming.stateful import keyed_state
 
@@ -310,3 +311,100 @@ def peak_concurrent_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hours.select(
         moment(F.col("hour") * 3_600_000_000).alias("hour_start"), F.col("best.load").alias("peak_calls"), moment(-F.col("best.at")).alias("peak_at")
     )
+
+
+CALLER_PEAK_REACH_SQL = """
+WITH c AS (SELECT DISTINCT caller, callee, started_at FROM call_logs WHERE callee <> caller),
+reached AS (
+  SELECT a.caller, a.started_at, COUNT(DISTINCT b.callee) AS n
+  FROM c a JOIN c b ON a.caller = b.caller AND b.started_at >= a.started_at AND b.started_at < a.started_at + INTERVAL 60 MINUTE
+  GROUP BY a.caller, a.started_at)
+SELECT caller, MAX(n) AS most_numbers, arg_max(started_at, (n, -epoch_us(started_at))) AS window_start FROM reached GROUP BY caller
+"""
+
+HOUR_MICROS = 3_600_000_000
+
+
+def caller_peak_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each caller, the most different numbers called within any 60 minutes, and the first such window.
+
+    Automatic diallers stand out by it.  A call is the first one to its number
+    in every window that begins after the previous call to that number and no
+    more than 60 minutes before the call.  So each call adds one to a range of
+    window starts, and a running sum over these ranges gives the reach of every
+    window.  A range crosses one full hour at most and is cut there, so no task
+    sorts more than an hour of one caller.
+    """
+    calls = read_table(spark, tables_dir, "call_logs").where(F.col("callee") != F.col("caller"))
+    starts = calls.select("caller", "callee", F.unix_micros("started_at").alias("at")).distinct()
+    starts = starts.withColumn("hour", stretch_start(F.col("at")))
+    # The last call of an hour also stands before the first one of the next hour.
+    last = starts.groupBy("caller", "callee", (F.col("hour") + HOUR_MICROS).alias("hour")).agg(F.max("at").alias("at"))
+    each = starts.withColumn("real", F.lit(True)).unionByName(last.withColumn("real", F.lit(False)))
+    previous = F.lag("at").over(Window.partitionBy("caller", "callee", "hour").orderBy("at"))
+    first = F.greatest(previous, F.col("at") - HOUR_MICROS) + 1
+    ranges = each.withColumn("first", first).where("real").withColumn("first_hour", stretch_start(F.col("first")))
+    change = lambda hour, at, by, starts: F.struct(hour.alias("hour"), at.alias("at"), F.lit(by).alias("by"), F.lit(starts).alias("starts"))
+    hour, at = F.col("hour"), F.col("at")
+    changes = F.array(
+        change(F.col("first_hour"), F.col("first"), 1, 0),
+        F.when(F.col("first_hour") < hour, change(hour, hour, 1, 0)),
+        change(hour, at, 0, 1),
+        change(hour, at + 1, -1, 0),
+    )
+    summed = ranges.select("caller", F.explode(F.array_compact(changes)).alias("c")).groupBy("caller", "c.hour", "c.at").agg(
+        F.sum("c.by").alias("by"), F.sum("c.starts").alias("starts")
+    )
+    reach = F.sum("by").over(Window.partitionBy("caller", "hour").orderBy("at"))
+    windows = summed.withColumn("reach", reach).where("starts > 0")
+    best = windows.groupBy("caller").agg(F.max(F.struct("reach", (-F.col("at")).alias("at"))).alias("best"))
+    return best.select("caller", F.col("best.reach").alias("most_numbers"), F.timestamp_micros(-F.col("best.at")).alias("window_start"))
+
+
+CALLER_DAILY_REPORT_SQL = """
+SELECT CAST(started_at AS DATE) AS day, caller, COUNT(*) AS calls, SUM(call_time) AS talk_time, COUNT(DISTINCT callee) AS numbers_called,
+       COUNT(*) FILTER (WHERE CAST(received_at AS DATE) > CAST(started_at AS DATE)) AS late_calls
+FROM (SELECT DISTINCT ON (call_id) * FROM call_logs) WHERE callee <> caller AND call_time >= 0 AND isfinite(call_time)
+GROUP BY day, caller
+"""
+
+
+def daily_report(calls: DataFrame) -> DataFrame:
+    """Calls, talk time, different numbers and late arrivals per day and caller.
+
+    Calls are first added up by the number called, so that a busy caller
+    reaches the last step as one row per number.
+    """
+    late = F.count_if(utc_day("received_at") > F.col(DAY)).alias("late_calls")
+    numbers = calls.groupBy(DAY, "caller", "callee").agg(F.count(F.lit(1)).alias("calls"), F.sum("call_time").alias("talk_time"), late)
+    return numbers.groupBy(DAY, "caller").agg(
+        F.sum("calls").alias("calls"), F.sum("talk_time").alias("talk_time"), F.count(F.lit(1)).alias("numbers_called"), F.sum("late_calls").alias("late_calls")
+    )
+
+
+def caller_daily_report(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The daily report per caller, kept up to date from the call stream.
+
+    Calls are stored by the day they began.  A micro-batch reports anew the
+    days that its new calls belong to, from all calls stored for them, so
+    records that arrive days late correct their own day and no other.  The
+    newest report of each day counts.  Both tables replace what a failed
+    attempt wrote, and a later run on the same ``run_dir`` goes on from there.
+    """
+    run_dir = run_dir or new_run_dir(spark, "caller_daily_report")
+    stream = stream_table(spark, tables_dir, "call_logs", max_files_per_trigger=max_files_per_trigger)
+    valid = stream.where(call_problem().isNull() & (F.col("call_time") < float("inf"))).withColumn(DAY, utc_day("started_at"))
+    calls, reports = UnitSink(f"{run_dir}/calls", DAY), UnitSink(f"{run_dir}/reports", DAY)
+
+    def update(batch: DataFrame, number: int) -> None:
+        calls(unseen_rows(batch, number, "call_id", DAY, calls), number)
+        stored = calls.units(batch.sparkSession, valid.schema).where(F.col(UNIT) <= number)
+        days = [r[0] for r in stored.where(F.col(UNIT) == number).select(DAY).distinct().collect()]
+        reports(daily_report(stored.where(F.col(DAY).isin(days))), number)
+
+    run_until_caught_up(lambda: valid.writeStream.foreachBatch(update), f"{run_dir}/checkpoint")
+    versions = reports.units(spark, daily_report(read_stored(spark, f"{run_dir}/calls", valid.schema)).schema)
+    newest = versions.groupBy(DAY).agg(F.max(UNIT).alias(UNIT))
+    return versions.join(newest, [DAY, UNIT]).select(DAY, "caller", "calls", "talk_time", "numbers_called", "late_calls")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.parse import strict_int_list_sum
-from rillet.operators import rows
+from rillet.functions.text import split_spaces
+from rillet.operators import history, rows
 from rillet.plans import literals
 from rillet.session import new_run_dir
 from rillet.sinks.tables import ParquetTableSink
@@ -120,3 +121,26 @@ def request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The requests answered with an error, with the client to report it to."""
     answered = responses(distinct_requests(spark, tables_dir))
     return answered.where(F.col("status") != F.lit("ok")).select("request_id", "client", "function", "status")
+
+
+REQUEST_WORD_COUNTS_SQL = """
+WITH asked AS (
+  SELECT DISTINCT request_id, client, received_at, unnest(string_split(args, ' ')) AS word FROM requests WHERE function = 'echo'),
+said AS (SELECT received_at, unnest(string_split(line, ' ')) AS word FROM (SELECT DISTINCT ON (line_id) * FROM text_lines))
+SELECT request_id, client, asked.word, COUNT(said.word) AS count
+FROM asked LEFT JOIN said ON said.word = asked.word AND said.received_at <= asked.received_at
+WHERE asked.word <> '' GROUP BY request_id, client, asked.word
+"""
+
+
+def request_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer each echo request with the running count, at the time it came, of every word in it.
+
+    A word's count covers all lines received until then, those of the same
+    moment included.
+    """
+    asked = distinct_requests(spark, tables_dir, ECHO)
+    words = asked.select("request_id", "client", "received_at", F.explode(F.array_distinct(split_spaces("args"))).alias("word"))
+    lines = rows.drop_copies(read_table(spark, tables_dir, "text_lines").select("line_id", "received_at", "line"))
+    said = lines.select("received_at", F.explode(split_spaces("line")).alias("word"))
+    return history.count_until(words, said, ["word"], "received_at").select("request_id", "client", "word", "count")

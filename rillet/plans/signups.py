@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions import text
 from rillet.functions.clock import clock_column
-from rillet.operators import combine, layout, rows
+from rillet.operators import combine, history, layout, rows
 from rillet.plans import literals
 from rillet.session import new_run_dir
 from rillet.sinks.tables import ParquetTableSink
@@ -246,6 +246,25 @@ def batch_join_micro_batches(spark: SparkSession, tables_dir: str, run_dir: str
     return joined.select("batch_start", "name", "age", "channel", "people_seq", "signup_seq")
 
 
+SIGNUP_KNOWN_AGE_SQL = """
+SELECT seq, name, channel, arrived_at, known.age AS age, known.seq AS people_seq
+FROM (SELECT s.*, (SELECT max({'ts': p.ts, 'seq': p.seq, 'age': p.age}) FROM people p
+                   WHERE p.name = s.name AND p.age IS NOT NULL AND p.ts <= s.arrived_at) AS known FROM signups s)
+"""
+
+
+def signup_known_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every signup with the age last recorded for its name by then, and the record it comes from.
+
+    Later records never change a signup, and a record counts however old it
+    is.  Signups without one, or without a name, stay with a null age.
+    """
+    people = read_table(spark, tables_dir, "people").where(F.col("age").isNotNull())
+    recorded = people.select("name", F.col("ts").alias("arrived_at"), "seq", "age")
+    matched = history.latest_known(signups_table(spark, tables_dir), recorded, ["name"], "arrived_at", ["seq"], ["age"])
+    return matched.select("seq", "name", "channel", "arrived_at", F.col("known.age").alias("age"), F.col("known.seq").alias("people_seq"))
+
+
 MERGE_SQL = """
 SELECT name, CAST(age AS VARCHAR) AS age FROM people
 UNION ALL

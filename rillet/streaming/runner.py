@@ -76,6 +76,19 @@ def run_until_caught_up(
             log.warning("stream failed (%s); restarting from %s", str(err).splitlines()[0], checkpoint)
 
 
+def run_until_idle(start: Callable[[], DataStreamWriter], checkpoint: str) -> None:
+    """Process micro-batches until the source has nothing new, then stop.
+
+    For sources that decide themselves how much a micro-batch takes: under
+    ``availableNow`` Spark would ask them only once.
+    """
+    query = start().option("checkpointLocation", checkpoint).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def latest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The newest row per key of a changelog (largest epoch wins).
 

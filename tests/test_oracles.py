@@ -90,6 +90,10 @@ CASES = [
     (topics.area_failed_batches, topics.FAILED_AREA_BATCHES_SQL),
     (people.peek_batch_metrics, people.PEEK_METRICS_SQL),
     (requests.request_errors, requests.REQUEST_ERRORS_SQL),
+    (requests.request_word_counts, requests.REQUEST_WORD_COUNTS_SQL),
+    (signups.signup_known_age, signups.SIGNUP_KNOWN_AGE_SQL),
+    (calls.caller_peak_reach, calls.CALLER_PEAK_REACH_SQL),
+    (calls.caller_daily_report, calls.CALLER_DAILY_REPORT_SQL),
 ]
 
 

@@ -452,3 +452,13 @@ def test_text_files_that_arrive_later_add_to_the_counts(spark, scratch):
             handle.write(body)
         counts = [tuple(r) for r in text.file_word_count(spark, folder, f"{scratch}/run").collect()]
     assert counts == [("red", 3), ("hen", 2), ("", 1), ("fox", 1), ("hat", 1)]
+
+
+def test_late_calls_correct_the_report_of_their_own_day(spark, odd, scratch):
+    """Calls arrive in four files, mixed over all days; the second run brings the last two."""
+    stage(odd, "call_logs", f"{scratch}/in", 4, last=1, sort_by="call_time")
+    first = rows_of(calls.caller_daily_report(spark, f"{scratch}/in", f"{scratch}/run", max_files_per_trigger=1))
+    stage(odd, "call_logs", f"{scratch}/in", 4, first=2, sort_by="call_time")
+    after = rows_of(calls.caller_daily_report(spark, f"{scratch}/in", f"{scratch}/run", max_files_per_trigger=1))
+    assert after == sql_rows(duck(odd), calls.CALLER_DAILY_REPORT_SQL)
+    assert 0 < sum(r[2] for r in first) < sum(r[2] for r in after)
