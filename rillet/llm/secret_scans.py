@@ -14,10 +14,10 @@ those above a cutoff can't be random; the lowest cutoff at which that share is
 small enough holds for the class.  A candidate counts once, however often it is
 copied.  Short strings are tested with less power and so get a higher cutoff.
 
-Fewer than 20 candidates with a p-value of 0.01 or more say too little about
-their class, so there the cutoff is 0.01: a random string is missed once in a
-hundred times.  If there are more and none reaches 0.5, all of them are written
-and the class has no cutoff.
+A few candidates say little about their class, so a class's own cutoff is mixed
+with the lowest one, 0.01, which misses a random string once in a hundred times.
+Its own cutoff weighs more with the square of the number of candidates.  It is 1
+if none of them can be random.
 
 Null texts count as empty and have no findings.  Every input row gives one
 output row.  Positions are code points; ends are exclusive.
@@ -58,46 +58,84 @@ MAX_FALSE_SHARE = 0.05
 #: Length classes begin at these numbers of symbols.
 LENGTHS = (20, 28, 40, 64, 128)
 LEVELS = 100
-#: With fewer different candidates above the lowest level, a class has the lowest cutoff.
-MIN_VALUES = 20
+#: With this many different candidates above the lowest level, a class's own cutoff and the lowest one weigh the same.
+FEW_VALUES = 20
 REDACTED = "[secret]"
+#: Findings of one text that are gathered together.
+BLOCK = 256
 
 
-def _places(text: Column, pattern: str, kind: int, keep=None) -> Column:
-    """Start, kind and end of each match of ``pattern``; ``keep`` decides by the first group.
+def _running(n: Column, step) -> Column:
+    """The outputs of ``step`` for 0 to n - 1, each call getting the state that the last one left, from 0 on.
+
+    ``step`` gives the next state and an output, both integers.  Spark copies an
+    array to add to it, so outputs are gathered in blocks: the time follows
+    their number, not its square.
+    """
+    ints = F.array().cast("array<int>")
+
+    def block(acc: Column, first: Column) -> Column:
+        def add(inner: Column, i: Column) -> Column:
+            state, out = step(inner["state"], i)
+            return F.struct(state.alias("state"), F.concat(inner["out"], F.array(out)).alias("out"))
+
+        places = F.sequence(first, F.least(first + BLOCK, n) - 1)
+        done = F.aggregate(places, F.struct(acc["state"].alias("state"), ints.alias("out")), add)
+        return let(done, lambda d: F.struct(d["state"].alias("state"), F.concat(acc["out"], F.array(d["out"])).alias("out")))
+
+    begin = F.struct(F.lit(0).alias("state"), F.array().cast("array<array<int>>").alias("out"))
+    outputs = F.aggregate(F.sequence(F.lit(0), n - 1, F.lit(BLOCK)), begin, block, lambda acc: F.flatten(acc["out"]))
+    return F.when(n > 0, outputs).otherwise(ints)
+
+
+def _places(text: Column, pattern: str, kind: int, keep=None, group: int = 0) -> Column:
+    """Start, kind and end of each match of ``pattern``; ``keep`` decides by the text of ``group``.
 
     The text between the matches gives their places.  Texts without a match, most of them, are read once.
     """
-    group = F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) if keep else F.lit(None)
     parts = F.struct(
-        F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), group.alias("group")
+        F.split(text, pattern, -1).alias("gaps"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+        (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else F.lit(None)).alias("group"),
     )
 
-    def walk(p: Column) -> Column:
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    def locate(p: Column) -> Column:
+        def start_and_end(at: Column, i: Column) -> tuple[Column, Column]:
+            start = at + F.length(F.get(p["gaps"], i))
+            return start + F.length(F.get(p["found"], i)), start
 
-        def add(acc: Column, i: Column) -> Column:
-            start = acc["at"] + F.length(F.get(p["gaps"], i))
-            end = start + F.length(F.get(p["found"], i))
-            span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-            kept = F.when(keep(F.get(p["group"], i)), span).otherwise(F.array().cast(SPANS)) if keep else span
-            return F.struct(end.alias("at"), F.concat(acc["spans"], kept).alias("spans"))
+        def span(start: Column, i: Column) -> Column:
+            return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(F.get(p["found"], i))).alias("end"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(p["found"]) - 1), begin, add, lambda acc: acc["spans"])
+        spans = F.transform(_running(F.size(p["found"]), start_and_end), span)
+        return F.filter(spans, lambda _, i: keep(F.get(p["group" if group else "found"], i))) if keep else spans
 
-    return F.when(text.rlike(pattern), let(parts, walk)).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(pattern), let(parts, locate)).otherwise(F.array().cast(SPANS))
 
 
-def known_secrets(text: Column) -> Column:
-    """Spans of the known forms, leftmost first and without overlaps within a kind."""
-    assigned = _places(text, ASSIGNMENT, 0, lambda value: F.length(value) >= MIN_ASSIGNED)
-    return F.array_sort(
-        F.concat(
-            F.when(text.contains("=") | text.contains(":"), assigned).otherwise(F.array().cast(SPANS)),
-            _places(text, ACCESS_KEY, 1),
-            _places(text, HEXADECIMAL, 2),
-        )
-    )
+def _apart(assigned: Column, others: Column) -> Column:
+    """Those of ``others`` that overlap no assignment.  Spans of either list don't overlap each other."""
+
+    def merged(spans: Column) -> Column:
+        def covered(end: Column, i: Column) -> tuple[Column, Column]:
+            span = F.get(spans, i)
+            return F.when(span["kind"] == 0, span["end"]).otherwise(end), end
+
+        def free(span: Column, i: Column, ends: Column) -> Column:
+            after = F.get(spans, i + 1)
+            reaches = F.coalesce((after["kind"] == 0) & (after["start"] < span["end"]), F.lit(False))
+            return (span["kind"] != 0) & (F.get(ends, i) <= span["start"]) & ~reaches
+
+        return let(_running(F.size(spans), covered), lambda ends: F.filter(spans, lambda span, i: free(span, i, ends)))
+
+    both = (F.size(assigned) > 0) & (F.size(others) > 0)
+    return F.when(both, let(F.array_sort(F.concat(assigned, others)), merged)).otherwise(others)
+
+
+def assigned_secrets(text: Column) -> Column:
+    """Spans of the assignments to telling names."""
+    found = _places(text, ASSIGNMENT, 0, lambda value: F.length(value) >= MIN_ASSIGNED, group=1)
+    return F.when(text.contains("=") | text.contains(":"), found).otherwise(F.array().cast(SPANS))
 
 
 def randomness(value: Column) -> Column:
@@ -148,32 +186,27 @@ def randomness_cutoffs(documents: DataFrame) -> dict[int, float]:
     for c in {r["class"] for r in counts}:
         at = {r["level"]: r["count"] for r in counts if r["class"] == c}
         above = lambda k: sum(n for x, n in at.items() if x >= k)
-        if above(1) < MIN_VALUES:
-            cutoffs[c] = 1 / LEVELS
-            continue
-        random = 2 * above(LEVELS // 2)
-        for k in range(1, LEVELS // 2 + 1):
-            if (n := above(k)) and n - random * (1 - k / LEVELS) <= MAX_FALSE_SHARE * n:
-                cutoffs[c] = k / LEVELS
-                break
+        random, levels = 2 * above(LEVELS // 2), range(1, LEVELS // 2 + 1)
+        few_written = lambda k: above(k) - random * (1 - k / LEVELS) <= MAX_FALSE_SHARE * above(k)
+        estimate = next((k / LEVELS for k in levels if above(k) and few_written(k)), 1.0)
+        known, assumed = above(1) ** 2, FEW_VALUES**2
+        cutoffs[c] = (known * estimate + assumed / LEVELS) / (known + assumed)
     return cutoffs
 
 
 def secret_spans(text: Column, cutoffs: dict[int, float]) -> Column:
-    """Known secrets and the random-looking candidates that don't overlap them, in text order."""
+    """Known secrets, without overlaps within a kind, and the random-looking candidates apart from them, in text order."""
 
-    def with_random(known: Column) -> Column:
-        def passes(span: Column) -> Column:
-            value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-            cutoff = reduce(
-                lambda rest, c: F.when(_length_class(F.length(value)) == c[0], c[1]).otherwise(rest), cutoffs.items(), F.lit(2.0)
-            )
-            apart = ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-            return F.when(apart, randomness(value) >= cutoff).otherwise(False)
+    def random(value: Column) -> Column:
+        cutoff = reduce(lambda rest, c: F.when(_length_class(F.length(value)) == c[0], c[1]).otherwise(rest), cutoffs.items(), F.lit(2.0))
+        # Access keys and hexadecimal runs lie whole within a candidate, if they touch it.
+        return F.when(value.rlike(ACCESS_KEY) | value.rlike(HEXADECIMAL), False).otherwise(randomness(value) >= cutoff)
 
-        return F.array_sort(F.concat(known, F.filter(_places(text, CANDIDATE, 3), passes)))
+    def joined(assigned: Column) -> Column:
+        others = _apart(assigned, _places(text, CANDIDATE, 3, random))
+        return F.array_sort(F.concat(assigned, _places(text, ACCESS_KEY, 1), _places(text, HEXADECIMAL, 2), others))
 
-    return let(known_secrets(text), with_random)
+    return let(assigned_secrets(text), joined)
 
 
 def _digest_text(spans: Column) -> Column:
@@ -199,13 +232,24 @@ def redact(text: Column, cutoffs: dict[int, float]) -> Column:
     """``text`` with a marker in place of each secret; overlapping ones share a marker."""
 
     def cut(spans: Column) -> Column:
-        begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+        def covered(end: Column, i: Column) -> tuple[Column, Column]:
+            return F.greatest(end, F.get(spans, i)["end"]), end
+
+        def block(first: Column, ends: Column) -> Column:
+            # Spark finds a place in a text by counting from its start, so a part of the text is cut out first.
+            begin, last = F.get(ends, first), F.least(first + BLOCK, F.size(spans)) - 1
+            part = F.substring(text, begin + 1, F.greatest(F.get(spans, last)["start"] - begin, F.lit(0)))
+
+            def before(part: Column, i: Column) -> Column:
+                end, start = F.get(ends, i), F.get(spans, i)["start"]
+                return F.when(start < end, "").otherwise(F.concat(F.substring(part, end - begin + 1, start - end), F.lit(REDACTED)))
+
+            return let(part, lambda p: F.array_join(F.transform(F.sequence(first, last), lambda i: before(p, i)), ""))
 
-        def add(acc: Column, s: Column) -> Column:
-            before = F.concat(acc["text"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(REDACTED))
-            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(s["start"] < acc["at"], acc["text"]).otherwise(before).alias("text"))
+        def pieces(ends: Column) -> Column:
+            return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans) - 1, F.lit(BLOCK)), lambda first: block(first, ends)), "")
 
-        rest = lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text)))
-        return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, add, rest))
+        rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+        return F.when(F.size(spans) == 0, text).otherwise(F.concat(let(_running(F.size(spans), covered), pieces), rest))
 
     return let(secret_spans(text, cutoffs), cut)
