@@ -8,9 +8,6 @@ filters into the scan; stream reads use the declared schemas in
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -36,11 +33,9 @@ def _limited(reader: DataStreamReader, max_files_per_trigger: int | None) -> Dat
     return reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
 
 
-def _is_local_file(path: str) -> bool:
-    parsed = urlparse(path)
-    if parsed.scheme not in ("", "file"):
-        return False
-    return os.path.isfile(parsed.path if parsed.scheme else path)
+def _file_or_folder(path: str) -> str:
+    """``path`` as a pattern that fits only itself: file streams take folders, but patterns may also fit files."""
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_table(
@@ -53,17 +48,14 @@ def stream_table(
 ) -> DataFrame:
     """The table ``name`` as a file stream with its declared schema.
 
-    A table folder streams every file in it, oldest first.  A table that is a
-    single file streams that file from its parent folder, selected by name, so
-    that files of other tables beside it are not picked up.
+    A table folder streams every file in it, oldest first; a table may also be
+    a single file, on any file system that Spark reads.  A missing table is an error.
     """
-    schema = schemas.BY_TABLE[name]
-    path = table_path(tables_dir, name)
+    schema, path = schemas.BY_TABLE[name], table_path(tables_dir, name)
+    # A pattern that fits nothing would give an empty stream; a plain read fails.
+    spark.read.schema(schema).parquet(path)
     reader = spark.readStream.schema(schema).option("latestFirst", str(latest_first).lower())
-    reader = _limited(reader, max_files_per_trigger)
-    if _is_local_file(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    return _limited(reader, max_files_per_trigger).parquet(_file_or_folder(path))
 
 
 def stream_folder(

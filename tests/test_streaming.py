@@ -9,6 +9,7 @@ import time
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,6 +174,11 @@ def test_missing_tables_are_empty_and_other_errors_rise(spark, scratch):
         read_stored(spark, "nosuchscheme://x/y", schema).count()
 
 
+def test_a_missing_table_is_no_empty_stream(spark, scratch):
+    with pytest.raises(AnalysisException):
+        stream_table(spark, scratch, "people")
+
+
 def test_timed_flush_over_several_micro_batches(spark, sf001, scratch):
     tables = f"{scratch}/tables"
     stage(sf001, "counter_log", tables, 4, sort_by="emitted_at")
