@@ -287,6 +287,18 @@ def test_daily_word_counts_go_on_after_a_stop_between_or_within_days(spark, odd,
     assert rows_of(found) == sql_rows(duck(odd), text.WORD_COUNT_CHANGES_DAILY_SQL)
 
 
+def test_small_days_keep_their_state_in_no_more_parts_than_cores(spark, odd, scratch):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        text.word_count_running_changes_stream(spark, odd, f"{scratch}/run", days=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [d for d in os.listdir(f"{scratch}/run/checkpoint/state/0") if d.isdigit()]
+    assert len(parts) == min(64, spark.sparkContext.defaultParallelism)
+
+
 def test_stream_join_matches_only_within_a_micro_batch(spark, sf001, scratch):
     from rillet.streaming.adapter import batch_join_stream
     from rillet.streaming.recovery import UnitSink
