@@ -6,6 +6,8 @@ where rows ended up and are only for inspection.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ def by_key(df: DataFrame, keys: list[str], partitions: int | None = None) -> Dat
     return df.repartition(partitions or _shuffle_partitions(df), *keys)
 
 
+def parts_of_text(df: DataFrame, column: str, size: int) -> int:
+    """How many partitions hold about ``size`` bytes of the text in ``column`` each; at least one per core."""
+    total = df.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return max(math.ceil(total / size), df.sparkSession.sparkContext.defaultParallelism)
+
+
 def single(df: DataFrame) -> DataFrame:
     """Gather a small final result into one partition.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions import text
-from rillet.operators import custom, rows, sketches
+from rillet.operators import custom, layout, rows, sketches
 from rillet.plans import literals
 from rillet.operators.cumulative import running_sum
 from rillet.session import new_run_dir, read_stored
@@ -251,6 +251,9 @@ def tokenize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.tokenize_whitespace(distinct_lines(spark, tables_dir, "line"), "line", ["line_id"])
 
 
+#: Bytes of text in a partition whose long lines fit into a dictionary of Parquet's usual size, 1 MB.
+DICTIONARY_TEXT = 4 * 2**20
+
 TOKENIZE_SPACE_SQL = """
 SELECT line_id, line, CAST(pos - 1 AS INTEGER) AS pos, words[pos] AS word FROM (
   SELECT line_id, line, words, unnest(range(1, len(words) + 1)) AS pos FROM (
@@ -260,8 +263,16 @@ SELECT line_id, line, CAST(pos - 1 AS INTEGER) AS pos, words[pos] AS word FROM (
 
 
 def tokenize_space(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per non-empty single-space piece of each distinct line, with the line."""
-    return rows.tokenize_space(distinct_lines(spark, tables_dir, "line"), "line", ["line_id", "line"])
+    """One row per non-empty single-space piece of each distinct line, with the line.
+
+    Every word repeats its line, so long lines make up most of the result.
+    They come first in partitions of a few MB of text: Parquet then stores each
+    of them once, in the column's dictionary, before short lines fill it.
+    """
+    table = lines(spark, tables_dir).select("line_id", "line").where("line IS NOT NULL")
+    spread = layout.by_key(table, ["line_id", "line"], layout.parts_of_text(table, "line", DICTIONARY_TEXT))
+    longest_first = rows.drop_copies(spread).sortWithinPartitions(F.length("line").desc())
+    return rows.tokenize_space(longest_first, "line", ["line_id", "line"])
 
 
 TEXT_UPPER_SQL = """

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from rillet.plans import people
+from rillet.plans import people, text
 
 from .helpers import rows_of
 
@@ -40,6 +40,14 @@ def test_each_batch_in_one_partition_and_one_folder(spark, odd, scratch):
     assert rows_of(written) == rows_of(batches)
 
 
+def test_long_lines_come_first_among_the_words_of_a_partition(spark, odd):
+    words = text.tokenize_space(spark, odd).select(F.spark_partition_id(), F.monotonically_increasing_id(), F.length("line"))
+    lengths = {}
+    for part, _, length in sorted(tuple(r) for r in words.collect()):
+        lengths.setdefault(part, []).append(length)
+    assert len(lengths) > 1 and all(found == sorted(found, reverse=True) for found in lengths.values())
+
+
 def test_console_job_returns_the_printed_rows(spark, odd):
     assert rows_of(people.sink_console(spark, odd)) == rows_of(people.source_fixed_batches(spark, odd))
 
