@@ -17,12 +17,14 @@ become one id per byte.  Every input row gives one output row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -33,7 +35,7 @@ CHUNK_CHARS = 16_384
 #: Words up to this length are merged together, so many at once, and remembered.
 KEPT_CHARS, WORDS_AT_ONCE = 64, 20_000
 SPACE = "▁"
-WORDS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORD_START = regex.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 LAST_WORD_START = regex.compile(f"(?r)(?<=[^{SPACE}])(?={SPACE})")
 
@@ -86,7 +88,7 @@ class PieceCodec:
         """Encode the words not known yet, up to ``KEPT_CHARS`` long."""
         if len(self.words) >= MAX_UNITS:
             self.words.clear()
-        new = sorted({w for w in words if len(w) <= KEPT_CHARS and w not in self.words}, key=len)
+        new = sorted((w for w in set(words).difference(self.words) if len(w) <= KEPT_CHARS), key=len)
         for part in (new[i : i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE)):
             symbols, counts = self.merger.encode(part)
             ids = self.piece_ids[np.minimum(symbols, self.merger.other)]
@@ -170,11 +172,19 @@ class PieceCodec:
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; new words of all short texts are encoded together."""
+        return [np.frombuffer(ids, np.int32) for ids in self.encode_bytes(texts)]
+
+    def encode_bytes(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, four bytes each."""
         words = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if 0 < len(t) < CHUNK_CHARS else () for t in texts]
         self.learn(chain.from_iterable(words))
-        known = self.words
-        whole = (b"".join(map(known.__getitem__, w)) if w and known.keys() >= set(w) else self._encode(t) for w, t in zip(words, texts))
-        return [np.frombuffer(ids, np.int32) for ids in whole]
+        known, out = self.words.__getitem__, []
+        for found, text in zip(words, texts):
+            try:
+                out.append(b"".join(map(known, found)) if found else self._encode(text))
+            except KeyError:  # a word too long to be remembered
+                out.append(self._encode(text))
+        return out
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self._encode(text), np.int32)
@@ -210,10 +220,21 @@ class PieceTexts:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         text = lambda i: bytes((int(model.id_to_piece(i)[3:5], 16),)) if model.is_byte(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
         self.texts = [text(i) for i in range(len(model))]
+        self.column = pa.array(self.texts, pa.binary())
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null lists give empty texts."""
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, self.column.take(lists.values)), b"")
+        joined = pc.if_else(lists.is_valid(), joined, b"")
+        try:
+            # All but an empty text begin with the space before their first word.
+            return pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
+        except pa.ArrowInvalid:  # bytes that are no UTF-8
+            return pa.array([self.decode(ids or ()) for ids in lists.to_pylist()], pa.string())
+
 
 @cache
 def _codec(name: str) -> PieceCodec:
@@ -236,7 +257,9 @@ def encode_batches(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         codec = _codec(name)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                ids = pa.array(codec.encode_all([t or "" for t in part.column("text").to_pylist()]), pa.list_(pa.int32()))
+                encoded = codec.encode_bytes([t or "" for t in part.column("text").to_pylist()])
+                ends = pa.array(np.cumsum([0, *map(len, encoded)]) // 4, pa.int32())
+                ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(encoded), np.int32)))
                 yield pa.record_batch([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     return run
@@ -246,9 +269,8 @@ def decode_batches(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _texts(name)
         for batch in batches:
-            texts = [codec.decode(i.values.to_pylist() if i.is_valid else ()) for i in batch.column("ids")]
             rest = [c for c in batch.schema.names if c != "text"]
-            yield pa.record_batch([*(batch.column(c) for c in rest), pa.array(texts, pa.string())], [*rest, "text"])
+            yield pa.record_batch([*(batch.column(c) for c in rest), codec.decode_all(batch.column("ids"))], [*rest, "text"])
 
     return run
 
