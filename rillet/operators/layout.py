@@ -7,10 +7,14 @@ where rows ended up and are only for inspection.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.session import local_path
+from rillet.sinks.folders import is_plain, write_folders
+
 
 def with_partition_id(df: DataFrame, name: str = "partition_id") -> DataFrame:
     return df.withColumn(name, F.spark_partition_id())
@@ -58,14 +62,21 @@ def write_by_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> Non
     """Write one folder per batch, replacing only the batches present in ``df``.
 
     Lay the rows out with :func:`by_batch` first, so each batch's folder is
-    written by one task and holds one file.
+    written by one task and holds one file.  A new table on a mounted file
+    system is written by :func:`write_folders`, as it may have very many
+    folders; Spark's writer does the rest.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(path)
-    )
+
+    def write(rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(path)
+
+    folder = local_path(path)
+    if folder and not os.path.exists(folder) and is_plain(df, batch_col):
+        # Spark makes the empty folder; if it is not seen here, the path is on another file system.
+        write(df.sparkSession.createDataFrame([], df.schema))
+        if os.path.isdir(folder):
+            return write_folders(df, folder, batch_col)
+    write(df)
 
 
 def replicate(df: DataFrame, copies: int, replica_col: str = "replica") -> DataFrame:
