Find the peak reach of callers with one shuffle of the calls

Symptom: caller_peak_reach wrote and read 550 MB of shuffle for 60 MB of calls.
Evidence: The plan scanned the calls twice and had six exchanges: one to drop copies, one for the last call of each hour, one to find the previous call to a number, two for the changes they cause, and one per caller.
Fix: Each call goes once to its own hour and once to the hour before, dealt out by caller and hour. Both window functions then run on that one exchange, and only one row per caller and task is shuffled after it.
Effect: at 1 GB of input CPU 928 -> 342 s, shuffle 5.71 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.23 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 4041 -> 1224 s, shuffle 33.73 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 1.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 864 -> 316 s, shuffle 5.38 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.22 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 772 -> 537 MB.

@@ -328,36 +328,38 @@ HOUR_MICROS = 3_600_000_000
 def caller_peak_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each caller, the most different numbers called within any 60 minutes, and the first such window.
 
-    Automatic diallers stand out by it.  A call is the first one to its number
-    in every window that begins after the previous call to that number and no
-    more than 60 minutes before the call.  So each call adds one to a range of
-    window starts, and a running sum over these ranges gives the reach of every
-    window.  A range crosses one full hour at most and is cut there, so no task
-    sorts more than an hour of one caller.
+    Automatic diallers stand out by it.  A window that begins in one hour of
+    the clock ends in the next one at the latest.  So each call is given to its
+    own hour and to the one before, and no task has to sort more than two hours
+    of one caller.  A window at the start of an hour holds the numbers called in
+    that hour.  As its start moves on, it loses a number after the last call to
+    it, and gains one when a call of the next hour comes within 60 minutes.
+    Copies of a call change nothing in this, so they may stay.
     """
     calls = read_table(spark, tables_dir, "call_logs").where(F.col("callee") != F.col("caller"))
-    starts = calls.select("caller", "callee", F.unix_micros("started_at").alias("at")).distinct()
-    starts = starts.withColumn("hour", stretch_start(F.col("at")))
-    # The last call of an hour also stands before the first one of the next hour.
-    last = starts.groupBy("caller", "callee", (F.col("hour") + HOUR_MICROS).alias("hour")).agg(F.max("at").alias("at"))
-    each = starts.withColumn("real", F.lit(True)).unionByName(last.withColumn("real", F.lit(False)))
-    previous = F.lag("at").over(Window.partitionBy("caller", "callee", "hour").orderBy("at"))
-    first = F.greatest(previous, F.col("at") - HOUR_MICROS) + 1
-    ranges = each.withColumn("first", first).where("real").withColumn("first_hour", stretch_start(F.col("first")))
-    change = lambda hour, at, by, starts: F.struct(hour.alias("hour"), at.alias("at"), F.lit(by).alias("by"), F.lit(starts).alias("starts"))
-    hour, at = F.col("hour"), F.col("at")
-    changes = F.array(
-        change(F.col("first_hour"), F.col("first"), 1, 0),
-        F.when(F.col("first_hour") < hour, change(hour, hour, 1, 0)),
-        change(hour, at, 0, 1),
-        change(hour, at + 1, -1, 0),
+    starts = calls.select("caller", "callee", F.unix_micros("started_at").alias("at"))
+    own_hour = stretch_start(F.col("at"))
+    given = starts.withColumn("hour", F.explode(F.array(own_hour, own_hour - HOUR_MICROS)))
+    near = given.select("caller", "callee", "hour", (F.col("at") - F.col("hour")).alias("since")).repartition("caller", "hour")
+
+    same_number = Window.partitionBy("caller", "hour", "callee").orderBy("since")
+    linked = near.withColumns({"before": F.lag("since").over(same_number), "after": F.lead("since").over(same_number)})
+    since, is_next = F.col("since"), F.col("since") >= HOUR_MICROS
+    far = lambda earlier, later: F.coalesce(F.col(later) - F.col(earlier) > HOUR_MICROS, F.lit(True))
+    moves = linked.select(
+        "caller",
+        "hour",
+        "since",
+        # A window gains a call of the next hour just after the moment 60 minutes before it.
+        F.when(is_next, since - HOUR_MICROS).otherwise(since).alias("moved"),
+        (~is_next & F.col("before").isNull()).alias("held"),
+        F.when(is_next, far("before", "since").cast("int")).when(~is_next, -far("since", "after").cast("int")).alias("change"),
     )
-    summed = ranges.select("caller", F.explode(F.array_compact(changes)).alias("c")).groupBy("caller", "c.hour", "c.at").agg(
-        F.sum("c.by").alias("by"), F.sum("c.starts").alias("starts")
-    )
-    reach = F.sum("by").over(Window.partitionBy("caller", "hour").orderBy("at"))
-    windows = summed.withColumn("reach", reach).where("starts > 0")
-    best = windows.groupBy("caller").agg(F.max(F.struct("reach", (-F.col("at")).alias("at"))).alias("best"))
+    by_move = Window.partitionBy("caller", "hour").orderBy("moved")
+    held = F.count_if("held").over(by_move.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    changed = F.sum("change").over(by_move.rangeBetween(Window.unboundedPreceding, -1))
+    windows = moves.withColumn("reach", held + F.coalesce(changed, F.lit(0))).where(since.isNull() | ~is_next)
+    best = windows.groupBy("caller").agg(F.max(F.struct("reach", (-F.col("hour") - since).alias("at"))).alias("best"))
     return best.select("caller", F.col("best.reach").alias("most_numbers"), F.timestamp_micros(-F.col("best.at")).alias("window_start"))
 
 

@@ -67,3 +67,29 @@ def test_reach_of_windows_across_full_hours(spark, scratch):
         expected[caller] = (best, min(t for t, _ in mine if reach(t) == best))
     found = calls.caller_peak_reach(spark, scratch).collect()
     assert {r["caller"]: (r["most_numbers"], r["window_start"]) for r in found} == expected
+
+
+def test_reach_with_copies_and_missing_values(spark, scratch):
+    # Numbers made up for this test.
+    rows = [
+        (1, "x", "p", START),
+        (1, "x", "p", START),
+        (2, "x", "q", START),
+        (3, "x", "x", START),
+        (4, "x", None, START),
+        (5, "x", "r", None),
+        (6, "y", "p", None),
+        (7, "y", "q", None),
+        (8, None, "p", START),
+        (9, "z", None, START),
+        (10, "", "p", START),
+    ]
+    spark.createDataFrame(rows, "call_id long, caller string, callee string, started_at timestamp").write.parquet(f"{scratch}/call_logs.parquet")
+    found = {tuple(r) for r in calls.caller_peak_reach(spark, scratch).collect()}
+    assert found == {("x", 2, START), ("y", 0, None), ("", 1, START)}
+
+
+def test_reach_reads_calls_once_and_shuffles_them_once(spark, sf001):
+    plan = calls.caller_peak_reach(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # The second exchange holds one row per caller and task.
+    assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 2)
