@@ -113,8 +113,12 @@ def unseen_rows(batch: DataFrame, number: int, key: str, day: str, *stores: Unit
 
     Copies agree in ``day``, by which the stores are laid out.  So only the
     stored keys of the days at hand are looked up, nothing is kept in memory
-    between micro-batches, and a row is new however late it comes.
+    between micro-batches, and a row is new however late it comes.  The first
+    micro-batch has nothing before it, so it is read only once.
     """
+    if number == 0:
+        return batch.distinct()
+    # Every use of a micro-batch reads its files again.
     days = [r[0] for r in batch.select(day).distinct().collect()]
     fresh = batch.distinct()
     for store in stores:

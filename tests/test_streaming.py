@@ -427,6 +427,24 @@ def test_late_first_records_stay_and_late_copies_go(spark, sf001, scratch):
     assert recovery.unseen_rows(batch, 9, "call_id", "day", stored, recovery.UnitSink(f"{run_dir}/quarantine", "day")).isEmpty()
 
 
+def test_the_first_micro_batch_is_not_read_to_look_for_earlier_rows(spark, scratch):
+    store = recovery.UnitSink(f"{scratch}/stored", "day")
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b")], "id long, day string")
+    context = spark.sparkContext
+    try:
+        for number in range(2):
+            context.setJobGroup(f"{scratch}/{number}", "finding new rows")
+            fresh = recovery.unseen_rows(rows, number, "id", "day", store)
+            assert bool(context.statusTracker().getJobIdsForGroup(f"{scratch}/{number}")) == (number > 0)
+            # Stored twice, as after a failed attempt; a row without an id or a day is new each time.
+            store(fresh, number)
+            store(recovery.unseen_rows(rows, number, "id", "day", store), number)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    found = [tuple(r) for r in store.units(spark, rows.schema).select("_unit", "id", "day").collect()]
+    assert sorted(found, key=str) == [(0, 1, "a"), (0, 2, None), (0, None, "b"), (1, 2, None), (1, None, "b")]
+
+
 def test_word_counts_are_published_in_order_after_each_micro_batch(spark, sf001, scratch):
     tables, run = f"{scratch}/tables", f"{scratch}/run"
     stage(sf001, "text_lines", tables, 3)
